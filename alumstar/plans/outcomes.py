@@ -56,8 +56,8 @@ def wait_by_programme(spark: SparkSession, sf_dir: str, word: str = "bekerja") -
     in any case."""
     wh = Warehouse(spark, sf_dir)
     statuses = wh.statuses
-    df = keep_matching(wh.responses, statuses, "status_alumni_sk", contains("label", [word]),
-                       small=wh.small("dim_status_alumni"))
+    df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
+        f, statuses, "status_alumni_sk", contains("label", [word]), small=wh.small("dim_status_alumni")))
     df = with_programme(wh, df, {"nama_prodi": "nama_prodi"})
     return aggregate(df, outcome("avg_masa_tunggu_bekerja"), by=["nama_prodi"])
 
@@ -75,8 +75,8 @@ GROUP BY 1
 def absorption_by_programme(spark: SparkSession, sf_dir: str, year: str = "2024") -> DataFrame:
     """Responses, absorbed responses and their ratio per programme for one snapshot year."""
     wh = Warehouse(spark, sf_dir)
-    df = keep_matching(wh.responses, wh.snapshots, "id_waktu", F.col("tahun_snapshot") == year,
-                       small=wh.small("dim_waktu"))
+    df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
+        f, wh.snapshots, "id_waktu", F.col("tahun_snapshot") == year, small=wh.small("dim_waktu")))
     df = with_status(wh, with_programme(wh, df, {"nama_prodi": "nama_prodi"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap") + [absorption_rate()],
                      by=["nama_prodi"])
@@ -185,9 +185,10 @@ def campaign_week_outcomes(spark: SparkSession, sf_dir: str, year: str = "2024",
     """Outcome counts per degree level for one snapshot week of one year (week labels
     repeat every year, so both must match)."""
     wh = Warehouse(spark, sf_dir)
-    df = keep_matching(wh.responses, wh.snapshots, "id_waktu",
-                       (F.col("tahun_snapshot") == year) & (F.col("minggu_snapshot") == week),
-                       small=wh.small("dim_waktu"))
+    df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
+        f, wh.snapshots, "id_waktu",
+        (F.col("tahun_snapshot") == year) & (F.col("minggu_snapshot") == week),
+        small=wh.small("dim_waktu")))
     df = with_status(wh, with_programme(wh, df, {"jenjang": "jenjang"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap", "count_masa_tunggu_cepat"),
                      by=["jenjang"])
@@ -319,7 +320,8 @@ def employed_pay_band_counts(spark: SparkSession, sf_dir: str, low: str = "30000
     snapshot year."""
     wh = Warehouse(spark, sf_dir)
     pay = F.col("take_home_pay")
-    df = wh.responses.where(in_range(pay, F.lit(low).cast("decimal(15,2)"), F.lit(high).cast("decimal(15,2)")))
+    df = wh.clean("fact_survei_alumni", lambda f: f.where(
+        in_range(pay, F.lit(low).cast("decimal(15,2)"), F.lit(high).cast("decimal(15,2)"))))
     df = with_status(wh, df, label=None).where(code_in(F.col(STATUS), EMPLOYED))
     df = with_snapshot(wh, with_programme(wh, df, {"jenjang": "jenjang"}), ("tahun_snapshot",))
     return aggregate(df, [count_rows("responses"), mean("avg_take_home_pay", pay)],

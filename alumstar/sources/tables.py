@@ -32,13 +32,22 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(parts))
 
 
+# Checked schemas and row counts, per application and path: a run treats its input
+# tables as immutable, so each is checked and counted once.
+_CHECKED: set[tuple[str, str]] = set()
+_ROWS: dict[tuple[str, str], int] = {}
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
     """Read a Parquet table with its declared schema, rejecting a file that differs.
 
     The file's own schema comes from its footer (no data is read); the scan then uses
     the declared schema, so every job sees the same names and types.
     """
-    check_schema(name or path, spark.read.parquet(path).schema, schema)
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _CHECKED:
+        check_schema(name or path, spark.read.parquet(path).schema, schema)
+        _CHECKED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -67,7 +76,6 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.broadcast_rows = broadcast_rows
         self._tables: dict[str, DataFrame] = {}
-        self._rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -77,15 +85,23 @@ class Warehouse:
             self._tables[name] = read_table(self.spark, self.path(name), SCHEMAS[name], name)
         return self._tables[name]
 
-    def clean(self, name: str) -> DataFrame:
-        """The table with exact repeated rows counted once."""
+    def clean(self, name: str, where=None) -> DataFrame:
+        """The table with exact repeated rows counted once.
+
+        ``where`` (a function of the raw table) filters before de-duplication; copies
+        agree in every column, so this is the same as filtering afterwards but shuffles
+        fewer rows.
+        """
         df = self.table(name)
+        if where is not None:
+            df = where(df)
         return drop_repeats(df, KEYS[name]) if name in COPIES_BY_KEY else df
 
     def rows(self, name: str) -> int:
-        if name not in self._rows:
-            self._rows[name] = self.table(name).count()
-        return self._rows[name]
+        key = (self.spark.sparkContext.applicationId, self.path(name))
+        if key not in _ROWS:
+            _ROWS[key] = self.table(name).count()
+        return _ROWS[key]
 
     def small(self, name: str) -> bool:
         return self.rows(name) <= self.broadcast_rows
