@@ -24,16 +24,20 @@ def _as_col(c: str | Column) -> Column:
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: Columns, *,
-           small: bool, dim_on: str | None = None) -> DataFrame:
+           small: bool, dim_on: str | None = None, how: str = "left") -> DataFrame:
     """Attach ``columns`` (output name -> dimension column or expression) of the
     dimension row whose ``dim_on`` equals ``fact[on]``; NULLs where no row matches.
+
+    ``how="inner"`` keeps only fact rows whose key names a dimension row.
     """
     key = f"__lookup_{on}"
     d = dim.select(_as_col(dim_on or on).alias(key),
                    *[_as_col(src).alias(name) for name, src in columns.items()])
     cond = F.col(on) == F.col(key)
     if small:
-        return fact.join(F.broadcast(d), cond, "left").drop(key)
+        return fact.join(F.broadcast(d), cond, how).drop(key)
+    if how == "inner":
+        return fact.join(d, cond, "inner").drop(key)
     types = {f.name: f.dataType for f in d.schema.fields}
     keyed = fact.where(F.col(on).isNotNull()).join(d, cond, "left").drop(key)
     unkeyed = fact.where(F.col(on).isNull()).select(

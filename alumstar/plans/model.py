@@ -46,11 +46,12 @@ def dimension(wh: Warehouse, table: str, current: bool = False) -> DataFrame:
 
 
 def attach(wh: Warehouse, df: DataFrame, table: str, columns: Mapping[str, "str | Column"],
-           on: str | None = None, current: bool = False) -> DataFrame:
-    """Left-join attributes of ``table`` to ``df`` by the key column the fact shares."""
+           on: str | None = None, current: bool = False, how: str = "left") -> DataFrame:
+    """Join attributes of ``table`` to ``df`` by the key column the fact shares
+    (``how="inner"`` keeps only rows whose key names a dimension row)."""
     key = KEYS[table]
     return lookup(df, dimension(wh, table, current), on or key, columns,
-                  small=wh.small(table), dim_on=key)
+                  small=wh.small(table), dim_on=key, how=how)
 
 
 def with_programme(wh: Warehouse, df: DataFrame, columns=PROGRAMME, current: bool = True) -> DataFrame:
