@@ -159,6 +159,16 @@ def published(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def warehouse_data_version(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row: the warehouse data version, the latest snapshot load time (a late reload
+    counts with its reload time)."""
+    wh = Warehouse(spark, sf_dir)
+    return wh.snapshots.agg(F.max("tanggal_refresh").alias("data_version"))
+
+
+DATA_VERSION_SQL = "SELECT max(tanggal_refresh) AS data_version FROM dim_waktu"
+
+
 # -- The rollups as tables --------------------------------------------------------------
 
 def rollup_main(spark, sf_dir):
