@@ -24,15 +24,20 @@ def _as_col(c: str | Column) -> Column:
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: Columns, *,
-           small: bool, dim_on: str | None = None, how: str = "left") -> DataFrame:
+           small: bool, dim_on: str | None = None, how: str = "left",
+           copies: bool = False) -> DataFrame:
     """Attach ``columns`` (output name -> dimension column or expression) of the
     dimension row whose ``dim_on`` equals ``fact[on]``; NULLs where no row matches.
 
-    ``how="inner"`` keeps only fact rows whose key names a dimension row.
+    ``how="inner"`` keeps only fact rows whose key names a dimension row. ``copies``
+    says rows of ``dim`` sharing a key are exact copies: the projected columns are then
+    de-duplicated whole, a hash aggregate over just the columns used.
     """
     key = f"__lookup_{on}"
     d = dim.select(_as_col(dim_on or on).alias(key),
                    *[_as_col(src).alias(name) for name, src in columns.items()])
+    if copies:
+        d = d.distinct()
     cond = F.col(on) == F.col(key)
     if small:
         return fact.join(F.broadcast(d), cond, how).drop(key)

@@ -1,5 +1,6 @@
 """Flat marts: each fact with every dimension attribute a dashboard needs, written as a
-table partitioned by snapshot. Lookups keep one row per fact row; attribute names are
+table partitioned by snapshot year, the slice every dashboard filters on, so a year's
+query reads only its folders. Lookups keep one row per fact row; attribute names are
 prefixed where dimensions share column names."""
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ OUTCOME_MART_COLUMNS = [
     "take_home_pay", "flag_above_ump"]
 
 
-def _publish(spark, sf_dir, wh, name, df, key) -> DataFrame:
+def _publish(spark, sf_dir, wh, name, df) -> DataFrame:
     location = publish(df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
-                       partition_by=["id_waktu"], spread_by=key)
+                       partition_by=["tahun_snapshot"])
     return spark.read.parquet(location).select(*df.columns)
 
 
@@ -39,7 +40,7 @@ def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            "employer_city": "nama_kota"}, current=True)
     df = attach(wh, df, "dim_wirausaha", {"business_city": "nama_kota", "business_role": "jabatan"}, current=True)
     df = attach(wh, df, "dim_studi_lanjut", {"study_university": "perguruan_tinggi", "study_major": "program_studi"})
-    return _publish(spark, sf_dir, wh, "outcome_mart", df.select(*OUTCOME_MART_COLUMNS), "id_fact")
+    return _publish(spark, sf_dir, wh, "outcome_mart", df.select(*OUTCOME_MART_COLUMNS))
 
 
 OUTCOME_MART_SQL = f"""
@@ -68,9 +69,8 @@ def rating_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "kategori_pertanyaan", "jenis_skala", "grup_gap"))
     cols = ["id_range_evaluasi", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot",
             "minggu_snapshot", "jenjang", "jurusan", "nama_prodi", "kode_field", "kategori_pertanyaan",
-            "jenis_skala", "grup_gap", "skor", "id_waktu"]
-    out = _publish(spark, sf_dir, wh, "rating_mart", df.select(*cols), "id_range_evaluasi")
-    return out.drop("id_waktu")
+            "jenis_skala", "grup_gap", "skor"]
+    return _publish(spark, sf_dir, wh, "rating_mart", df.select(*cols))
 
 
 RATING_MART_SQL = f"""
@@ -90,9 +90,8 @@ def choice_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = with_snapshot(wh, with_graduate(wh, wh.choices), ("tahun_snapshot",))
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "label_pertanyaan"))
     cols = ["id_multi_select", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot", "jenjang",
-            "jurusan", "nama_prodi", "kode_field", "label_pertanyaan", "id_waktu"]
-    out = _publish(spark, sf_dir, wh, "choice_mart", df.select(*cols), "id_multi_select")
-    return out.drop("id_waktu")
+            "jurusan", "nama_prodi", "kode_field", "label_pertanyaan"]
+    return _publish(spark, sf_dir, wh, "choice_mart", df.select(*cols))
 
 
 CHOICE_MART_SQL = f"""

@@ -26,21 +26,17 @@ PUBLICATION_SCHEMA = StructType([
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                spread_by: str | None = None, files_per_partition: int = 8,
-                mode: str = "overwrite") -> str:
+                spread_by: str | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` as Parquet at ``path``, optionally partitioned by columns.
 
-    With ``partition_by`` the rows are first hash-distributed on the partition columns
-    plus a bucket of ``spread_by`` (``files_per_partition`` buckets), so each partition
-    value is written by a few tasks: no task writes a file for every value, and a value
-    holding a large share of the rows is still split over several files.
+    With ``partition_by`` the rows are rebalanced on the partition columns first (plus
+    ``spread_by``, a high-cardinality column, when given): adaptive execution then sizes
+    the write tasks from the actual data, merging small partitions and splitting a value
+    that holds a large share of the rows, so each value gets few, reasonably sized files.
     """
     writer_df = df
     if partition_by:
-        cols = [F.col(c) for c in partition_by]
-        if spread_by:
-            cols.append(F.pmod(F.xxhash64(F.col(spread_by)), F.lit(files_per_partition)))
-        writer_df = df.repartition(*cols)
+        writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
