@@ -1,4 +1,4 @@
-"""The model's demo cube: an inline relation of orders, with order count and total amount
+"""Demo orders: an inline relation of orders, with order count and total amount
 by status."""
 
 from __future__ import annotations
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alumstar.operators.measures import aggregate, count_rows, total
 
-# The model's five demo orders (id, amount, status) as a literal relation.
+# The five demo orders (id, amount, status) as a literal relation.
 DEMO_ORDERS_SQL = """
 SELECT 1 AS id, 100 AS amount, 'new' AS status
 UNION ALL SELECT 2 AS id, 200 AS amount, 'new' AS status

@@ -296,7 +296,7 @@ def distinct_choosers_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     return merge_distinct(state, ["jenjang", "kategori_pertanyaan"], "count_alumni_unik")
 
 
-# -- Reference SQL ----------------------------------------------------------------------
+# -- Oracle SQL ----------------------------------------------------------------------
 
 _BASE_SQL = f"""
 FROM {{fact}} f

@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL (DuckDB dialect) the tests compare queries with.
+"""Shared fragments of the oracle SQL (DuckDB dialect) the tests compare queries with.
 
 Each query module states its own SQL as a constant built from these fragments. Tables are
 addressed by their warehouse names; repeated fact and graduate rows count once.

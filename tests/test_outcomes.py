@@ -1,4 +1,4 @@
-"""Outcome reports against their reference SQL, on the small and the odd warehouse copies."""
+"""Outcome reports against their oracle SQL, on the small and the odd warehouse copies."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql, ordered):
+def test_matches_oracle_sql(spark, request, which, fn, sql, ordered):
     sf_dir = request.getfixturevalue(which)
     actual = fn(spark, sf_dir).toPandas()
     assert_same_rows(actual, duck(sf_dir, sql), ordered=ordered)

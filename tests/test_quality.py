@@ -1,4 +1,4 @@
-"""Data-quality jobs against their reference SQL, and schema rejection."""
+"""Data-quality jobs against their oracle SQL, and schema rejection."""
 
 import os
 import tempfile
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_oracle_sql(spark, request, which, fn, sql):
     sf_dir = request.getfixturevalue(which)
     assert_same_rows(fn(spark, sf_dir).toPandas(), duck(sf_dir, sql))
 

@@ -1,4 +1,4 @@
-"""Rating and choice reports against their reference SQL."""
+"""Rating and choice reports against their oracle SQL."""
 
 import pytest
 
@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_small", "sf_odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql, ordered):
+def test_matches_oracle_sql(spark, request, which, fn, sql, ordered):
     sf_dir = request.getfixturevalue(which)
     assert_same_rows(fn(spark, sf_dir).toPandas(), duck(sf_dir, sql), ordered=ordered)
 

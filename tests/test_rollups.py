@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf_odd, fn, sql):
+def test_matches_oracle_sql(spark, sf_odd, fn, sql):
     assert_same_rows(fn(spark, sf_odd).toPandas(), duck(sf_odd, sql))
 
 
