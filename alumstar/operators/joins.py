@@ -72,6 +72,12 @@ def star_join(fact: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
     return out
 
 
+def members(df: DataFrame, columns: Iterable[str], prefix: str | None = None) -> DataFrame:
+    """Expose ``columns`` under qualified names ``prefix_column``, so members of different
+    dimensions that share a column name (labels, cities, validity dates) never collide."""
+    return df.select(*[F.col(c).alias(f"{prefix}_{c}" if prefix else c) for c in columns])
+
+
 def keep_matching(fact: DataFrame, dim: DataFrame, on: str, where: Column, *, small: bool,
                   dim_on: str | None = None) -> DataFrame:
     """Fact rows whose key names a dimension row satisfying ``where`` (a semi join).

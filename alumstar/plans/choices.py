@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alumstar.functions.predicates import ratio
 from alumstar.operators.measures import aggregate
 from alumstar.plans import sql as S
-from alumstar.plans.model import choice, with_indicator
+from alumstar.plans.model import choice, with_indicator, with_programme
 from alumstar.sources.tables import Warehouse
 
 
@@ -49,3 +50,32 @@ def approx_distinct_choosers(spark: SparkSession, sf_dir: str, rsd: float = 0.01
     wh = Warehouse(spark, sf_dir)
     return (wh.choices.groupBy("id_indikator_evaluasi")
             .agg(F.approx_count_distinct("id_alumni", rsd).cast("double").alias("approx_alumni_unik")))
+
+
+def reason_share_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per programme and reason: distinct graduates who ticked it, and their share of the
+    distinct graduates of that programme who ticked any reason."""
+    wh = Warehouse(spark, sf_dir)
+    df = with_programme(wh, wh.choices)
+    by = ["jenjang", "jurusan", "nama_prodi"]
+    per_reason = aggregate(df, choice("count_alumni_unik"), by=by + ["id_indikator_evaluasi"])
+    per_programme = aggregate(df, choice("count_alumni_unik"), by=by).withColumnRenamed(
+        "count_alumni_unik", "__any")
+    joined = per_reason.join(per_programme, [per_reason[c].eqNullSafe(per_programme[c]) for c in by], "left")
+    out = joined.select(*[per_reason[c] for c in by], "id_indikator_evaluasi", "count_alumni_unik",
+                        ratio("count_alumni_unik", "__any").alias("share"))
+    return with_indicator(wh, out, ("label_pertanyaan",)).select(
+        *by, "id_indikator_evaluasi", "label_pertanyaan", "count_alumni_unik", "share")
+
+
+REASON_SHARE_BY_PROGRAMME_SQL = f"""
+WITH c AS (SELECT p.jenjang, p.jurusan, p.nama_prodi, f.id_indikator_evaluasi, f.id_alumni
+           FROM {S.CHOICES} f LEFT JOIN {S.CURRENT_PRODI} p ON f.prodi_sk = p.prodi_sk),
+r AS (SELECT jenjang, jurusan, nama_prodi, id_indikator_evaluasi, count(DISTINCT id_alumni) AS n FROM c GROUP BY ALL),
+t AS (SELECT jenjang, jurusan, nama_prodi, count(DISTINCT id_alumni) AS n FROM c GROUP BY ALL)
+SELECT r.jenjang, r.jurusan, r.nama_prodi, r.id_indikator_evaluasi, i.label_pertanyaan, r.n AS count_alumni_unik,
+  CAST(r.n AS DOUBLE) / t.n AS share
+FROM r JOIN t ON r.jenjang IS NOT DISTINCT FROM t.jenjang AND r.jurusan IS NOT DISTINCT FROM t.jurusan
+  AND r.nama_prodi IS NOT DISTINCT FROM t.nama_prodi
+LEFT JOIN dim_indikator_evaluasi i ON r.id_indikator_evaluasi = i.id_indikator_evaluasi
+"""

@@ -113,7 +113,8 @@ def respondent_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     the response rate."""
     wh = Warehouse(spark, sf_dir)
     answered = wh.table("fact_survei_alumni").select("id_alumni").distinct().withColumn("__answered", F.lit(True))
-    grads = wh.graduates.select("id_alumni", "tahun_lulus").join(answered, "id_alumni", "left")
+    # Copies of a graduate agree in every column, so the projected distinct is one row each.
+    grads = wh.table("dim_alumni").select("id_alumni", "tahun_lulus").distinct().join(answered, "id_alumni", "left")
     return grads.groupBy("tahun_lulus").agg(
         F.count(F.lit(1)).alias("graduates"),
         F.count_if(F.col("__answered").isNotNull()).alias("respondents"),

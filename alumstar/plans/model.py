@@ -85,6 +85,26 @@ def with_fit(wh: Warehouse, df: DataFrame, code: str = "fit_code", label: str |
     return attach(wh, df, "dim_kesesuaian_bidang", cols)
 
 
+def at_snapshot(wh: Warehouse, fact: str, week: str | None = None, year: str | None = None,
+                latest: bool = False) -> DataFrame:
+    """A fact's distinct rows at the snapshots matching ``week`` and ``year`` (both compared
+    as strings, since week labels repeat every year), or at the latest-loaded snapshot.
+
+    The slice is applied to the bounded snapshot table and reaches the fact as a broadcast
+    semi join before de-duplication; on facts partitioned by snapshot it prunes partitions.
+    """
+    cond = F.lit(True)
+    if week is not None:
+        cond = cond & (F.col("minggu_snapshot") == week)
+    if year is not None:
+        cond = cond & (F.col("tahun_snapshot") == year)
+    snaps = wh.snapshots.where(cond)
+    if latest:
+        last = snaps.agg(F.max(F.struct("tanggal_refresh", "id_waktu")).alias("__last")).select("__last.id_waktu")
+        snaps = snaps.join(last, "id_waktu", "left_semi")
+    return wh.clean(fact, lambda f: f.join(F.broadcast(snaps.select("id_waktu")), "id_waktu", "left_semi"))
+
+
 def with_indicator(wh: Warehouse, df: DataFrame, columns) -> DataFrame:
     return attach(wh, df, "dim_indikator_evaluasi", {c: c for c in columns})
 

@@ -17,7 +17,7 @@ from alumstar.operators.joins import keep_matching
 from alumstar.operators.measures import aggregate, count_rows, derived, mean, nulls_last
 from alumstar.plans import sql as S
 from alumstar.plans.model import (
-    ABSORBED, EMPLOYED, STATUS, outcome, with_fit, with_graduate, with_programme, with_snapshot,
+    ABSORBED, EMPLOYED, STATUS, at_snapshot, outcome, with_fit, with_graduate, with_programme, with_snapshot,
     with_status,
 )
 from alumstar.sources.tables import Warehouse
@@ -75,8 +75,7 @@ GROUP BY 1
 def absorption_by_programme(spark: SparkSession, sf_dir: str, year: str = "2024") -> DataFrame:
     """Responses, absorbed responses and their ratio per programme for one snapshot year."""
     wh = Warehouse(spark, sf_dir)
-    df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
-        f, wh.snapshots, "id_waktu", F.col("tahun_snapshot") == year, small=wh.small("dim_waktu")))
+    df = at_snapshot(wh, "fact_survei_alumni", year=year)
     df = with_status(wh, with_programme(wh, df, {"nama_prodi": "nama_prodi"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap") + [absorption_rate()],
                      by=["nama_prodi"])
@@ -185,10 +184,7 @@ def campaign_week_outcomes(spark: SparkSession, sf_dir: str, year: str = "2024",
     """Outcome counts per degree level for one snapshot week of one year (week labels
     repeat every year, so both must match)."""
     wh = Warehouse(spark, sf_dir)
-    df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
-        f, wh.snapshots, "id_waktu",
-        (F.col("tahun_snapshot") == year) & (F.col("minggu_snapshot") == week),
-        small=wh.small("dim_waktu")))
+    df = at_snapshot(wh, "fact_survei_alumni", week=week, year=year)
     df = with_status(wh, with_programme(wh, df, {"jenjang": "jenjang"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap", "count_masa_tunggu_cepat"),
                      by=["jenjang"])
@@ -370,3 +366,22 @@ SELECT f.id_fact, s.code AS status_code
 FROM {S.RESPONSES} f JOIN {S.STATUS} s ON f.status_alumni_sk = s.status_alumni_sk
 WHERE s.code NOT IN ('0', '1', '3', '4', '6', '7')
 """
+
+
+def latest_snapshot_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses, absorption and fast job finding per programme at the latest-loaded
+    snapshot: the dashboard's default slice."""
+    wh = Warehouse(spark, sf_dir)
+    df = with_status(wh, with_programme(wh, at_snapshot(wh, "fact_survei_alumni", latest=True)), label=None)
+    return aggregate(df, outcome("count_alumni", "count_terserap", "count_masa_tunggu_cepat") + [absorption_rate()],
+                     by=HIERARCHY)
+
+
+LATEST_SNAPSHOT_OUTCOMES_SQL = f"""
+SELECT p.jenjang, p.jurusan, p.nama_prodi, count(*) AS count_alumni, {S.count_filter(S.ABSORBED)} AS count_terserap,
+  {S.count_filter(S.FAST)} AS count_masa_tunggu_cepat,
+  CAST({S.count_filter(S.ABSORBED)} AS DOUBLE) / count(*) AS absorption_rate
+FROM {S.RESPONSES} f LEFT JOIN {S.CURRENT_PRODI} p ON f.prodi_sk = p.prodi_sk
+WHERE f.id_waktu = (SELECT id_waktu FROM dim_waktu ORDER BY tanggal_refresh DESC, id_waktu DESC LIMIT 1)
+GROUP BY 1, 2, 3
+"""

@@ -14,7 +14,7 @@ from alumstar.operators.analysis import paired_gap
 from alumstar.operators.joins import keep_matching
 from alumstar.operators.measures import aggregate
 from alumstar.plans import sql as S
-from alumstar.plans.model import rating, with_indicator, with_programme
+from alumstar.plans.model import rating, with_graduate, with_indicator, with_programme
 from alumstar.sources.tables import Warehouse
 
 HELD, NEEDED = "Kompetensi_A", "Kompetensi_B"
@@ -118,3 +118,15 @@ def competency_gap_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 COMPETENCY_GAP_BY_PROGRAMME_SQL = _gap_sql(
     "p.jenjang, p.jurusan, p.nama_prodi,", f"LEFT JOIN {S.CURRENT_PRODI} p ON r.prodi_sk = p.prodi_sk")
+
+
+def competency_gap_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per graduation cohort and competency pair: mean score needed at work minus mean
+    score held at graduation, to follow how the gap moves across cohorts."""
+    wh = Warehouse(spark, sf_dir)
+    df = with_graduate(wh, _competency_ratings(wh))
+    return paired_gap(df, ["tahun_lulus", "grup_gap"], "kategori_pertanyaan", "skor", HELD, NEEDED)
+
+
+COMPETENCY_GAP_BY_COHORT_SQL = _gap_sql(
+    "a.tahun_lulus,", f"LEFT JOIN {S.GRADUATES} a ON r.id_alumni = a.id_alumni")

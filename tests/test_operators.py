@@ -230,3 +230,19 @@ def test_wage_flag_compares_exactly(spark):
                                   "ump_sk long, nilai_ump decimal(15,2)")
     got = {r.id_fact: r.flag_above_ump for r in wage_flag(fact, wages, small=True).collect()}
     assert got == {1: 1, 2: 0, 3: None, 4: None, 5: None}
+
+
+def test_members_prefixes_shared_names(spark):
+    from alumstar.operators.joins import members
+    df = spark.createDataFrame([(1, "Bandung", "x")], "k long, nama_kota string, label string")
+    assert members(df, ["nama_kota", "label"], "employer").columns == ["employer_nama_kota", "employer_label"]
+
+
+def test_star_join_keeps_row_count(spark):
+    from alumstar.operators.joins import Lookup, star_join
+    fact = spark.createDataFrame([(i, i % 3, None if i % 4 == 0 else i % 5) for i in range(40)],
+                                 "id long, a long, b long")
+    da = spark.createDataFrame([(0, "x"), (1, "y")], "a long, la string")
+    db = spark.createDataFrame([(1, "p"), (2, "q"), (3, "r")], "b long, lb string")
+    out = star_join(fact, [Lookup(da, "a", {"la": "la"}, small=True), Lookup(db, "b", {"lb": "lb"}, small=False)])
+    assert out.count() == 40 and out.where("la IS NULL").count() == len([i for i in range(40) if i % 3 == 2])

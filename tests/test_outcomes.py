@@ -21,6 +21,7 @@ CASES = [
     (O.employed_pay_band_counts, O.EMPLOYED_PAY_BAND_COUNTS_SQL, False),
     (O.employed_responses, O.EMPLOYED_RESPONSES_SQL, False),
     (O.not_absorbed_responses, O.NOT_ABSORBED_RESPONSES_SQL, False),
+    (O.latest_snapshot_outcomes, O.LATEST_SNAPSHOT_OUTCOMES_SQL, False),
 ]
 
 
@@ -30,3 +31,19 @@ def test_matches_oracle_sql(spark, request, which, fn, sql, ordered):
     sf_dir = request.getfixturevalue(which)
     actual = fn(spark, sf_dir).toPandas()
     assert_same_rows(actual, duck(sf_dir, sql), ordered=ordered)
+
+
+def test_at_snapshot_latest_and_week(spark, sf_odd):
+    from alumstar.plans.model import at_snapshot
+    from alumstar.sources.tables import Warehouse
+    wh = Warehouse(spark, sf_odd)
+    n_week = at_snapshot(wh, "fact_survei_alumni", week="10", year="2024").count()
+    want_week = duck(sf_odd, "SELECT count(*) AS n FROM (SELECT DISTINCT f.* FROM fact_survei_alumni f "
+                             "JOIN dim_waktu w USING (id_waktu) WHERE w.minggu_snapshot = '10' "
+                             "AND w.tahun_snapshot = '2024')").n[0]
+    assert n_week == want_week
+    n_latest = at_snapshot(wh, "fact_survei_alumni", latest=True).count()
+    want_latest = duck(sf_odd, "SELECT count(*) AS n FROM (SELECT DISTINCT f.* FROM fact_survei_alumni f "
+                               "WHERE id_waktu = (SELECT id_waktu FROM dim_waktu "
+                               "ORDER BY tanggal_refresh DESC, id_waktu DESC LIMIT 1))").n[0]
+    assert n_latest == want_latest

@@ -14,6 +14,8 @@ CASES = [
     (R.competency_gap_by_programme, R.COMPETENCY_GAP_BY_PROGRAMME_SQL, False),
     (C.choice_kpis, C.CHOICE_KPIS_SQL, False),
     (C.distinct_graduates_by_option, C.DISTINCT_GRADUATES_BY_OPTION_SQL, False),
+    (C.reason_share_by_programme, C.REASON_SHARE_BY_PROGRAMME_SQL, False),
+    (R.competency_gap_by_cohort, R.COMPETENCY_GAP_BY_COHORT_SQL, False),
 ]
 
 
