@@ -65,17 +65,25 @@ def drop_repeats(df: DataFrame, key: str | None = None) -> DataFrame:
 class Warehouse:
     """The warehouse tables under one folder, each read once with its declared schema.
 
-    ``<name>()`` returns the raw validated table; facts and ``dim_alumni`` are also
-    offered with repeated rows removed. ``small(name)`` is a proven size bound used to
-    decide broadcasting: it counts the table's rows (a bound on any filtered or
-    de-duplicated form of it) against ``broadcast_rows``.
+    ``table(name)`` returns the raw validated table; ``clean(name)`` the table with
+    repeated rows removed. ``small(name)`` is a proven size bound used to decide
+    broadcasting: it counts the table's rows (a bound on any filtered or de-duplicated
+    form of it) against ``broadcast_rows``.
+
+    With ``clean_root`` (where the clean-load job publishes), a table whose clean copy was
+    published for the current data version is read from that copy: already free of
+    repeats, so no de-duplication shuffle runs, and facts there are partitioned by
+    snapshot, so snapshot slices prune partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 2_000_000):
+    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 2_000_000,
+                 clean_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.broadcast_rows = broadcast_rows
+        self.clean_root = clean_root
         self._tables: dict[str, DataFrame] = {}
+        self._clean: dict[str, str | None] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -92,11 +100,31 @@ class Warehouse:
         agree in every column, so this is the same as filtering afterwards but shuffles
         fewer rows.
         """
+        copy = self.clean_copy(name)
+        if copy is not None:
+            return where(copy) if where is not None else copy
         df = self.table(name)
         if where is not None:
             df = where(df)
         return drop_repeats(df, KEYS[name]) if name in COPIES_BY_KEY else df
 
+    def clean_copy(self, name: str) -> DataFrame | None:
+        """The published clean copy of ``name`` for the current data version, if any."""
+        if self.clean_root is None or name not in COPIES_BY_KEY:
+            return None
+        if name not in self._clean:
+            from alumstar.sources.sinks import latest_publication
+
+            record = latest_publication(self.spark, self.clean_root, name)
+            version = self.table("dim_waktu").agg({"tanggal_refresh": "max"}).first()[0]
+            current = record is not None and record["data_version"] == version
+            self._clean[name] = record["location"] if current else None
+        location = self._clean[name]
+        if location is None:
+            return None
+        schema = SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+
     def rows(self, name: str) -> int:
         key = (self.spark.sparkContext.applicationId, self.path(name))
         if key not in _ROWS:

@@ -36,3 +36,28 @@ def test_mistyped_column_is_rejected(spark, sf_small):
      .write.parquet(path))
     with pytest.raises(SchemaMismatch, match="dim_waktu"):
         read_table(spark, path, SCHEMAS["dim_waktu"], "dim_waktu")
+
+
+def test_reports_on_clean_copies_match(spark, sf_odd):
+    """After the clean load, reports reading the published copies give the same rows and
+    run without a de-duplication shuffle."""
+    import contextlib
+    import io
+
+    from alumstar.plans.model import outcome, with_status
+    from alumstar.operators.measures import aggregate
+    from alumstar.session import store_root
+    from alumstar.sources.tables import Warehouse
+
+    Q.load_warehouse_tables(spark, sf_odd).collect()
+    raw = Warehouse(spark, sf_odd)
+    clean = Warehouse(spark, sf_odd, clean_root=f"{store_root(spark, sf_odd)}/clean")
+    assert clean.clean_copy("fact_survei_alumni") is not None
+    ms = ["count_alumni", "count_terserap", "avg_take_home_pay"]
+    want = aggregate(with_status(raw, raw.responses, label=None), outcome(*ms), by=["id_waktu"])
+    got = aggregate(with_status(clean, clean.responses, label=None), outcome(*ms), by=["id_waktu"])
+    assert_same_rows(got.toPandas(), want.toPandas())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain()
+    assert "first(" not in out.getvalue()
