@@ -72,4 +72,4 @@ def weekly_load(spark: SparkSession, sf_dir: str, batch: DataFrame, employer_cha
     publish(employers, root, "dim_perusahaan", load_time)
     location = publish(facts, root, "fact_survei_alumni_load", load_time, partition_by=["id_waktu"],
                        spread_by="id_fact")
-    return spark.read.parquet(location).select(*FACT_SURVEI_ALUMNI.fieldNames())
+    return spark.read.schema(FACT_SURVEI_ALUMNI).parquet(location).select(*FACT_SURVEI_ALUMNI.fieldNames())

@@ -72,7 +72,8 @@ def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | N
     root = out_root or store_root(spark, sf_dir)
     location = publish(rekeyed, root, "responses_rekeyed", data_version(wh.snapshots),
                        partition_by=["id_waktu"], spread_by="id_fact")
-    return spark.read.parquet(location).select("id_fact", "prodi_sk", "id_prodi", "prodi_sk_current")
+    return spark.read.schema(rekeyed.schema).parquet(location).select(
+        "id_fact", "prodi_sk", "id_prodi", "prodi_sk_current")
 
 
 FACTS_REKEYED_TO_CURRENT_SQL = f"""

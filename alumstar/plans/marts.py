@@ -26,7 +26,7 @@ OUTCOME_MART_COLUMNS = [
 def _publish(spark, sf_dir, wh, name, df) -> DataFrame:
     location = publish(df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
                        partition_by=["tahun_snapshot"])
-    return spark.read.parquet(location).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
 def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
