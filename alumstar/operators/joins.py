@@ -139,10 +139,17 @@ def version_at(rows: DataFrame, versions: DataFrame, business_key: str, at: str,
         F.col(valid_to).alias("__to"),
         F.col(sk).alias("__sk"),
     )
-    v = F.broadcast(v) if small else v
     cond = ((F.col(business_key) == F.col("__bk")) & (F.col("__from") <= F.col(at))
             & (F.col("__to").isNull() | (F.col(at) < F.col("__to"))))
-    joined = rows.join(v, cond, "left")
+    if small:
+        joined = rows.join(F.broadcast(v), cond, "left")
+    else:
+        # Rows without a business key or time match nothing; keep them out of the
+        # shuffle, where they would all hash to one task.
+        known = F.col(business_key).isNotNull() & F.col(at).isNotNull()
+        unmatched = rows.where(~known).select(
+            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in v.schema.fields])
+        joined = rows.where(known).join(v, cond, "left").unionByName(unmatched)
     keep = [c for c in rows.columns if c != row_key]
     best = F.max(F.when(F.col("__sk").isNotNull(), F.struct(F.col("__from"), F.col("__sk"))))
     return (joined.groupBy(row_key)

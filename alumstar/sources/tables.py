@@ -32,6 +32,11 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"table {name}: " + "; ".join(parts))
 
 
+# Largest dimension (in rows) that is broadcast; larger ones are shuffle-joined. The
+# session setting overrides the default.
+BROADCAST_ROWS_CONF = "alumstar.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
 # Checked schemas and row counts, per application and path: a run treats its input
 # tables as immutable, so each is checked and counted once.
 _CHECKED: set[tuple[str, str]] = set()
@@ -76,10 +81,12 @@ class Warehouse:
     snapshot, so snapshot slices prune partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int = 2_000_000,
+    def __init__(self, spark: SparkSession, root: str, broadcast_rows: int | None = None,
                  clean_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        if broadcast_rows is None:
+            broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
         self.broadcast_rows = broadcast_rows
         self.clean_root = clean_root
         self._tables: dict[str, DataFrame] = {}

@@ -246,3 +246,13 @@ def test_star_join_keeps_row_count(spark):
     db = spark.createDataFrame([(1, "p"), (2, "q"), (3, "r")], "b long, lb string")
     out = star_join(fact, [Lookup(da, "a", {"la": "la"}, small=True), Lookup(db, "b", {"lb": "lb"}, small=False)])
     assert out.count() == 40 and out.where("la IS NULL").count() == len([i for i in range(40) if i % 3 == 2])
+
+
+def test_version_at_shuffle_path_matches_broadcast(spark):
+    versions = spark.createDataFrame([("E1", 1, _t(0), _t(10)), ("E1", 2, _t(10), None), ("E2", 3, _t(0), None)],
+                                     "bk string, sk long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    rows = spark.createDataFrame([(1, "E1", _t(3)), (2, None, _t(3)), (3, "E2", None), (4, "E1", _t(11))],
+                                 "id_fact long, bk string, t timestamp_ntz")
+    fast = version_at(rows, versions, "bk", "t", "sk", small=True).toPandas()
+    slow = version_at(rows, versions, "bk", "t", "sk", small=False).toPandas()
+    assert_same_rows(slow, fast)
