@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alumstar.operators.analysis import consecutive_pairs
 from alumstar.operators.joins import lookup
 from alumstar.plans import sql as S
 from alumstar.plans.model import with_status
@@ -48,16 +49,13 @@ QUALIFY row_number() OVER (PARTITION BY f.id_alumni ORDER BY {_ORDER_SQL.replace
 
 def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moves between status codes from one response of a graduate to their next: pairs and
-    distinct graduates per (from, to), NULL being a code of its own."""
+    distinct graduates per (from, to), NULL being a code of its own. Consecutive responses
+    are found by a range-partitioned sweep, so no graduate's responses need one task."""
     wh = Warehouse(spark, sf_dir)
     df = with_status(wh, _timed_responses(wh), label=None)
-    w = Window.partitionBy("id_alumni").orderBy("tanggal_refresh", "id_waktu", "id_fact")
-    pairs = (df.select("id_alumni", F.col("status_code").alias("from_code"),
-                       F.lead("status_code").over(w).alias("to_code"),
-                       F.lead("id_fact").over(w).alias("__next"))
-             .where(F.col("__next").isNotNull()))
-    return pairs.groupBy("from_code", "to_code").agg(
-        F.count(F.lit(1)).alias("transitions"), F.count_distinct("id_alumni").alias("graduates"))
+    pairs = consecutive_pairs(df, "id_alumni", ["tanggal_refresh", "id_waktu", "id_fact"], "status_code")
+    return (pairs.groupBy(F.col("from_value").alias("from_code"), F.col("to_value").alias("to_code"))
+            .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("id_alumni").alias("graduates")))
 
 
 STATUS_TRANSITIONS_SQL = f"""

@@ -256,3 +256,20 @@ def test_version_at_shuffle_path_matches_broadcast(spark):
     fast = version_at(rows, versions, "bk", "t", "sk", small=True).toPandas()
     slow = version_at(rows, versions, "bk", "t", "sk", small=False).toPandas()
     assert_same_rows(slow, fast)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_consecutive_pairs_with_a_hot_entity(spark, partitions):
+    from alumstar.operators.analysis import consecutive_pairs
+    rng = random.Random(5)
+    # One entity holds most rows; values include NULL.
+    rows = [(0 if rng.random() < 0.6 else rng.randint(1, 8), rng.randint(0, 50), i,
+             rng.choice(["1", "2", None])) for i in range(300)]
+    df = spark.createDataFrame(rows, "e long, t long, k long, v string")
+    got = sorted((r.e, r.from_value or "~", r.to_value or "~")
+                 for r in consecutive_pairs(df, "e", ["t", "k"], "v", partitions=partitions).collect())
+    want = []
+    for e in {r[0] for r in rows}:
+        seq = sorted((r for r in rows if r[0] == e), key=lambda r: (r[1], r[2]))
+        want += [(e, a[3] or "~", b[3] or "~") for a, b in zip(seq, seq[1:])]
+    assert got == sorted(want)
