@@ -121,7 +121,8 @@ def key_report(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, order: str) -> DataFrame:
+def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, order: str,
+                      partitions: int | None = None) -> DataFrame:
     """Per key, the number of unordered pairs of rows whose ``[start, end)`` periods meet,
     a NULL end meaning no end; empty periods meet nothing.
 
@@ -129,18 +130,31 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, order
     time (ends first at equal times, since periods are half-open). At a period's start the
     periods still open are exactly its overlapping partners that began earlier, so summing
     starts-so-far minus ends-so-far over start events counts every pair once.
+
+    Events are range-partitioned on (key, time, kind, order), so a key with very many
+    versions spans several tasks: running counts are taken within each range and offset by
+    the key's totals in earlier ranges, a table with one row per (range, key).
     """
+    n = partitions or int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = versions.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
     starts = v.select(F.col(key).alias("__k"), F.col(start).alias("__t"),
                       F.lit(1).alias("__kind"), F.col(order).alias("__o"))
     ends = v.where(F.col(end).isNotNull()).select(
         F.col(key).alias("__k"), F.col(end).alias("__t"), F.lit(0).alias("__kind"), F.col(order).alias("__o"))
-    w = (Window.partitionBy("__k").orderBy("__t", "__kind", "__o")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ev = starts.unionByName(ends).select(
-        "__k", "__kind",
-        F.coalesce(F.sum(F.col("__kind")).over(w), F.lit(0)).alias("__starts"),
-        F.coalesce(F.sum(1 - F.col("__kind")).over(w), F.lit(0)).alias("__ends"))
-    return (ev.where(F.col("__kind") == 1).groupBy("__k")
-            .agg(F.sum(F.col("__starts") - F.col("__ends")).cast("bigint").alias("overlapping_pairs"))
+    ev = (starts.unionByName(ends).repartitionByRange(n, "__k", "__t", "__kind", "__o")
+          .withColumn("__range", F.spark_partition_id()))
+    local = (Window.partitionBy("__range", "__k").orderBy("__t", "__kind", "__o")
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ev = ev.select(
+        "__range", "__k", "__kind",
+        F.coalesce(F.sum(F.col("__kind")).over(local), F.lit(0)).alias("__starts"),
+        F.coalesce(F.sum(1 - F.col("__kind")).over(local), F.lit(0)).alias("__ends"))
+    totals = ev.groupBy("__range", "__k").agg(F.sum("__kind").alias("__s"), F.sum(1 - F.col("__kind")).alias("__e"))
+    earlier = Window.partitionBy("__k").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__range", "__k",
+                            F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__off_s"),
+                            F.coalesce(F.sum("__e").over(earlier), F.lit(0)).alias("__off_e"))
+    open_at_start = (F.col("__starts") + F.col("__off_s")) - (F.col("__ends") + F.col("__off_e"))
+    return (ev.where(F.col("__kind") == 1).join(offsets, ["__range", "__k"])
+            .groupBy("__k").agg(F.sum(open_at_start).cast("bigint").alias("overlapping_pairs"))
             .withColumnRenamed("__k", key))

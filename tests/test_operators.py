@@ -136,16 +136,19 @@ def _t(day):
     return dt.datetime(2020, 1, 1) + dt.timedelta(days=day)
 
 
-def test_overlapping_pairs_matches_brute_force(spark):
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_overlapping_pairs_matches_brute_force(spark, partitions):
     rng = random.Random(11)
     rows = []
     for key in range(30):
-        for sk in range(rng.randint(1, 5)):
+        # Key 0 holds far more versions than the others.
+        for sk in range(60 if key == 0 else rng.randint(1, 5)):
             start = rng.randint(0, 20)
             end = None if rng.random() < 0.3 else start + rng.randint(-2, 10)
             rows.append((f"k{key}", key * 10 + sk, _t(start), None if end is None else _t(end)))
     df = spark.createDataFrame(rows, "bk string, sk long, vf timestamp_ntz, vt timestamp_ntz")
-    got = {r.bk: r.overlapping_pairs for r in overlapping_pairs(df, "bk", "vf", "vt", "sk").collect()}
+    got = {r.bk: r.overlapping_pairs
+           for r in overlapping_pairs(df, "bk", "vf", "vt", "sk", partitions=partitions).collect()}
     far = dt.datetime(9999, 1, 1)
     for key in {r[0] for r in rows}:
         vs = [r for r in rows if r[0] == key]
