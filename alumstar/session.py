@@ -9,9 +9,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast conversion,
-# partition coalescing, skew-join splitting) and a fixed session time zone, so that
-# zone-less load times are never shifted.
+# partition coalescing, skew-join splitting), a fixed session time zone, so that
+# zone-less load times are never shifted, and the RocksDB state store, so streaming
+# de-duplication state lives on executor disk rather than in the heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
