@@ -70,3 +70,39 @@ def test_reaggregate_names_missing_column(spark, sf_small):
     state = RU.rollup_main_state(spark, sf_small)
     with pytest.raises(KeyError, match="kode_prodi"):
         reaggregate(state, outcome("count_alumni"), by=["kode_prodi"])
+
+
+def test_refresh_rebuilds_when_version_moved(spark, sf_small):
+    import datetime as dt
+    from alumstar.sources.sinks import publish
+    root = store_root(spark, sf_small)
+    stale = spark.createDataFrame([("x",)], "jenjang string")
+    publish(stale, root, "rollup_main", dt.datetime(2000, 1, 1))
+    got = RU.rollup_refresh(spark, sf_small).toPandas()
+    assert_same_rows(got, duck(sf_small, RU.ROLLUP_REFRESH_SQL))
+    record = latest_publication(spark, root, "rollup_main")
+    assert record["data_version"] == got["data_version"].iloc[0]
+
+
+def test_failed_rollup_keeps_previous_version(spark, sf_small, monkeypatch):
+    import datetime as dt
+    from alumstar.sources.sinks import publish
+    root = store_root(spark, sf_small)
+    RU.refresh_all_rollups(spark, sf_small).collect()
+    before = latest_publication(spark, root, "rollup_wait")
+    # Make every rollup stale, then let one of them fail while rebuilding.
+    for name in RU.ROLLUPS:
+        rec = latest_publication(spark, root, name)
+        publish(spark.read.parquet(rec["location"]), root, name, dt.datetime(2000, 1, 1))
+    stale_wait = latest_publication(spark, root, "rollup_wait")
+
+    def broken(wh):
+        raise RuntimeError("made-up failure for the test")
+
+    monkeypatch.setitem(RU.BUILDERS, "rollup_wait", broken)
+    with pytest.raises(RuntimeError, match="rollup_wait"):
+        RU.refresh_all_rollups(spark, sf_small)
+    assert latest_publication(spark, root, "rollup_wait")["location"] == stale_wait["location"]
+    assert before["location"] != stale_wait["location"]
+    main = latest_publication(spark, root, "rollup_main")
+    assert main["data_version"] != dt.datetime(2000, 1, 1)
