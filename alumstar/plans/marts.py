@@ -6,7 +6,6 @@ prefixed where dimensions share column names."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from alumstar.operators.measures import data_version
 from alumstar.plans import sql as S
