@@ -25,7 +25,8 @@ def outcomes_for_viewers(spark: SparkSession, sf_dir: str, grants: DataFrame) ->
     per_programme = aggregate(df, [count_rows("count_alumni"),
                                    count_where("count_terserap", code_in(F.col("status_code"), ABSORBED))],
                               by=["id_prodi", "nama_prodi"])
-    scoped = scope_rows(per_programme, grants, "id_prodi", small=True)
+    # Grants are (viewer, key) pairs; broadcast them only under the row bound.
+    scoped = scope_rows(per_programme, grants, "id_prodi", small=grants.count() <= wh.broadcast_rows)
     return (scoped.groupBy("viewer", "nama_prodi")
             .agg(F.sum("count_alumni").cast("bigint").alias("count_alumni"),
                  F.sum("count_terserap").cast("bigint").alias("count_terserap")))

@@ -41,16 +41,19 @@ def key_facts(wh: Warehouse, batch: DataFrame, employers: DataFrame, id_waktu: i
     """Operational responses with every surrogate key resolved; unknown keys stay NULL."""
     rows = batch.withColumn("__t", F.coalesce(F.col("answered_at").cast("timestamp_ntz"),
                                               F.lit(load_time).cast("timestamp_ntz")))
+    window = ["valid_from", "valid_to"]
     rows = version_at(rows, wh.programmes, "id_prodi", "__t", "prodi_sk", out="prodi_sk",
-                      small=wh.small("dim_prodi"))
+                      small=wh.fits("dim_prodi", window))
+    # The changed employer table grows by the opened versions; bound it as twice the source.
     rows = version_at(rows, employers, "id_perusahaan", "__t", "perusahaan_sk", out="perusahaan_sk",
-                      small=wh.small("dim_perusahaan"))
+                      small=2 * wh.rows("dim_perusahaan") <= wh.broadcast_rows
+                      and wh.fits("dim_perusahaan", ["id_perusahaan"] + window))
     rows = version_at(rows, wh.businesses, "id_wirausaha", "__t", "wirausaha_sk", out="wirausaha_sk",
-                      small=wh.small("dim_wirausaha"))
+                      small=wh.fits("dim_wirausaha", ["id_wirausaha"] + window))
     rows = lookup(rows, wh.statuses, "id_status_alumni", {"status_alumni_sk": "status_alumni_sk"},
-                  small=wh.small("dim_status_alumni"))
+                  small=wh.fits("dim_status_alumni", ["id_status_alumni"]))
     rows = lookup(rows, wh.field_fits, "id_kesesuaian_bidang", {"kesesuaian_bidang_sk": "kesesuaian_bidang_sk"},
-                  small=wh.small("dim_kesesuaian_bidang"))
+                  small=wh.fits("dim_kesesuaian_bidang", ["id_kesesuaian_bidang"]))
     return rows.withColumn("id_waktu", F.lit(id_waktu).cast("bigint"))
 
 
@@ -66,7 +69,7 @@ def weekly_load(spark: SparkSession, sf_dir: str, batch: DataFrame, employer_cha
     check_new_keys(wh.employers, employers.join(wh.employers.select("perusahaan_sk"), "perusahaan_sk", "left_anti"),
                    "perusahaan_sk")
     facts = key_facts(wh, batch.dropDuplicates(["id_fact"]), employers, id_waktu, load_time)
-    facts = wage_flag(facts, wages, small=True)
+    facts = wage_flag(facts, wages, small=wages.count() <= wh.broadcast_rows)
     facts = facts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SURVEI_ALUMNI.fields])
     publish(wh.snapshots.unionByName(snapshot), root, "dim_waktu", load_time)
     publish(employers, root, "dim_perusahaan", load_time)

@@ -28,7 +28,7 @@ def employer_version_at_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each response naming an employer row: the version of that employer in force at
     the response's snapshot load time."""
     wh = Warehouse(spark, sf_dir)
-    small = wh.small("dim_perusahaan")
+    small = wh.fits("dim_perusahaan", ["id_perusahaan", "valid_from", "valid_to"])
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("perusahaan_sk").isNotNull()))
     df = lookup(df.select("id_fact", "id_waktu", "perusahaan_sk"), wh.employers, "perusahaan_sk",
                 {"id_perusahaan": "id_perusahaan"}, small=small, how="inner")
@@ -68,7 +68,7 @@ def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | N
     mapping = current_version_map(wh.programmes, "prodi_sk", "id_prodi", "flag_prodi")
     rekeyed = lookup(wh.responses, mapping, "prodi_sk",
                      {"id_prodi": "id_prodi", "prodi_sk_current": "prodi_sk_current"},
-                     small=wh.small("dim_prodi"), how="inner")
+                     small=wh.fits("dim_prodi", ["id_prodi", "prodi_sk"]), how="inner")
     root = out_root or store_root(spark, sf_dir)
     location = publish(rekeyed, root, "responses_rekeyed", data_version(wh.snapshots),
                        partition_by=["id_waktu"], spread_by="id_fact")

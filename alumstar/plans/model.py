@@ -51,8 +51,8 @@ def attach(wh: Warehouse, df: DataFrame, table: str, columns: Mapping[str, "str
     (``how="inner"`` keeps only rows whose key names a dimension row)."""
     key = KEYS[table]
     dim = wh.table(table) if table in COPIES_BY_KEY else dimension(wh, table, current)
-    return lookup(df, dim, on or key, columns, small=wh.small(table), dim_on=key, how=how,
-                  copies=table in COPIES_BY_KEY)
+    return lookup(df, dim, on or key, columns, small=wh.fits(table, list(columns.values())), dim_on=key,
+                  how=how, copies=table in COPIES_BY_KEY)
 
 
 def with_programme(wh: Warehouse, df: DataFrame, columns=PROGRAMME, current: bool = True) -> DataFrame:

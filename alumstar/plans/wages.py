@@ -28,4 +28,5 @@ def responses_with_wage_flag(spark: SparkSession, sf_dir: str, wages: DataFrame)
     """Each distinct response with its wage flag derived from ``wages`` (ump_sk, nilai_ump)."""
     wh = Warehouse(spark, sf_dir)
     df = wh.responses.select("id_fact", "ump_sk", "take_home_pay")
-    return wage_flag(df, wages, small=True)
+    # One wage per key: broadcast only a bounded table (key, amount: fixed width).
+    return wage_flag(df, wages, small=wages.count() <= wh.broadcast_rows)

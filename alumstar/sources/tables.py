@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alumstar.sources.schemas import COPIES_BY_KEY, KEYS, SCHEMAS
@@ -36,11 +37,15 @@ def check_schema(name: str, actual: StructType, declared: StructType) -> None:
 # session setting overrides the default.
 BROADCAST_ROWS_CONF = "alumstar.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Largest projected dimension (in bytes of its values) that is broadcast.
+BROADCAST_BYTES_CONF = "alumstar.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Checked schemas and row counts, per application and path: a run treats its input
 # tables as immutable, so each is checked and counted once.
 _CHECKED: set[tuple[str, str]] = set()
 _ROWS: dict[tuple[str, str], int] = {}
+_BYTES: dict[tuple[str, str], dict[str, int]] = {}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
@@ -88,6 +93,7 @@ class Warehouse:
         if broadcast_rows is None:
             broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
         self.broadcast_rows = broadcast_rows
+        self.broadcast_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
         self.clean_root = clean_root
         self._tables: dict[str, DataFrame] = {}
         self._clean: dict[str, str | None] = {}
@@ -139,8 +145,32 @@ class Warehouse:
         return _ROWS[key]
 
     def small(self, name: str) -> bool:
+        """At most ``broadcast_rows`` rows: enough for broadcasting keys alone."""
         return self.rows(name) <= self.broadcast_rows
 
+    def column_bytes(self, name: str) -> dict[str, int]:
+        """Total bytes of each column's values (as text), measured once per session."""
+        key = (self.spark.sparkContext.applicationId, self.path(name))
+        if key not in _BYTES:
+            df = self.table(name)
+            sizes = df.agg(*[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
+                             for c in df.columns]).first()
+            _BYTES[key] = {c: int(sizes[c]) for c in df.columns}
+        return _BYTES[key]
+
+    def fits(self, name: str, columns) -> bool:
+        """Whether the key plus ``columns`` (names, or expressions over the table) of
+        ``name`` may be broadcast: within both the row and the byte bound. An expression
+        is charged the bytes of every column of the table."""
+        if not self.small(name):
+            return False
+        sizes = self.column_bytes(name)
+        named = [c for c in columns if isinstance(c, str)]
+        total = self.rows(name) * 16 + sum(sizes.get(c, 0) for c in named)
+        if len(named) < len(list(columns)):
+            total += sum(sizes.values())
+        return total <= self.broadcast_bytes
+
     # Facts, repeats removed.
     @cached_property
     def responses(self) -> DataFrame:

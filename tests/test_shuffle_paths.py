@@ -42,3 +42,18 @@ def no_broadcast(spark):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_shuffle_join_path(spark, sf_odd, no_broadcast, fn, sql):
     assert_same_rows(fn(spark, sf_odd).toPandas(), duck(sf_odd, sql))
+
+
+def test_byte_bound_stops_a_wide_broadcast(spark, sf_small):
+    from alumstar.sources.tables import BROADCAST_BYTES_CONF
+    wh = Warehouse(spark, sf_small)
+    assert wh.fits("dim_perusahaan", ["company_name"]) and wh.small("dim_perusahaan")
+    width = wh.column_bytes("dim_perusahaan")["company_name"]
+    spark.conf.set(BROADCAST_BYTES_CONF, str(width))
+    try:
+        tight = Warehouse(spark, sf_small)
+        assert tight.small("dim_perusahaan")
+        assert not tight.fits("dim_perusahaan", ["company_name"])
+        assert tight.fits("dim_status_alumni", ["label"])
+    finally:
+        spark.conf.unset(BROADCAST_BYTES_CONF)
