@@ -95,3 +95,23 @@ SELECT regexp_replace(trim(lower(t.perguruan_tinggi), E' \\t\\n\\r\\f\\v'), '\\s
 FROM {S.RESPONSES} f JOIN dim_studi_lanjut t ON f.id_studi_lanjut = t.id_studi_lanjut
 GROUP BY 1
 """
+
+
+def study_funding_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per graduation cohort: responses in further study by funding source, and each
+    source's share of the cohort's further-study responses."""
+    wh = Warehouse(spark, sf_dir)
+    df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("id_studi_lanjut").isNotNull()))
+    df = attach(wh, df, "dim_studi_lanjut", {"sumber_biaya": "sumber_biaya"}, how="inner")
+    df = with_graduate(wh, df)
+    counts = aggregate(df, [count_rows("count_alumni")], by=["tahun_lulus", "sumber_biaya"])
+    return share_within(counts, "count_alumni", ["tahun_lulus"])
+
+
+STUDY_FUNDING_BY_COHORT_SQL = f"""
+SELECT a.tahun_lulus, t.sumber_biaya, count(*) AS count_alumni,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY a.tahun_lulus) AS share
+FROM {S.RESPONSES} f JOIN dim_studi_lanjut t ON f.id_studi_lanjut = t.id_studi_lanjut
+LEFT JOIN {S.GRADUATES} a ON f.id_alumni = a.id_alumni
+GROUP BY 1, 2
+"""

@@ -385,3 +385,38 @@ FROM {S.RESPONSES} f LEFT JOIN {S.CURRENT_PRODI} p ON f.prodi_sk = p.prodi_sk
 WHERE f.id_waktu = (SELECT id_waktu FROM dim_waktu ORDER BY tanggal_refresh DESC, id_waktu DESC LIMIT 1)
 GROUP BY 1, 2, 3
 """
+
+
+def wait_bucket_share_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per graduation cohort: working responses in each job-wait bucket ([0,3), [3,6], over
+    6 months) and each bucket's share of the three."""
+    wh = Warehouse(spark, sf_dir)
+    df = with_status(wh, with_graduate(wh, wh.responses), label=None)
+    buckets = outcome("count_tunggu_0_3_bulan", "count_tunggu_3_6_bulan", "count_tunggu_lebih_6_bulan")
+
+    def share(name, measure):
+        return derived(name, buckets, lambda a, b, c: ratio(measure(a, b, c), a + b + c))
+
+    shares = [share("share_0_3_bulan", lambda a, b, c: a), share("share_3_6_bulan", lambda a, b, c: b),
+              share("share_lebih_6_bulan", lambda a, b, c: c)]
+    return aggregate(df, buckets + shares, by=["tahun_lulus"])
+
+
+_BUCKETS_SQL = {
+    "a": "f.masa_tunggu_bekerja >= 0 AND f.masa_tunggu_bekerja < 3 AND " + S.WORKING,
+    "b": "f.masa_tunggu_bekerja >= 3 AND f.masa_tunggu_bekerja <= 6 AND " + S.WORKING,
+    "c": "f.masa_tunggu_bekerja > 6 AND " + S.WORKING,
+}
+
+WAIT_BUCKET_SHARE_BY_COHORT_SQL = f"""
+WITH c AS (
+  SELECT a.tahun_lulus, {S.count_filter(_BUCKETS_SQL['a'])} AS count_tunggu_0_3_bulan,
+    {S.count_filter(_BUCKETS_SQL['b'])} AS count_tunggu_3_6_bulan,
+    {S.count_filter(_BUCKETS_SQL['c'])} AS count_tunggu_lebih_6_bulan
+  FROM {S.RESPONSES} f LEFT JOIN {S.GRADUATES} a ON f.id_alumni = a.id_alumni
+  GROUP BY 1)
+SELECT *, CAST(count_tunggu_0_3_bulan AS DOUBLE) / nullif(count_tunggu_0_3_bulan + count_tunggu_3_6_bulan + count_tunggu_lebih_6_bulan, 0) AS share_0_3_bulan,
+  CAST(count_tunggu_3_6_bulan AS DOUBLE) / nullif(count_tunggu_0_3_bulan + count_tunggu_3_6_bulan + count_tunggu_lebih_6_bulan, 0) AS share_3_6_bulan,
+  CAST(count_tunggu_lebih_6_bulan AS DOUBLE) / nullif(count_tunggu_0_3_bulan + count_tunggu_3_6_bulan + count_tunggu_lebih_6_bulan, 0) AS share_lebih_6_bulan
+FROM c
+"""

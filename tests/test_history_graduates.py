@@ -21,6 +21,7 @@ CASES = [
     (E.pay_by_employer_type, E.PAY_BY_EMPLOYER_TYPE_SQL),
     (E.employer_province_share, E.EMPLOYER_PROVINCE_SHARE_SQL),
     (E.study_destinations, E.STUDY_DESTINATIONS_SQL),
+    (E.study_funding_by_cohort, E.STUDY_FUNDING_BY_COHORT_SQL),
     (M.outcome_mart, M.OUTCOME_MART_SQL),
     (M.rating_mart, M.RATING_MART_SQL),
     (M.choice_mart, M.CHOICE_MART_SQL),

@@ -22,6 +22,7 @@ CASES = [
     (O.employed_responses, O.EMPLOYED_RESPONSES_SQL, False),
     (O.not_absorbed_responses, O.NOT_ABSORBED_RESPONSES_SQL, False),
     (O.latest_snapshot_outcomes, O.LATEST_SNAPSHOT_OUTCOMES_SQL, False),
+    (O.wait_bucket_share_by_cohort, O.WAIT_BUCKET_SHARE_BY_COHORT_SQL, False),
 ]
 
 
