@@ -122,6 +122,10 @@ ROLLUPS: dict[str, RollupSpec] = {s.name: s for s in [
     RollupSpec("rollup_choices", BASE + INDICATOR[:3], lambda: choice(), _choices_source),
 ]}
 
+# Rollups built from the response fact; a batch refresh shares one de-duplicated copy.
+RESPONSE_ROLLUPS = ("rollup_main", "rollup_wait", "rollup_pay", "rollup_fit", "rollup_employer",
+                    "rollup_business", "rollup_study")
+
 # Mergeable form of the main rollup: counts, and sum plus non-NULL count for each mean.
 MAIN_STATE_MEASURES = ("count_alumni", "count_terserap", "count_masa_tunggu_cepat", "count_sesuai_bidang",
                        "count_tidak_sesuai_bidang", "avg_masa_tunggu_bekerja", "avg_take_home_pay")
@@ -236,10 +240,17 @@ def rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_all_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh all nine rollups in one batch, checking the data version once; rollups whose
-    stored version is current are left as they are. A rollup that fails keeps its
-    previous version published; the run still refreshes the others and then raises."""
+    stored version is current are left as they are. When several response rollups are
+    stale, the responses are de-duplicated once and checkpointed for all of them. A rollup
+    that fails keeps its previous version published; the run still refreshes the others
+    and then raises."""
     wh = Warehouse(spark, sf_dir)
     version = data_version(wh.snapshots)
+    root = store_root(spark, sf_dir)
+    stale = [name for name in ROLLUPS
+             if (latest_publication(spark, root, name) or {"data_version": None})["data_version"] != version]
+    if sum(1 for name in stale if name in RESPONSE_ROLLUPS) > 1:
+        wh.pin("fact_survei_alumni")
     rows, failures = [], []
     for name in ROLLUPS:
         try:

@@ -97,6 +97,7 @@ class Warehouse:
         self.clean_root = clean_root
         self._tables: dict[str, DataFrame] = {}
         self._clean: dict[str, str | None] = {}
+        self._pinned: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -113,6 +114,9 @@ class Warehouse:
         agree in every column, so this is the same as filtering afterwards but shuffles
         fewer rows.
         """
+        pinned = self._pinned.get(name)
+        if pinned is not None:
+            return where(pinned) if where is not None else pinned
         copy = self.clean_copy(name)
         if copy is not None:
             return where(copy) if where is not None else copy
@@ -121,6 +125,18 @@ class Warehouse:
             df = where(df)
         return drop_repeats(df, KEYS[name]) if name in COPIES_BY_KEY else df
 
+    def pin(self, name: str) -> DataFrame:
+        """De-duplicate ``name`` once and keep the result as a reliable checkpoint in the
+        shared checkpoint folder, so several jobs built on this warehouse read it instead
+        of each shuffling the whole table again. The checkpoint also cuts the lineage, so a
+        lost executor never forces the de-duplication to be recomputed."""
+        from alumstar.session import work_root
+
+        work_root(self.spark)
+        if name not in self._pinned:
+            self._pinned[name] = self.clean(name).checkpoint(eager=True)
+        return self._pinned[name]
+
     def clean_copy(self, name: str) -> DataFrame | None:
         """The published clean copy of ``name`` for the current data version, if any."""
         if self.clean_root is None or name not in COPIES_BY_KEY:
