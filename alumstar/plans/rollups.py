@@ -20,7 +20,7 @@ from alumstar.functions.predicates import contains, ratio
 from alumstar.operators.measures import (
     Measure, aggregate, build_state, data_version, derived, nulls_last, reaggregate,
 )
-from alumstar.operators.rollups import distinct_state, merge_distinct, refresh_rollup
+from alumstar.operators.rollups import distinct_state, fingerprint, merge_distinct, refresh_rollup
 from alumstar.plans import sql as S
 from alumstar.plans.model import (
     attach, choice, outcome, rating, with_fit, with_graduate, with_indicator, with_programme,
@@ -148,13 +148,26 @@ BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
 }
 
 
+def definition(name: str) -> str:
+    """Fingerprint of a rollup's grain and measure expressions: a changed definition is
+    rebuilt even when the data version has not moved."""
+    if name in ROLLUPS:
+        spec = ROLLUPS[name]
+        return fingerprint(name, spec.grain, *[s.agg for m in spec.measures() for s in m.states])
+    if name == MAIN_STATE:
+        return fingerprint(name, ROLLUPS["rollup_main"].grain,
+                           *[s.agg for m in outcome(*MAIN_STATE_MEASURES) for s in m.states])
+    return fingerprint(name, ROLLUPS["rollup_choices"].grain, "bitmap-per-bucket", "id_alumni")
+
+
 def ensure_published(spark: SparkSession, sf_dir: str, name: str, wh: Warehouse | None = None,
                      version=None) -> tuple[str, object, bool]:
     """Publish rollup ``name`` for the warehouse at ``sf_dir`` unless its stored data
-    version is current. Returns (location, data version, rebuilt)."""
+    version and definition are current. Returns (location, data version, rebuilt)."""
     wh = wh or Warehouse(spark, sf_dir)
     version = data_version(wh.snapshots) if version is None else version
-    location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh), store_root(spark, sf_dir), name, version)
+    location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh), store_root(spark, sf_dir), name, version,
+                                       definition=definition(name))
     return location, version, rebuilt
 
 
@@ -247,8 +260,11 @@ def refresh_all_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = Warehouse(spark, sf_dir)
     version = data_version(wh.snapshots)
     root = store_root(spark, sf_dir)
-    stale = [name for name in ROLLUPS
-             if (latest_publication(spark, root, name) or {"data_version": None})["data_version"] != version]
+    def is_stale(name):
+        rec = latest_publication(spark, root, name)
+        return rec is None or rec["data_version"] != version or rec["definition"] != definition(name)
+
+    stale = [name for name in ROLLUPS if is_stale(name)]
     if sum(1 for name in stale if name in RESPONSE_ROLLUPS) > 1:
         wh.pin("fact_survei_alumni")
     rows, failures = [], []

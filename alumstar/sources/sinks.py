@@ -22,6 +22,7 @@ PUBLICATION_SCHEMA = StructType([
     StructField("data_version", TimestampNTZType(), True),
     StructField("location", StringType(), False),
     StructField("published_at", TimestampNTZType(), False),
+    StructField("definition", StringType(), True),
 ])
 
 
@@ -65,13 +66,14 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
 
 
 def publish(df: DataFrame, root: str, name: str, data_version, partition_by=(),
-            spread_by: str | None = None) -> str:
-    """Write a new build of ``name`` and then record it as the published one."""
+            spread_by: str | None = None, definition: str | None = None) -> str:
+    """Write a new build of ``name`` and then record it as the published one, with the
+    data version it was built from and a fingerprint of its definition."""
     spark = df.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     build = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     location = f"{root}/{name}/builds/{build}"
     write_table(df, location, partition_by=partition_by, spread_by=spread_by)
-    record = spark.createDataFrame([(name, data_version, location, now)], PUBLICATION_SCHEMA)
+    record = spark.createDataFrame([(name, data_version, location, now, definition)], PUBLICATION_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_log_path(root, name))
     return location

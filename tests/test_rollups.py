@@ -106,3 +106,18 @@ def test_failed_rollup_keeps_previous_version(spark, sf_small, monkeypatch):
     assert before["location"] != stale_wait["location"]
     main = latest_publication(spark, root, "rollup_main")
     assert main["data_version"] != dt.datetime(2000, 1, 1)
+
+
+def test_changed_definition_is_rebuilt(spark, sf_small, monkeypatch):
+    root = store_root(spark, sf_small)
+    RU.rollup_main(spark, sf_small).count()
+    before = latest_publication(spark, root, "rollup_main")
+    monkeypatch.setattr(RU, "definition", lambda name: "another definition")
+    RU.rollup_main(spark, sf_small).count()
+    after = latest_publication(spark, root, "rollup_main")
+    assert after["location"] != before["location"] and after["definition"] == "another definition"
+
+
+def test_definition_is_stable(spark):
+    assert RU.definition("rollup_main") == RU.definition("rollup_main")
+    assert RU.definition("rollup_main") != RU.definition("rollup_wait")
