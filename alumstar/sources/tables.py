@@ -155,28 +155,25 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
 
     def rows(self, name: str) -> int:
-        return self._profile(name)[0]
-
-    def _profile(self, name: str) -> tuple[int, dict[str, int]]:
-        """Row count and total bytes of each column's values (as text), in one pass per
-        table and session."""
         key = (self.spark.sparkContext.applicationId, self.path(name))
         if key not in _ROWS:
-            df = self.table(name)
-            sizes = df.agg(F.count(F.lit(1)).alias("__rows"),
-                           *[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
-                             for c in df.columns]).first()
-            _ROWS[key] = int(sizes["__rows"])
-            _BYTES[key] = {c: int(sizes[c]) for c in df.columns}
-        return _ROWS[key], _BYTES[key]
+            _ROWS[key] = self.table(name).count()
+        return _ROWS[key]
 
     def small(self, name: str) -> bool:
         """At most ``broadcast_rows`` rows: enough for broadcasting keys alone."""
         return self.rows(name) <= self.broadcast_rows
 
     def column_bytes(self, name: str) -> dict[str, int]:
-        """Total bytes of each column's values (as text)."""
-        return self._profile(name)[1]
+        """Total bytes of each column's values (as text), measured once per session.
+        Only broadcast candidates (within the row bound) are ever measured."""
+        key = (self.spark.sparkContext.applicationId, self.path(name))
+        if key not in _BYTES:
+            df = self.table(name)
+            sizes = df.agg(*[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
+                             for c in df.columns]).first()
+            _BYTES[key] = {c: int(sizes[c]) for c in df.columns}
+        return _BYTES[key]
 
     def fits(self, name: str, columns) -> bool:
         """Whether the key plus ``columns`` (names, or expressions over the table) of
