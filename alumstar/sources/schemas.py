@@ -182,3 +182,8 @@ DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 # Tables whose rows sharing a key are exact copies of one another (reloads of the
 # same batch), so a repeat can be dropped by key alone.
 COPIES_BY_KEY = FACT_TABLES + ("dim_alumni",)
+
+# Dimensions whose size does not grow with the responses: the snapshot calendar, the
+# programme list, answer-option lists, indicators and the further-study list.
+FIXED_SIZE_TABLES = ("dim_waktu", "dim_prodi", "dim_status_alumni", "dim_kesesuaian_bidang",
+                     "dim_indikator_evaluasi", "dim_studi_lanjut")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alumstar.sources.schemas import COPIES_BY_KEY, KEYS, SCHEMAS
+from alumstar.sources.schemas import COPIES_BY_KEY, FIXED_SIZE_TABLES, KEYS, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -157,7 +157,10 @@ class Warehouse:
     def rows(self, name: str) -> int:
         key = (self.spark.sparkContext.applicationId, self.path(name))
         if key not in _ROWS:
-            _ROWS[key] = self.table(name).count()
+            if name in FIXED_SIZE_TABLES:
+                self.column_bytes(name)
+            else:
+                _ROWS[key] = self.table(name).count()
         return _ROWS[key]
 
     def small(self, name: str) -> bool:
@@ -165,14 +168,17 @@ class Warehouse:
         return self.rows(name) <= self.broadcast_rows
 
     def column_bytes(self, name: str) -> dict[str, int]:
-        """Total bytes of each column's values (as text), measured once per session.
-        Only broadcast candidates (within the row bound) are ever measured."""
+        """Total bytes of each column's values (as text), measured once per session with
+        the row count. Growing tables are counted first and measured only when within the
+        row bound; fixed-size tables are measured and counted in one pass."""
         key = (self.spark.sparkContext.applicationId, self.path(name))
         if key not in _BYTES:
             df = self.table(name)
-            sizes = df.agg(*[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
+            sizes = df.agg(F.count(F.lit(1)).alias("__rows"),
+                           *[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
                              for c in df.columns]).first()
             _BYTES[key] = {c: int(sizes[c]) for c in df.columns}
+            _ROWS[key] = int(sizes["__rows"])
         return _BYTES[key]
 
     def fits(self, name: str, columns) -> bool:
