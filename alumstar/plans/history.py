@@ -11,7 +11,7 @@ from alumstar.operators.measures import data_version
 from alumstar.plans import sql as S
 from alumstar.plans.model import with_snapshot
 from alumstar.session import store_root
-from alumstar.sources.sinks import publish
+from alumstar.operators.rollups import fingerprint, refresh_rollup
 from alumstar.sources.tables import Warehouse
 
 
@@ -63,15 +63,17 @@ def current_version_map(dim: DataFrame, sk: str, business_key: str, flag: str,
 
 def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | None = None) -> DataFrame:
     """Re-key each response to the current version of the programme its stored key names;
-    publishes the re-keyed response table and returns the key mapping per response."""
+    publishes the re-keyed response table (once per data version) and returns the key
+    mapping per response."""
     wh = Warehouse(spark, sf_dir)
     mapping = current_version_map(wh.programmes, "prodi_sk", "id_prodi", "flag_prodi")
     rekeyed = lookup(wh.responses, mapping, "prodi_sk",
                      {"id_prodi": "id_prodi", "prodi_sk_current": "prodi_sk_current"},
                      small=wh.fits("dim_prodi", ["id_prodi", "prodi_sk"]), how="inner")
     root = out_root or store_root(spark, sf_dir)
-    location = publish(rekeyed, root, "responses_rekeyed", data_version(wh.snapshots),
-                       partition_by=["id_waktu"], spread_by="id_fact")
+    location, _ = refresh_rollup(spark, lambda: rekeyed, root, "responses_rekeyed", data_version(wh.snapshots),
+                                 partition_by=["id_waktu"],
+                                 definition=fingerprint("responses_rekeyed", *rekeyed.columns))
     return spark.read.schema(rekeyed.schema).parquet(location).select(
         "id_fact", "prodi_sk", "id_prodi", "prodi_sk_current")
 

@@ -11,7 +11,7 @@ from alumstar.operators.measures import data_version
 from alumstar.plans import sql as S
 from alumstar.plans.model import attach, with_fit, with_graduate, with_indicator, with_programme, with_snapshot, with_status
 from alumstar.session import store_root
-from alumstar.sources.sinks import publish
+from alumstar.operators.rollups import fingerprint, refresh_rollup
 from alumstar.sources.tables import Warehouse
 
 OUTCOME_MART_COLUMNS = [
@@ -23,15 +23,16 @@ OUTCOME_MART_COLUMNS = [
 
 
 def _publish(spark, sf_dir, wh, name, df) -> DataFrame:
-    location = publish(df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
-                       partition_by=["tahun_snapshot"])
+    """Publish the mart unless a build for the current data version and the same columns
+    is already published; return the published rows."""
+    location, _ = refresh_rollup(spark, lambda: df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
+                                 partition_by=["tahun_snapshot"], definition=fingerprint(name, *df.columns))
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
-def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+def build_outcome_mart(wh: Warehouse) -> DataFrame:
     """Responses with graduate, snapshot, current programme, status, field fit, current
     employer, current business and further-study attributes attached."""
-    wh = Warehouse(spark, sf_dir)
     df = with_graduate(wh, wh.responses, ("nim", "tahun_lulus"))
     df = with_snapshot(wh, df, ("tahun_snapshot", "minggu_snapshot", "tanggal_refresh"))
     df = with_fit(wh, with_status(wh, with_programme(wh, df)), label="fit_label")
@@ -39,7 +40,13 @@ def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
                                            "employer_city": "nama_kota"}, current=True)
     df = attach(wh, df, "dim_wirausaha", {"business_city": "nama_kota", "business_role": "jabatan"}, current=True)
     df = attach(wh, df, "dim_studi_lanjut", {"study_university": "perguruan_tinggi", "study_major": "program_studi"})
-    return _publish(spark, sf_dir, wh, "outcome_mart", df.select(*OUTCOME_MART_COLUMNS))
+    return df.select(*OUTCOME_MART_COLUMNS)
+
+
+def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The outcome mart, published as a table (rebuilt when the data version moves)."""
+    wh = Warehouse(spark, sf_dir)
+    return _publish(spark, sf_dir, wh, "outcome_mart", build_outcome_mart(wh))
 
 
 OUTCOME_MART_SQL = f"""

@@ -16,6 +16,10 @@ def build_employer_rollup(spark, sf_dir):
 def build_business_rollup(spark, sf_dir):
     return rollups.ROLLUPS["rollup_business"].build(Warehouse(spark, sf_dir))
 
+
+def build_outcome_mart(spark, sf_dir):
+    return marts.build_outcome_mart(Warehouse(spark, sf_dir))
+
 CASES = [
     (outcomes.absorption_rate_by_programme, outcomes.ABSORPTION_RATE_BY_PROGRAMME_SQL),
     (outcomes.outcome_kpis, outcomes.OUTCOME_KPIS_SQL),
@@ -24,7 +28,7 @@ CASES = [
     (history.employer_version_at_snapshot, history.EMPLOYER_VERSION_AT_SNAPSHOT_SQL),
     (quality.fact_key_audit, quality.FACT_KEY_AUDIT_SQL),
     (employers.top_employers_by_level, employers.TOP_EMPLOYERS_BY_LEVEL_SQL),
-    (marts.outcome_mart, marts.OUTCOME_MART_SQL),
+    (build_outcome_mart, marts.OUTCOME_MART_SQL),
 ]
 
 
