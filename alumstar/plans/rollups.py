@@ -316,6 +316,16 @@ def reaggregate_main_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
                                       "avg_take_home_pay"), by=["jenjang", "tahun_lulus"])
 
 
+def status_distribution_from_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Responses per status label and snapshot year, with each label's share of the year,
+    answered from the stored main state."""
+    from alumstar.operators.analysis import share_within
+
+    state = published(spark, sf_dir, MAIN_STATE)
+    counts = reaggregate(state, outcome("count_alumni"), by=["tahun_snapshot", "status_label"])
+    return share_within(counts, "count_alumni", ["tahun_snapshot"])
+
+
 def distinct_choosers_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact distinct graduates per degree level and reason category, merged from the
     bitmap state kept at the choices-rollup grain."""
@@ -438,6 +448,15 @@ SELECT p.jenjang, a.tahun_lulus, count(*) AS count_alumni, {S.count_filter(S.ABS
 GROUP BY ALL
 """
 
+STATUS_DISTRIBUTION_FROM_ROLLUP_SQL = f"""
+SELECT w.tahun_snapshot, s.label AS status_label, count(*) AS count_alumni,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY w.tahun_snapshot) AS share
+FROM {S.RESPONSES} f
+LEFT JOIN dim_waktu w ON f.id_waktu = w.id_waktu
+LEFT JOIN dim_status_alumni s ON f.status_alumni_sk = s.status_alumni_sk
+GROUP BY 1, 2
+"""
+
 DISTINCT_CHOOSERS_BY_LEVEL_SQL = f"""
 SELECT p.jenjang, i.kategori_pertanyaan, count(DISTINCT f.id_alumni) AS count_alumni_unik
 FROM {S.CHOICES} f

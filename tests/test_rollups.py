@@ -23,6 +23,7 @@ CASES = [
     (RU.wait_by_programme_from_rollup, RU.WAIT_BY_PROGRAMME_FROM_ROLLUP_SQL),
     (RU.absorption_from_rollup, RU.ABSORPTION_FROM_ROLLUP_SQL),
     (RU.distinct_choosers_by_level, RU.DISTINCT_CHOOSERS_BY_LEVEL_SQL),
+    (RU.status_distribution_from_rollup, RU.STATUS_DISTRIBUTION_FROM_ROLLUP_SQL),
     (RU.refresh_all_rollups, RU.REFRESH_ALL_ROLLUPS_SQL),
 ]
 
