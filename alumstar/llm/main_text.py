@@ -36,7 +36,7 @@ _SIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog",
 _SIDE_NAMES = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
     r"|footer|masthead|menu|modal|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
-_DEFAULT_WORD, _DEFAULT_TAG, _SIDE_WORD = 1.0, -1.0, -1.0
+_DEFAULT_WORD, _DEFAULT_TAG, _SIDE_WORD = 1.0, -0.5, -0.25
 
 
 def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
