@@ -77,30 +77,10 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], item: str, score: str,
     return final.where(F.col(rank) <= k)
 
 
-def consecutive_pairs(df: DataFrame, entity: str, order: Sequence[str], value: str,
-                      partitions: int | None = None) -> DataFrame:
+def consecutive_pairs(df: DataFrame, entity: str, order: Sequence[str], value: str) -> DataFrame:
     """Each pair of consecutive rows of an entity in ``order``: (entity, from, to), where
-    ``from`` and ``to`` are ``value`` of the earlier and the later row.
-
-    Never gathers an entity's rows in one task: rows are range-partitioned on the full
-    key (entity, order...), so an entity with very many rows spans several ranges. Pairs
-    inside a range come from a window over that range; a pair split across two ranges is
-    found from each range's first and last row, a table with one row per range.
-    """
-    keys = [entity, *order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.select(*keys, value).repartitionByRange(n, *keys).withColumn("__range", F.spark_partition_id())
-    w = Window.partitionBy("__range").orderBy(*keys)
-    inner = ranged.select(
-        F.col(entity), F.col(value).alias("from_value"),
-        F.lead(entity).over(w).alias("__next_entity"), F.lead(value).over(w).alias("to_value"))
-    inner = inner.where(F.col("__next_entity") == F.col(entity)).drop("__next_entity")
-
-    row = F.struct(*[F.col(k) for k in keys], F.col(value).alias("__v"))
-    ends = ranged.groupBy("__range").agg(F.min(row).alias("__first"), F.max(row).alias("__last"))
-    across = Window.orderBy("__range")
-    stitched = ends.select(F.col("__last"), F.lead("__first").over(across).alias("__next"))
-    boundary = stitched.where(F.col(f"__next.{entity}") == F.col(f"__last.{entity}")).select(
-        F.col(f"__last.{entity}").alias(entity), F.col("__last.__v").alias("from_value"),
-        F.col("__next.__v").alias("to_value"))
-    return inner.unionByName(boundary)
+    ``from`` and ``to`` are ``value`` of the earlier and the later row."""
+    w = Window.partitionBy(entity).orderBy(*order)
+    return df.select(
+        F.col(entity), F.col(value).alias("from_value"), F.lead(value).over(w).alias("to_value"),
+        F.lead(F.lit(True)).over(w).alias("__more")).where("__more").drop("__more")

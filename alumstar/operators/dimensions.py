@@ -21,12 +21,11 @@ def hashed_key(*cols: str | Column) -> Column:
     return F.xxhash64(*parts).bitwiseAND(F.lit(POSITIVE_63))
 
 
-def check_new_keys(existing: DataFrame, new: DataFrame, key: str) -> None:
-    """Raise if a new key is already used or repeats among the new rows."""
-    clash = new.select(key).join(existing.select(key), key, "left_semi").limit(1).count()
-    dup = new.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
-    if clash or dup:
-        raise ValueError(f"surrogate key collision on {key}; rehash the new rows with a salt")
+def check_unique_keys(dim: DataFrame, key: str) -> None:
+    """Raise if two rows of a changed dimension share a surrogate key."""
+    repeated = dim.groupBy(key).count().where(F.col("count") > 1).select(key).take(1)
+    if repeated:
+        raise ValueError(f"surrogate key {repeated[0][0]} of {key} names more than one row")
 
 
 def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, sk: str, at,
@@ -39,7 +38,8 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, sk: str, at,
     every other attribute from the current row with the latest ``valid_from`` (ties: the
     largest ``sk``). A key is left alone when it has exactly one current row and that row
     already holds the changed values, so applying the same batch twice changes nothing.
-    A change for a key with no current row opens its first version.
+    A change for a key with no current row opens its first version. A version opened at
+    ``at`` itself is replaced under its own key, so two changes at one time leave one version.
     """
     tracked = [c for c in changes.columns if c != key]
     attrs = [c for c in dim.columns if c not in (key, sk, valid_from, valid_to, flag)]
@@ -64,14 +64,15 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, sk: str, at,
         at_col.alias(valid_from),
         F.lit(None).cast(dim.schema[valid_to].dataType).alias(valid_to),
         F.lit(True).alias(flag),
-    ).withColumn(sk, hashed_key(F.col(key), F.col(valid_from)))
+        F.when(F.col(f"__latest.{valid_from}") == at_col, F.col(f"__latest.{sk}")).alias("__kept_sk"),
+    ).withColumn(sk, F.coalesce("__kept_sk", hashed_key(F.col(key), F.col(valid_from))))
     new_rows = new_rows.select(*dim.columns)
 
     closing = changed.select(F.col("__ck").alias("__close"))
     closing = F.broadcast(closing) if small_changes else closing
     marked = dim.join(closing, F.col(key) == F.col("__close"), "left")
     to_close = F.col("__close").isNotNull() & F.col(flag)
-    kept = marked.select(
+    kept = marked.where(~F.coalesce(to_close & (F.col(valid_from) == at_col), F.lit(False))).select(
         *[(F.when(to_close, at_col).otherwise(F.col(c)).alias(c) if c == valid_to
            else F.when(to_close, F.lit(False)).otherwise(F.col(c)).alias(c) if c == flag
            else F.col(c)) for c in dim.columns])
@@ -121,40 +122,18 @@ def key_report(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, order: str,
-                      partitions: int | None = None) -> DataFrame:
+def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str, order: str) -> DataFrame:
     """Per key, the number of unordered pairs of rows whose ``[start, end)`` periods meet,
     a NULL end meaning no end; empty periods meet nothing.
 
-    A sweep rather than a self-join: each period's start and end become events ordered by
-    time (ends first at equal times, since periods are half-open). At a period's start the
-    periods still open are exactly its overlapping partners that began earlier, so summing
-    starts-so-far minus ends-so-far over start events counts every pair once.
-
-    Events are range-partitioned on (key, time, kind, order), so a key with very many
-    versions spans several tasks: running counts are taken within each range and offset by
-    the key's totals in earlier ranges, a table with one row per (range, key).
+    Each period's start and end become events ordered by time, ends first at equal times,
+    since periods are half-open. At a period's start the periods still open are exactly its
+    overlapping partners that began earlier.
     """
-    n = partitions or int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     v = versions.where(F.col(end).isNull() | (F.col(start) < F.col(end)))
-    starts = v.select(F.col(key).alias("__k"), F.col(start).alias("__t"),
-                      F.lit(1).alias("__kind"), F.col(order).alias("__o"))
-    ends = v.where(F.col(end).isNotNull()).select(
-        F.col(key).alias("__k"), F.col(end).alias("__t"), F.lit(0).alias("__kind"), F.col(order).alias("__o"))
-    ev = (starts.unionByName(ends).repartitionByRange(n, "__k", "__t", "__kind", "__o")
-          .withColumn("__range", F.spark_partition_id()))
-    local = (Window.partitionBy("__range", "__k").orderBy("__t", "__kind", "__o")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ev = ev.select(
-        "__range", "__k", "__kind",
-        F.coalesce(F.sum(F.col("__kind")).over(local), F.lit(0)).alias("__starts"),
-        F.coalesce(F.sum(1 - F.col("__kind")).over(local), F.lit(0)).alias("__ends"))
-    totals = ev.groupBy("__range", "__k").agg(F.sum("__kind").alias("__s"), F.sum(1 - F.col("__kind")).alias("__e"))
-    earlier = Window.partitionBy("__k").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__range", "__k",
-                            F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__off_s"),
-                            F.coalesce(F.sum("__e").over(earlier), F.lit(0)).alias("__off_e"))
-    open_at_start = (F.col("__starts") + F.col("__off_s")) - (F.col("__ends") + F.col("__off_e"))
-    return (ev.where(F.col("__kind") == 1).join(offsets, ["__range", "__k"])
-            .groupBy("__k").agg(F.sum(open_at_start).cast("bigint").alias("overlapping_pairs"))
-            .withColumnRenamed("__k", key))
+    events = v.select(F.col(key), F.explode(F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("step"), F.col(order).alias("o")),
+        F.struct(F.col(end).alias("t"), F.lit(-1).alias("step"), F.col(order).alias("o")))).alias("e")).where("e.t is not null")
+    before = (Window.partitionBy(key).orderBy("e.t", "e.step", "e.o").rowsBetween(Window.unboundedPreceding, -1))
+    open_ = events.select(key, "e.step", F.coalesce(F.sum("e.step").over(before), F.lit(0)).alias("__open"))
+    return open_.where("step = 1").groupBy(key).agg(F.sum("__open").cast("bigint").alias("overlapping_pairs"))

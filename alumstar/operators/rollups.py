@@ -44,16 +44,16 @@ def merge_distinct(state_df: DataFrame, by: Sequence[str], name: str,
 
 def refresh_rollup(spark: SparkSession, build: Callable[[], DataFrame], root: str, name: str,
                    version, partition_by: Sequence[str] = (),
-                   definition: str | None = None) -> tuple[str, bool]:
-    """Rebuild and publish rollup ``name`` only if ``version`` (or the rollup's
+                   definition: str | None = None, always: bool = False) -> tuple[str, bool]:
+    """With ``always``, build and publish ``name`` anew. Otherwise rebuild and publish rollup ``name`` only if ``version`` (or the rollup's
     ``definition`` fingerprint) differs from the stored one.
 
     Returns the published location and whether a rebuild happened. The rebuild is in
     full: expiring a dimension version relabels old snapshots, so appending only new
     snapshots would be wrong. The new version is recorded only after its rows are written.
     """
-    current = latest_publication(spark, root, name)
-    if (current is not None and current["data_version"] == version
+    current = None if always else latest_publication(spark, root, name)
+    if (not always and current is not None and current["data_version"] == version
             and current["definition"] == definition):
         return current["location"], False
     location = publish(build(), root, name, version, partition_by=partition_by, definition=definition)

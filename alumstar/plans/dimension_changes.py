@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from alumstar.operators.dimensions import check_new_keys, scd1_upsert, scd2_apply
+from alumstar.operators.dimensions import check_unique_keys, scd1_upsert, scd2_apply
 from alumstar.operators.measures import data_version
 from alumstar.session import store_root
 from alumstar.sources.sinks import publish
@@ -20,8 +20,7 @@ def apply_employer_changes(spark: SparkSession, sf_dir: str, changes: DataFrame,
     dim = wh.employers
     new = scd2_apply(dim, changes, "id_perusahaan", "perusahaan_sk", at, "flag_perusahaan",
                      small_changes=wh.small("dim_perusahaan"))
-    opened = new.join(dim.select("perusahaan_sk"), "perusahaan_sk", "left_anti")
-    check_new_keys(dim, opened, "perusahaan_sk")
+    check_unique_keys(new, "perusahaan_sk")
     location = publish(new, out_root or store_root(spark, sf_dir), "dim_perusahaan", data_version(wh.snapshots))
     return spark.read.parquet(location).select(*dim.columns)
 
@@ -34,7 +33,6 @@ def upsert_study_changes(spark: SparkSession, sf_dir: str, changes: DataFrame,
     dim = wh.studies
     new = scd1_upsert(dim, changes, ["perguruan_tinggi", "program_studi"], "id_studi_lanjut",
                       small_changes=wh.small("dim_studi_lanjut"))
-    added = new.join(dim.select("id_studi_lanjut"), "id_studi_lanjut", "left_anti")
-    check_new_keys(dim, added, "id_studi_lanjut")
+    check_unique_keys(new, "id_studi_lanjut")
     location = publish(new, out_root or store_root(spark, sf_dir), "dim_studi_lanjut", data_version(wh.snapshots))
     return spark.read.parquet(location).select(*dim.columns)

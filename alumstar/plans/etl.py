@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alumstar.operators.dimensions import check_new_keys, scd2_apply
+from alumstar.operators.dimensions import check_unique_keys, scd2_apply
 from alumstar.operators.joins import lookup, version_at
 from alumstar.plans.wages import wage_flag
 from alumstar.session import store_root
@@ -66,13 +66,13 @@ def weekly_load(spark: SparkSession, sf_dir: str, batch: DataFrame, employer_cha
     id_waktu = snapshot.first()["id_waktu"]
     employers = scd2_apply(wh.employers, employer_changes, "id_perusahaan", "perusahaan_sk", load_time,
                            "flag_perusahaan", small_changes=wh.small("dim_perusahaan"))
-    check_new_keys(wh.employers, employers.join(wh.employers.select("perusahaan_sk"), "perusahaan_sk", "left_anti"),
-                   "perusahaan_sk")
+    check_unique_keys(employers, "perusahaan_sk")
     facts = key_facts(wh, batch.dropDuplicates(["id_fact"]), employers, id_waktu, load_time)
     facts = wage_flag(facts, wages, small=wages.count() <= wh.broadcast_rows)
     facts = facts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SURVEI_ALUMNI.fields])
-    publish(wh.snapshots.unionByName(snapshot), root, "dim_waktu", load_time)
     publish(employers, root, "dim_perusahaan", load_time)
     location = publish(facts, root, "fact_survei_alumni_load", load_time, partition_by=["id_waktu"],
                        spread_by="id_fact")
+    # The snapshot moves the data version, so it is published last, when all else is there.
+    publish(wh.snapshots.unionByName(snapshot), root, "dim_waktu", load_time)
     return spark.read.schema(FACT_SURVEI_ALUMNI).parquet(location).select(*FACT_SURVEI_ALUMNI.fieldNames())

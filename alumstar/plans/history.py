@@ -3,7 +3,7 @@ re-keying facts to current versions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alumstar.operators.joins import lookup, version_at
@@ -12,6 +12,7 @@ from alumstar.plans import sql as S
 from alumstar.plans.model import with_snapshot
 from alumstar.session import store_root
 from alumstar.operators.rollups import fingerprint, refresh_rollup
+from alumstar.sources.sinks import publish
 from alumstar.sources.tables import Warehouse
 
 
@@ -63,7 +64,7 @@ def current_version_map(dim: DataFrame, sk: str, business_key: str, flag: str,
 
 def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | None = None) -> DataFrame:
     """Re-key each response to the current version of the programme its stored key names;
-    publishes the re-keyed response table (once per data version) and returns the key
+    publishes the re-keyed response table and returns the key
     mapping per response."""
     wh = Warehouse(spark, sf_dir)
     mapping = current_version_map(wh.programmes, "prodi_sk", "id_prodi", "flag_prodi")
@@ -73,7 +74,7 @@ def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | N
     root = out_root or store_root(spark, sf_dir)
     location, _ = refresh_rollup(spark, lambda: rekeyed, root, "responses_rekeyed", data_version(wh.snapshots),
                                  partition_by=["id_waktu"],
-                                 definition=fingerprint("responses_rekeyed", *rekeyed.columns))
+                                 definition=fingerprint("responses_rekeyed", *rekeyed.columns), always=True)
     return spark.read.schema(rekeyed.schema).parquet(location).select(
         "id_fact", "prodi_sk", "id_prodi", "prodi_sk_current")
 
@@ -84,3 +85,38 @@ SELECT f.id_fact, f.prodi_sk, p.id_prodi,
    ORDER BY c.valid_from DESC, c.prodi_sk DESC LIMIT 1) AS prodi_sk_current
 FROM {S.RESPONSES} f JOIN dim_prodi p ON f.prodi_sk = p.prodi_sk
 """
+
+
+VERSIONED = {"dim_prodi": ("prodi_sk", "id_prodi", "flag_prodi"),
+             "dim_perusahaan": ("perusahaan_sk", "id_perusahaan", "flag_perusahaan"),
+             "dim_wirausaha": ("wirausaha_sk", "id_wirausaha", "flag_wirausaha")}
+
+
+def repair_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every business key one unbroken history with one current version, the last.
+
+    Each version ends where the next one starts. Keys, start times and attributes stay, so
+    every fact keeps its version. The repaired dimensions are published with all their
+    columns; the result lists every version and whether it changed.
+    """
+    wh = Warehouse(spark, sf_dir)
+    report = None
+    for table, (sk, key, flag) in VERSIONED.items():
+        dim = wh.table(table)
+        following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from", sk))
+        marked = dim.withColumn("__next", following)
+        repaired = marked.withColumns({"valid_to": F.col("__next"), flag: F.col("__next").isNull()}).select(*dim.columns)
+        publish(repaired, f"{store_root(spark, sf_dir)}/repaired", table, data_version(wh.snapshots))
+        rows = marked.select(
+            F.lit(table).alias("table_name"), F.col(sk).alias("sk"), F.col(key).cast("string").alias("business_key"),
+            "valid_from", F.col("__next").alias("valid_to"), F.col("__next").isNull().alias("is_current"),
+            (~(F.col("__next").eqNullSafe(F.col("valid_to")) & F.col(flag).eqNullSafe(F.col("__next").isNull()))).alias("repaired"))
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+REPAIR_VERSION_HISTORY_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, {sk} AS sk, CAST({key} AS VARCHAR) AS business_key, valid_from, n AS valid_to, n IS NULL AS is_current,
+  (n IS DISTINCT FROM valid_to OR {flag} IS DISTINCT FROM (n IS NULL)) AS repaired
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY {key} ORDER BY valid_from, {sk}) AS n FROM {table})"""
+                                                for table, (sk, key, flag) in VERSIONED.items())

@@ -23,10 +23,9 @@ OUTCOME_MART_COLUMNS = [
 
 
 def _publish(spark, sf_dir, wh, name, df) -> DataFrame:
-    """Publish the mart unless a build for the current data version and the same columns
-    is already published; return the published rows."""
+    """Build the mart over the tables as they are now and publish it; return its rows."""
     location, _ = refresh_rollup(spark, lambda: df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
-                                 partition_by=["tahun_snapshot"], definition=fingerprint(name, *df.columns))
+                                 partition_by=["tahun_snapshot"], definition=fingerprint(name, *df.columns), always=True)
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
@@ -44,7 +43,7 @@ def build_outcome_mart(wh: Warehouse) -> DataFrame:
 
 
 def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The outcome mart, published as a table (rebuilt when the data version moves)."""
+    """The outcome mart, published as a table on every call."""
     wh = Warehouse(spark, sf_dir)
     return _publish(spark, sf_dir, wh, "outcome_mart", build_outcome_mart(wh))
 

@@ -161,13 +161,13 @@ def definition(name: str) -> str:
 
 
 def ensure_published(spark: SparkSession, sf_dir: str, name: str, wh: Warehouse | None = None,
-                     version=None) -> tuple[str, object, bool]:
-    """Publish rollup ``name`` for the warehouse at ``sf_dir`` unless its stored data
-    version and definition are current. Returns (location, data version, rebuilt)."""
+                     version=None, always: bool = False) -> tuple[str, object, bool]:
+    """Publish rollup ``name`` for the warehouse at ``sf_dir``, if not ``always`` then only
+    when its stored data version or definition is old. Returns (location, data version, rebuilt)."""
     wh = wh or Warehouse(spark, sf_dir)
     version = data_version(wh.snapshots) if version is None else version
     location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh), store_root(spark, sf_dir), name, version,
-                                       definition=definition(name))
+                                       definition=definition(name), always=always)
     return location, version, rebuilt
 
 
@@ -176,6 +176,12 @@ def published(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def built(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Rollup ``name`` over the tables as they are now, published as its newest build."""
+    location, _, _ = ensure_published(spark, sf_dir, name, always=True)
+    return spark.read.parquet(location)
+
+
 def warehouse_data_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row: the warehouse data version, the latest snapshot load time (a late reload
     counts with its reload time)."""
@@ -191,55 +197,55 @@ DATA_VERSION_SQL = "SELECT max(tanggal_refresh) AS data_version FROM dim_waktu"
 def rollup_main(spark, sf_dir):
     """Main outcome rollup: responses, absorption, fast job finding, mean wait and pay, field
     fit, by programme, cohort, snapshot week and year, and status label."""
-    return published(spark, sf_dir, "rollup_main")
+    return built(spark, sf_dir, "rollup_main")
 
 
 def rollup_wait(spark, sf_dir):
     """Waiting-time buckets, mean, least and greatest job wait by programme, cohort, week."""
-    return published(spark, sf_dir, "rollup_wait")
+    return built(spark, sf_dir, "rollup_wait")
 
 
 def rollup_pay(spark, sf_dir):
     """Pay and minimum-wage counts by programme, cohort, week and status label."""
-    return published(spark, sf_dir, "rollup_pay")
+    return built(spark, sf_dir, "rollup_pay")
 
 
 def rollup_fit(spark, sf_dir):
     """In-field and out-of-field employment by programme, cohort, week, field-fit label and
     level-fit answer."""
-    return published(spark, sf_dir, "rollup_fit")
+    return built(spark, sf_dir, "rollup_fit")
 
 
 def rollup_employer(spark, sf_dir):
     """Responses by programme, cohort, week and the current employer version's type, reach,
     city and province."""
-    return published(spark, sf_dir, "rollup_employer")
+    return built(spark, sf_dir, "rollup_employer")
 
 
 def rollup_business(spark, sf_dir):
     """Responses and months to start a business by programme, cohort, week and current
     business attributes."""
-    return published(spark, sf_dir, "rollup_business")
+    return built(spark, sf_dir, "rollup_business")
 
 
 def rollup_study(spark, sf_dir):
     """Responses by programme, cohort, week, university, major and funding source."""
-    return published(spark, sf_dir, "rollup_study")
+    return built(spark, sf_dir, "rollup_study")
 
 
 def rollup_ratings(spark, sf_dir):
     """Rating count and mean, least and greatest score per indicator by programme, cohort, week."""
-    return published(spark, sf_dir, "rollup_ratings")
+    return built(spark, sf_dir, "rollup_ratings")
 
 
 def rollup_choices(spark, sf_dir):
     """Options ticked and distinct graduates ticking per reason by programme, cohort, week."""
-    return published(spark, sf_dir, "rollup_choices")
+    return built(spark, sf_dir, "rollup_choices")
 
 
 def rollup_main_state(spark, sf_dir):
     """The main rollup in mergeable form (sums and non-NULL counts in place of means)."""
-    return published(spark, sf_dir, MAIN_STATE)
+    return built(spark, sf_dir, MAIN_STATE)
 
 
 def rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

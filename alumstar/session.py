@@ -63,5 +63,6 @@ def store_root(spark: SparkSession, source_dir: str) -> str:
     Each source warehouse gets its own folder, so rollups built from one copy of the
     data are never served for another.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/alumstar/{digest}"

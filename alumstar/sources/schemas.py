@@ -153,6 +153,7 @@ DIM_INDIKATOR_EVALUASI = _schema(
 # Minimum wage per province and year; the warehouse keys it by ump_sk.
 DIM_UMP = _schema(
     ("ump_sk", BIGINT),
+    ("id_ump", BIGINT),
     ("tahun", TEXT),
     ("nama_provinsi", TEXT),
     ("nilai_ump", MONEY),

@@ -41,11 +41,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 BROADCAST_BYTES_CONF = "alumstar.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
-# Checked schemas and row counts, per application and path: a run treats its input
-# tables as immutable, so each is checked and counted once.
-_CHECKED: set[tuple[str, str]] = set()
-_ROWS: dict[tuple[str, str], int] = {}
-_BYTES: dict[tuple[str, str], dict[str, int]] = {}
+
+def _is_partitioned(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` keeps ``column`` in its folder names."""
+    return any(f"/{column}=" in file for file in spark.read.parquet(path).inputFiles()[:1])
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, name: str | None = None) -> DataFrame:
@@ -54,11 +53,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType, name: str | N
     The file's own schema comes from its footer (no data is read); the scan then uses
     the declared schema, so every job sees the same names and types.
     """
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _CHECKED:
-        check_schema(name or path, spark.read.parquet(path).schema, schema)
-        _CHECKED.add(key)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path).schema
+    folders = {c for c in schema.fieldNames() if c in stored.names and c == stored.names[-1]
+               and stored[c].dataType != schema[c].dataType and _is_partitioned(spark, path, c)}
+    # A partition column is stored in folder names, so its type is the declared one.
+    check_schema(name or path, StructType([schema[f.name] if f.name in folders else f for f in stored]), schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def drop_repeats(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -98,6 +98,8 @@ class Warehouse:
         self._tables: dict[str, DataFrame] = {}
         self._clean: dict[str, str | None] = {}
         self._pinned: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
+        self._bytes: dict[str, dict[str, int]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -155,31 +157,29 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
 
     def rows(self, name: str) -> int:
-        key = (self.spark.sparkContext.applicationId, self.path(name))
-        if key not in _ROWS:
+        if name not in self._rows:
             if name in FIXED_SIZE_TABLES:
                 self.column_bytes(name)
             else:
-                _ROWS[key] = self.table(name).count()
-        return _ROWS[key]
+                self._rows[name] = self.table(name).count()
+        return self._rows[name]
 
     def small(self, name: str) -> bool:
         """At most ``broadcast_rows`` rows: enough for broadcasting keys alone."""
         return self.rows(name) <= self.broadcast_rows
 
     def column_bytes(self, name: str) -> dict[str, int]:
-        """Total bytes of each column's values (as text), measured once per session with
-        the row count. Growing tables are counted first and measured only when within the
+        """Total bytes of each column's values (as text), measured once per warehouse
+        object with the row count. Growing tables are counted first and measured only when within the
         row bound; fixed-size tables are measured and counted in one pass."""
-        key = (self.spark.sparkContext.applicationId, self.path(name))
-        if key not in _BYTES:
+        if name not in self._bytes:
             df = self.table(name)
             sizes = df.agg(F.count(F.lit(1)).alias("__rows"),
                            *[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
                              for c in df.columns]).first()
-            _BYTES[key] = {c: int(sizes[c]) for c in df.columns}
-            _ROWS[key] = int(sizes["__rows"])
-        return _BYTES[key]
+            self._bytes[name] = {c: int(sizes[c]) for c in df.columns}
+            self._rows[name] = int(sizes["__rows"])
+        return self._bytes[name]
 
     def fits(self, name: str, columns) -> bool:
         """Whether the key plus ``columns`` (names, or expressions over the table) of

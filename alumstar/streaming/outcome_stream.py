@@ -51,7 +51,7 @@ def running_outcome_counts(spark: SparkSession, source: str, statuses: DataFrame
                    F.count_if(code_in(F.col("status_code"), ABSORBED)).alias("count_terserap")))
 
     def publish_batch(batch: DataFrame, epoch_id: int) -> None:
-        publish(batch.coalesce(1), out_root, name, None)
+        publish(batch.repartition(1), out_root, name, None)
 
     query = (counts.writeStream.outputMode("complete").foreachBatch(publish_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

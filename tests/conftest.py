@@ -49,7 +49,7 @@ def sf_odd() -> str:
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "dim_ump"):
         path = os.path.join(sf_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -19,6 +19,22 @@ from alumstar.plans.model import outcome
 from alumstar.plans.wages import wage_flag
 from tests.conftest import assert_same_rows
 
+@pytest.fixture
+def shuffle_to(spark):
+    """Sets the number of shuffle partitions and turns off reused exchanges for one test."""
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.exchange.reuse")
+    before = {key: spark.conf.get(key) for key in keys}
+
+    def apply(partitions):
+        spark.conf.set(keys[0], str(partitions))
+        spark.conf.set(keys[1], "false")
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+
 # Made-up survey answers covering every boundary of the outcome rules:
 # (id, status key, wait, fit code, pay, wage flag).
 EDGE_ROWS = [
@@ -137,7 +153,8 @@ def _t(day):
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 16])
-def test_overlapping_pairs_matches_brute_force(spark, partitions):
+def test_overlapping_pairs_matches_brute_force(spark, partitions, shuffle_to):
+    shuffle_to(partitions)
     rng = random.Random(11)
     rows = []
     for key in range(30):
@@ -148,7 +165,7 @@ def test_overlapping_pairs_matches_brute_force(spark, partitions):
             rows.append((f"k{key}", key * 10 + sk, _t(start), None if end is None else _t(end)))
     df = spark.createDataFrame(rows, "bk string, sk long, vf timestamp_ntz, vt timestamp_ntz")
     got = {r.bk: r.overlapping_pairs
-           for r in overlapping_pairs(df, "bk", "vf", "vt", "sk", partitions=partitions).collect()}
+           for r in overlapping_pairs(df, "bk", "vf", "vt", "sk").collect()}
     far = dt.datetime(9999, 1, 1)
     for key in {r[0] for r in rows}:
         vs = [r for r in rows if r[0] == key]
@@ -262,7 +279,8 @@ def test_version_at_shuffle_path_matches_broadcast(spark):
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_consecutive_pairs_with_a_hot_entity(spark, partitions):
+def test_consecutive_pairs_with_a_hot_entity(spark, partitions, shuffle_to):
+    shuffle_to(partitions)
     from alumstar.operators.analysis import consecutive_pairs
     rng = random.Random(5)
     # One entity holds most rows; values include NULL.
@@ -270,7 +288,7 @@ def test_consecutive_pairs_with_a_hot_entity(spark, partitions):
              rng.choice(["1", "2", None])) for i in range(300)]
     df = spark.createDataFrame(rows, "e long, t long, k long, v string")
     got = sorted((r.e, r.from_value or "~", r.to_value or "~")
-                 for r in consecutive_pairs(df, "e", ["t", "k"], "v", partitions=partitions).collect())
+                 for r in consecutive_pairs(df, "e", ["t", "k"], "v").collect())
     want = []
     for e in {r[0] for r in rows}:
         seq = sorted((r for r in rows if r[0] == e), key=lambda r: (r[1], r[2]))
