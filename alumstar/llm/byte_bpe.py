@@ -3,7 +3,7 @@
 Texts are split into pieces by character class, each distinct piece of a block is encoded
 once, and pieces of similar length share a padded matrix. In each round every row merges its
 leftmost pair of least rank; pair ranks come from a hash table, and the matrix is compacted by
-one column. Ids equal those of the reference encoder for the same rank file, without special
+one column. Ids equal those of the tiktoken library for the same rank file, without special
 tokens, and decoding gives back the exact bytes.
 
 Null or empty text has no tokens. Texts of any length are encoded whole. Repeated rows are

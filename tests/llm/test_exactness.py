@@ -70,7 +70,7 @@ def test_components_of_a_chain(spark):
     assert {(r.node, r.root) for r in components.connected_components(chain).collect()} == {(k, 0) for k in range(1, 61)} | {(101, 100)}
 
 
-def test_tokens_equal_the_reference_encoder():
+def test_tokens_equal_tiktoken():
     bpe = byte_bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     plain = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=bpe.ranks, special_tokens={})
