@@ -47,23 +47,12 @@ def in_range(column: str | Column, lo=None, hi=None, closed: str = "both") -> Co
     return reduce(and_, conds) if conds else c.isNotNull()
 
 
-def is_set(column: str | Column) -> Column:
-    """Value is present."""
-    return _col(column).isNotNull()
-
-
 def code_in(column: str | Column, codes: Iterable[str], negate: bool = False) -> Column:
     """Code is (or, with ``negate``, is not) one of ``codes``; NULL matches neither."""
     cond = _col(column).isin(list(codes))
     return ~cond if negate else cond
 
 
-def all_of(predicates: Iterable[Column]) -> Column:
-    """All predicates hold."""
-    preds = list(predicates)
-    return reduce(and_, preds) if preds else F.lit(True)
-
-
 def option_code(column: str | Column, position: int = 3) -> Column:
     """The ``position``-th ``:`` field of a business key; ``''`` if absent, NULL for NULL.
 

@@ -90,26 +90,6 @@ def keep_matching(fact: DataFrame, dim: DataFrame, on: str, where: Column, *, sm
     return fact.join(keys, F.col(on) == F.col(f"__semi_{on}"), "left_semi")
 
 
-def with_codes(fact: DataFrame, dim: DataFrame, on: str, code: Column, codes: Iterable[str],
-               *, small: bool, dim_on: str | None = None) -> DataFrame:
-    """Fact rows whose key names a dimension row with ``code`` in ``codes`` (``IN`` subquery)."""
-    keys = dim.where(code.isin(list(codes))).select(F.col(dim_on or on).alias(f"__semi_{on}"))
-    keys = F.broadcast(keys) if small else keys
-    return fact.join(keys, F.col(on) == F.col(f"__semi_{on}"), "left_semi")
-
-
-def without_codes(fact: DataFrame, dim: DataFrame, on: str, code: Column, codes: Iterable[str],
-                  *, small: bool, dim_on: str | None = None) -> DataFrame:
-    """Fact rows whose key names a dimension row with ``code`` outside ``codes``.
-
-    Not an anti join: NULL keys and keys naming no row do not qualify.
-    """
-    keys = dim.where(code.isNotNull() & ~code.isin(list(codes))).select(
-        F.col(dim_on or on).alias(f"__semi_{on}"))
-    keys = F.broadcast(keys) if small else keys
-    return fact.join(keys, F.col(on) == F.col(f"__semi_{on}"), "left_semi")
-
-
 def scope_rows(df: DataFrame, grants: DataFrame, on: str, viewer: str = "viewer",
                *, small: bool) -> DataFrame:
     """Rows a viewer may see, once per viewer: ``grants`` holds (viewer, ``on``) pairs.

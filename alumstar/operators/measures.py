@@ -130,11 +130,6 @@ def build_state(df: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -
     return df.groupBy(*by).agg(*aggs)
 
 
-def finalize(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-    """Final measure values from state columns at the state's own grain."""
-    return state.select(*by, *_finals(measures))
-
-
 def reaggregate(state: DataFrame, measures: Sequence[Measure], by: Sequence[str] = (),
                 where: Column | None = None) -> DataFrame:
     """Answer a coarser (or filtered) question from a mergeable rollup.

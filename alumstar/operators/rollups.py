@@ -1,8 +1,8 @@
 """Rollup upkeep: exact distinct-count state, and rebuilds gated on the data version.
 
 A rollup is one stored GROUP BY at a single grain (see ``measures.build_state``). Counts,
-sums, minima and maxima re-add; a distinct count does not, so its state is an exact
-bitmap of ids per 32,768-id bucket, which merges by bitwise OR at any coarser grain.
+sums, minima and maxima re-add; a distinct count does not, so its state keeps the distinct
+ids of each group, a few bytes each, which merge at any coarser grain.
 """
 
 from __future__ import annotations
@@ -14,32 +14,22 @@ from pyspark.sql import functions as F
 
 from alumstar.sources.sinks import latest_publication, publish
 
-BUCKET = "id_bucket"
 
-
-def distinct_state(df: DataFrame, by: Sequence[str], id_col: str, state: str = "id_bitmap") -> DataFrame:
-    """Exact, mergeable distinct-id state per group of ``by``: one bitmap per id bucket."""
-    ids = F.col(id_col)
-    return (df.where(ids.isNotNull())
-            .groupBy(*by, F.bitmap_bucket_number(ids).alias(BUCKET))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(ids)).alias(state)))
+def distinct_state(df: DataFrame, by: Sequence[str], id_col: str, state: str = "member_id") -> DataFrame:
+    """Exact, mergeable distinct-id state: one row per group of ``by`` and id seen in it."""
+    return df.where(F.col(id_col).isNotNull()).select(*by, F.col(id_col).alias(state)).distinct()
 
 
 def merge_distinct(state_df: DataFrame, by: Sequence[str], name: str,
-                   state: str = "id_bitmap", where: Column | None = None) -> DataFrame:
-    """Exact distinct ids per group of ``by`` (a coarser grain) from :func:`distinct_state`.
-
-    Bitmaps are OR-ed per (group, bucket) and their bit counts summed over buckets, so an
-    id seen in several finer groups counts once.
-    """
-    missing = [c for c in list(by) + [state, BUCKET] if c not in state_df.columns]
+                   state: str = "member_id", where: Column | None = None) -> DataFrame:
+    """Exact distinct ids per group of ``by`` (a coarser grain) from :func:`distinct_state`;
+    an id seen in several finer groups counts once."""
+    missing = [c for c in [*by, state] if c not in state_df.columns]
     if missing:
         raise KeyError("distinct state lacks column(s): " + ", ".join(missing))
     if where is not None:
         state_df = state_df.where(where)
-    per_bucket = state_df.groupBy(*by, BUCKET).agg(F.bitmap_or_agg(state).alias("__bits"))
-    return per_bucket.groupBy(*by).agg(
-        F.sum(F.bitmap_count("__bits")).cast("bigint").alias(name))
+    return state_df.groupBy(*by).agg(F.count_distinct(state).alias(name))
 
 
 def refresh_rollup(spark: SparkSession, build: Callable[[], DataFrame], root: str, name: str,

@@ -19,7 +19,7 @@ def outcomes_for_viewers(spark: SparkSession, sf_dir: str, grants: DataFrame) ->
     ``grants`` holds (viewer, id_prodi) pairs. Responses are first counted per programme,
     so the grant join multiplies programme groups, not responses, by the viewers.
     """
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_programme(wh, wh.responses, {"id_prodi": "id_prodi", "nama_prodi": "nama_prodi"}),
                      label=None).where(F.col("id_prodi").isNotNull())
     per_programme = aggregate(df, [count_rows("count_alumni"),

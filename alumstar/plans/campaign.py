@@ -38,7 +38,7 @@ def _last_responses(wh: Warehouse, how: str, columns: tuple[str, ...]) -> DataFr
 def indicator_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Absorption, fast job finding, field fit and pay per programme and graduation cohort,
     each graduate counted once by the last response; published as a table."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = _last_responses(wh, "inner", ("prodi_sk", "status_alumni_sk", "kesesuaian_bidang_sk", "masa_tunggu_bekerja", "flag_above_ump"))
     fits = wh.field_fits.select("kesesuaian_bidang_sk", _option("id_kesesuaian_bidang").alias("fit"))
     df = lookup(df, wh.programmes, "prodi_sk", {"id_prodi": "id_prodi"}, small=wh.fits("dim_prodi", ["id_prodi"]))
@@ -80,7 +80,7 @@ FROM r GROUP BY 1, 2
 def curriculum_job_link(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per programme and indicator: ratings of learning by graduates who found work within six
     months, against those who took longer."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     wait, working = F.col("masa_tunggu_bekerja"), F.col("code").isin(*WORKING)
     answers = lookup(wh.responses.select("id_alumni", "id_waktu", "id_fact", "status_alumni_sk", "masa_tunggu_bekerja"),
                      _statuses(wh), "status_alumni_sk", {"code": "code"}, small=wh.small("dim_status_alumni"))
@@ -118,7 +118,7 @@ FROM r GROUP BY 1, 2
 def follow_up_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Graduates to contact: those who never answered, and those whose last answer left their
     employment status open."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     last = lookup(_last_responses(wh, "left", ("status_alumni_sk",)), _statuses(wh), "status_alumni_sk",
                   {"code": "code", "known": "known"}, small=wh.small("dim_status_alumni"))
     last = last.select("id_alumni", F.col("tanggal_refresh").alias("last_answer"),

@@ -18,7 +18,7 @@ from alumstar.sources.tables import Warehouse
 
 def choice_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Options ticked and distinct graduates who ticked any option."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return aggregate(wh.choices, choice())
 
 
@@ -29,7 +29,7 @@ SELECT count(*) AS count_pilihan, count(DISTINCT id_alumni) AS count_alumni_unik
 
 def distinct_graduates_by_option(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Options ticked and exact distinct graduates per reason indicator."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     per = aggregate(wh.choices, choice(), by=["id_indikator_evaluasi"])
     out = with_indicator(wh, per, ("kode_field", "label_pertanyaan"))
     return out.select("id_indikator_evaluasi", "kode_field", "label_pertanyaan",
@@ -47,7 +47,7 @@ GROUP BY 1, 2, 3
 def approx_distinct_choosers(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct graduates per reason indicator (HyperLogLog++, relative standard
     deviation ``rsd``); every row is read, none is sampled."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return (wh.choices.groupBy("id_indikator_evaluasi")
             .agg(F.approx_count_distinct("id_alumni", rsd).cast("double").alias("approx_alumni_unik")))
 
@@ -55,7 +55,7 @@ def approx_distinct_choosers(spark: SparkSession, sf_dir: str, rsd: float = 0.01
 def reason_share_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per programme and reason: distinct graduates who ticked it, and their share of the
     distinct graduates of that programme who ticked any reason."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_programme(wh, wh.choices)
     by = ["jenjang", "jurusan", "nama_prodi"]
     per_reason = aggregate(df, choice("count_alumni_unik"), by=by + ["id_indikator_evaluasi"])

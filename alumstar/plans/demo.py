@@ -22,14 +22,6 @@ def demo_orders(spark: SparkSession) -> DataFrame:
     return spark.sql(DEMO_ORDERS_SQL)
 
 
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Concatenate relations by column name, keeping duplicates."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def order_totals(orders: DataFrame) -> DataFrame:
     """Order count and total amount by status over (id, amount, status) rows."""
     return aggregate(orders, [count_rows("order_count"), total("total_amount", "amount")], by=["status"])

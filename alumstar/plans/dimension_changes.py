@@ -16,7 +16,7 @@ def apply_employer_changes(spark: SparkSession, sf_dir: str, changes: DataFrame,
                            out_root: str | None = None) -> DataFrame:
     """Apply ``changes`` (``id_perusahaan`` plus new values of any employer attributes)
     at time ``at`` as versioned history; publish and return the whole new dimension."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     dim = wh.employers
     new = scd2_apply(dim, changes, "id_perusahaan", "perusahaan_sk", at, "flag_perusahaan",
                      small_changes=wh.small("dim_perusahaan"))
@@ -29,7 +29,7 @@ def upsert_study_changes(spark: SparkSession, sf_dir: str, changes: DataFrame,
                          out_root: str | None = None) -> DataFrame:
     """Upsert ``changes`` (university, major, new attributes) into the further-study
     dimension without history; publish and return the whole new dimension."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     dim = wh.studies
     new = scd1_upsert(dim, changes, ["perguruan_tinggi", "program_studi"], "id_studi_lanjut",
                       small_changes=wh.small("dim_studi_lanjut"))

@@ -17,7 +17,7 @@ from alumstar.sources.tables import Warehouse
 def top_employers_by_level(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` employers (by business key, across versions) with most employed responses
     per degree level; ties by business key."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("perusahaan_sk").isNotNull()))
     df = with_status(wh, df, label=None).where(code_in(F.col("status_code"), EMPLOYED))
     df = attach(wh, df, "dim_perusahaan", {"id_perusahaan": "id_perusahaan"}, how="inner")
@@ -42,7 +42,7 @@ WHERE employer_rank <= 10
 
 def pay_by_employer_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pay of responses with a current employer version, by its ownership type and cohort."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     pay = F.col("take_home_pay")
     df = wh.clean("fact_survei_alumni", lambda f: f.where(pay.isNotNull() & F.col("perusahaan_sk").isNotNull()))
     df = attach(wh, df, "dim_perusahaan", {"label_jenis_perusahaan": "label_jenis_perusahaan"},
@@ -65,7 +65,7 @@ GROUP BY 1, 2
 
 def employer_province_share(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses and share per province of the current employer version."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("perusahaan_sk").isNotNull()))
     df = attach(wh, df, "dim_perusahaan", {"nama_provinsi": "nama_provinsi"}, current=True, how="inner")
     counts = aggregate(df, [count_rows("count_alumni")], by=["nama_provinsi"])
@@ -82,7 +82,7 @@ GROUP BY 1
 def study_destinations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Universities graduates go on to, spellings differing only in case or blanks merged:
     responses and distinct graduates per university."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("id_studi_lanjut").isNotNull()))
     df = attach(wh, df, "dim_studi_lanjut", {"university": normalized_text("perguruan_tinggi")}, how="inner")
     return df.groupBy("university").agg(F.count(F.lit(1)).alias("count_alumni"),
@@ -100,7 +100,7 @@ GROUP BY 1
 def study_funding_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per graduation cohort: responses in further study by funding source, and each
     source's share of the cohort's further-study responses."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("id_studi_lanjut").isNotNull()))
     df = attach(wh, df, "dim_studi_lanjut", {"sumber_biaya": "sumber_biaya"}, how="inner")
     df = with_graduate(wh, df)

@@ -60,7 +60,7 @@ def key_facts(wh: Warehouse, batch: DataFrame, employers: DataFrame, id_waktu: i
 def weekly_load(spark: SparkSession, sf_dir: str, batch: DataFrame, employer_changes: DataFrame,
                 wages: DataFrame, load_time, out_root: str | None = None) -> DataFrame:
     """Load one week of operational responses; returns the new fact rows as published."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     root = out_root or f"{store_root(spark, sf_dir)}/warehouse"
     snapshot = new_snapshot(wh.snapshots, load_time)
     id_waktu = snapshot.first()["id_waktu"]

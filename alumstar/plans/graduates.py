@@ -31,7 +31,7 @@ def latest_status_per_graduate(spark: SparkSession, sf_dir: str) -> DataFrame:
     One aggregate per graduate keeps the maximum (load time, snapshot, response) struct,
     combined map-side, instead of sorting each graduate's responses.
     """
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = _timed_responses(wh)
     last = df.groupBy("id_alumni").agg(F.max(F.struct("tanggal_refresh", "id_waktu", "id_fact",
                                                       "status_alumni_sk")).alias("__last"))
@@ -51,7 +51,7 @@ def status_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Moves between status codes from one response of a graduate to their next: pairs and
     distinct graduates per (from, to), NULL being a code of its own. Consecutive responses
     are found by a range-partitioned sweep, so no graduate's responses need one task."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, _timed_responses(wh), label=None)
     pairs = consecutive_pairs(df, "id_alumni", ["tanggal_refresh", "id_waktu", "id_fact"], "status_code")
     return (pairs.groupBy(F.col("from_value").alias("from_code"), F.col("to_value").alias("to_code"))
@@ -76,7 +76,7 @@ def snapshot_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     Snapshots are ranked on the bounded snapshot table; each graduate's first snapshot is
     one aggregate per graduate; only the per-snapshot counts meet a global window.
     """
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     ranked = wh.snapshots.select(
         "id_waktu", "tanggal_refresh",
         F.row_number().over(Window.orderBy("tanggal_refresh", "id_waktu")).alias("__rank"))
@@ -109,7 +109,7 @@ FROM s LEFT JOIN n ON s.rk = n.rk
 def respondent_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per graduation cohort: graduates on record, those who answered at least once, and
     the response rate."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     answered = wh.table("fact_survei_alumni").select("id_alumni").distinct().withColumn("__answered", F.lit(True))
     # Copies of a graduate agree in every column, so the projected distinct is one row each.
     grads = wh.table("dim_alumni").select("id_alumni", "tahun_lulus").distinct().join(answered, "id_alumni", "left")
@@ -133,7 +133,7 @@ def graduate_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     One union of the three de-duplicated facts and one aggregate, combined map-side, in
     place of outer joins between them.
     """
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     one, zero = F.lit(1), F.lit(0)
     parts = [wh.responses.select("id_alumni", one.alias("r"), zero.alias("ra"), zero.alias("c")),
              wh.ratings.select("id_alumni", zero.alias("r"), one.alias("ra"), zero.alias("c")),

@@ -19,7 +19,7 @@ from alumstar.sources.tables import Warehouse
 def current_employers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Employer rows flagged current, unchanged; an employer whose old version was never
     closed keeps both rows."""
-    return Warehouse(spark, sf_dir).employers.where(F.col("flag_perusahaan"))
+    return Warehouse.of(spark, sf_dir).employers.where(F.col("flag_perusahaan"))
 
 
 CURRENT_EMPLOYERS_SQL = f"SELECT * FROM {S.CURRENT_EMPLOYERS}"
@@ -28,7 +28,7 @@ CURRENT_EMPLOYERS_SQL = f"SELECT * FROM {S.CURRENT_EMPLOYERS}"
 def employer_version_at_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each response naming an employer row: the version of that employer in force at
     the response's snapshot load time."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     small = wh.fits("dim_perusahaan", ["id_perusahaan", "valid_from", "valid_to"])
     df = wh.clean("fact_survei_alumni", lambda f: f.where(F.col("perusahaan_sk").isNotNull()))
     df = lookup(df.select("id_fact", "id_waktu", "perusahaan_sk"), wh.employers, "perusahaan_sk",
@@ -66,7 +66,7 @@ def facts_rekeyed_to_current(spark: SparkSession, sf_dir: str, out_root: str | N
     """Re-key each response to the current version of the programme its stored key names;
     publishes the re-keyed response table and returns the key
     mapping per response."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     mapping = current_version_map(wh.programmes, "prodi_sk", "id_prodi", "flag_prodi")
     rekeyed = lookup(wh.responses, mapping, "prodi_sk",
                      {"id_prodi": "id_prodi", "prodi_sk_current": "prodi_sk_current"},
@@ -99,7 +99,7 @@ def repair_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     every fact keeps its version. The repaired dimensions are published with all their
     columns; the result lists every version and whether it changed.
     """
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     report = None
     for table, (sk, key, flag) in VERSIONED.items():
         dim = wh.table(table)

@@ -44,7 +44,7 @@ def build_outcome_mart(wh: Warehouse) -> DataFrame:
 
 def outcome_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome mart, published as a table on every call."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return _publish(spark, sf_dir, wh, "outcome_mart", build_outcome_mart(wh))
 
 
@@ -69,7 +69,7 @@ LEFT JOIN dim_studi_lanjut t ON f.id_studi_lanjut = t.id_studi_lanjut
 
 def rating_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ratings with graduate, snapshot, current programme and indicator attributes attached."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_snapshot(wh, with_graduate(wh, wh.ratings), ("tahun_snapshot", "minggu_snapshot"))
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "kategori_pertanyaan", "jenis_skala", "grup_gap"))
     cols = ["id_range_evaluasi", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot",
@@ -91,7 +91,7 @@ LEFT JOIN dim_indikator_evaluasi i ON f.id_indikator_evaluasi = i.id_indikator_e
 
 def choice_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ticked options with graduate, snapshot, current programme and reason attributes."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_snapshot(wh, with_graduate(wh, wh.choices), ("tahun_snapshot",))
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "label_pertanyaan"))
     cols = ["id_multi_select", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot", "jenjang",

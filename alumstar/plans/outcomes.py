@@ -33,7 +33,7 @@ def absorption_rate():
 
 def responses_by_programme_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses per programme and snapshot year, largest count first."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_snapshot(wh, with_programme(wh, wh.responses, {"nama_prodi": "nama_prodi"}),
                        ("tahun_snapshot",))
     return aggregate(df, outcome("count_alumni"), by=["nama_prodi", "tahun_snapshot"],
@@ -54,7 +54,7 @@ ORDER BY count_alumni DESC, nama_prodi ASC NULLS LAST, tahun_snapshot ASC NULLS
 def wait_by_programme(spark: SparkSession, sf_dir: str, word: str = "bekerja") -> DataFrame:
     """Mean months to first job per programme, for statuses whose label contains ``word``
     in any case."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     statuses = wh.statuses
     df = wh.clean("fact_survei_alumni", lambda f: keep_matching(
         f, statuses, "status_alumni_sk", contains("label", [word]), small=wh.small("dim_status_alumni")))
@@ -74,7 +74,7 @@ GROUP BY 1
 
 def absorption_by_programme(spark: SparkSession, sf_dir: str, year: str = "2024") -> DataFrame:
     """Responses, absorbed responses and their ratio per programme for one snapshot year."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = at_snapshot(wh, "fact_survei_alumni", year=year)
     df = with_status(wh, with_programme(wh, df, {"nama_prodi": "nama_prodi"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap") + [absorption_rate()],
@@ -95,7 +95,7 @@ GROUP BY 1
 
 def outcome_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All 23 outcome measures over every response, in one row."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_fit(wh, with_status(wh, wh.responses, label=None))
     return aggregate(df, outcome())
 
@@ -129,7 +129,7 @@ FROM {S.RESPONSES} f
 
 def absorption_rate_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Absorbed responses over all responses per programme (level, department, name)."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_programme(wh, wh.responses), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap") + [absorption_rate()],
                      by=HIERARCHY)
@@ -146,7 +146,7 @@ GROUP BY 1, 2, 3
 
 def absorption_drill_down(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Absorption overall and at each level of level -> department -> programme."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_programme(wh, wh.responses), label=None)
     return drill(df, HIERARCHY, outcome("count_alumni", "count_terserap") + [absorption_rate()])
 
@@ -166,7 +166,7 @@ FROM r GROUP BY ROLLUP (jenjang, jurusan, nama_prodi)
 def absorption_historical_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses and absorbed responses by the programme version each response names,
     expired versions included, so a renamed programme shows under both names."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_programme(wh, wh.responses, current=False), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap"), by=HIERARCHY)
 
@@ -183,7 +183,7 @@ def campaign_week_outcomes(spark: SparkSession, sf_dir: str, year: str = "2024",
                            week: str = "10") -> DataFrame:
     """Outcome counts per degree level for one snapshot week of one year (week labels
     repeat every year, so both must match)."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = at_snapshot(wh, "fact_survei_alumni", week=week, year=year)
     df = with_status(wh, with_programme(wh, df, {"jenjang": "jenjang"}), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap", "count_masa_tunggu_cepat"),
@@ -205,7 +205,7 @@ GROUP BY 1
 def status_share_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Share of each status option within each graduation cohort, and its change from
     the previous cohort (a status missing there counts as share 0)."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_graduate(wh, wh.responses), label=None)
     counts = aggregate(df, outcome("count_alumni"), by=["tahun_lulus", "status_code"])
     shares = share_within(counts, "count_alumni", ["tahun_lulus"])
@@ -241,7 +241,7 @@ LEFT JOIN sh b ON b.tahun_lulus = pr.prev AND b.status_code IS NOT DISTINCT FROM
 def cohort_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per graduation cohort: responses, absorption rate, fast job-finding rate, mean pay,
     and the change in absorption rate from the previous cohort."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_graduate(wh, wh.responses), label=None)
     fast_rate = derived("fast_rate", outcome("count_masa_tunggu_cepat", "count_alumni"), ratio)
     per = aggregate(df, outcome("count_alumni") + [absorption_rate(), fast_rate]
@@ -271,7 +271,7 @@ FROM c LEFT JOIN pr ON c.tahun_lulus = pr.tahun_lulus LEFT JOIN c b ON b.tahun_l
 def wage_share_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per programme: share of comparable responses paid at least the wage threshold, and
     the share of responses that are comparable."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_programme(wh, wh.responses)
     base = outcome("count_alumni", "count_above_ump", "count_dengan_data_ump")
     above = derived("above_share", outcome("count_above_ump", "count_dengan_data_ump"), ratio)
@@ -292,7 +292,7 @@ GROUP BY 1, 2, 3
 
 def field_fit_share_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per programme: employed responses in and outside their field, and the in-field share."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_fit(wh, with_status(wh, with_programme(wh, wh.responses), label=None))
     inside, outside = outcome("count_sesuai_bidang", "count_tidak_sesuai_bidang")
     share = derived("fit_share", [inside, outside], lambda a, b: ratio(a, a + b))
@@ -314,7 +314,7 @@ def employed_pay_band_counts(spark: SparkSession, sf_dir: str, low: str = "30000
                              high: str = "10000000.00") -> DataFrame:
     """Employed responses paid within [low, high], with their mean pay, by degree level and
     snapshot year."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     pay = F.col("take_home_pay")
     df = wh.clean("fact_survei_alumni", lambda f: f.where(
         in_range(pay, F.lit(low).cast("decimal(15,2)"), F.lit(high).cast("decimal(15,2)"))))
@@ -338,7 +338,7 @@ GROUP BY 1, 2
 
 def employed_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses whose status option code marks employment."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, wh.responses.select("id_fact", "id_alumni", "id_waktu", "status_alumni_sk"),
                      label=None)
     return df.where(code_in(F.col(STATUS), EMPLOYED)).select("id_fact", "id_alumni", "id_waktu", "status_code")
@@ -354,7 +354,7 @@ WHERE s.code IN ('1', '6')
 def not_absorbed_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses whose status row exists with a code outside the absorbed set and not 0;
     not the complement of absorbed responses."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, wh.responses.select("id_fact", "status_alumni_sk"), label=None)
     excluded = tuple(ABSORBED) + ("0",)
     return (df.where(F.col(STATUS).isNotNull() & code_in(F.col(STATUS), excluded, negate=True))
@@ -371,7 +371,7 @@ WHERE s.code NOT IN ('0', '1', '3', '4', '6', '7')
 def latest_snapshot_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Responses, absorption and fast job finding per programme at the latest-loaded
     snapshot: the dashboard's default slice."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_programme(wh, at_snapshot(wh, "fact_survei_alumni", latest=True)), label=None)
     return aggregate(df, outcome("count_alumni", "count_terserap", "count_masa_tunggu_cepat") + [absorption_rate()],
                      by=HIERARCHY)
@@ -390,7 +390,7 @@ GROUP BY 1, 2, 3
 def wait_bucket_share_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per graduation cohort: working responses in each job-wait bucket ([0,3), [3,6], over
     6 months) and each bucket's share of the three."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_status(wh, with_graduate(wh, wh.responses), label=None)
     buckets = outcome("count_tunggu_0_3_bulan", "count_tunggu_3_6_bulan", "count_tunggu_lebih_6_bulan")
 

@@ -22,7 +22,7 @@ HELD, NEEDED = "Kompetensi_A", "Kompetensi_B"
 
 def score_by_indicator(spark: SparkSession, sf_dir: str, scale: str = "range") -> DataFrame:
     """Mean score per question and category for indicators on ``scale``, by category."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = wh.clean("fact_range_evaluasi", lambda f: keep_matching(
         f, wh.indicators, "id_indikator_evaluasi", F.col("jenis_skala") == scale,
         small=wh.small("dim_indikator_evaluasi")))
@@ -43,7 +43,7 @@ ORDER BY kategori_pertanyaan ASC NULLS LAST, label_pertanyaan ASC NULLS LAST
 
 def rating_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five rating measures over every rating, in one row."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return aggregate(wh.ratings, rating())
 
 
@@ -56,7 +56,7 @@ FROM {S.RATINGS}
 
 def ratings_by_programme_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rating count and mean score per programme and question category."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_indicator(wh, with_programme(wh, wh.ratings), ("kategori_pertanyaan",))
     return aggregate(df, rating("rating_count", "avg_skor"),
                      by=["jenjang", "jurusan", "nama_prodi", "kategori_pertanyaan"])
@@ -86,7 +86,7 @@ def _competency_ratings(wh: Warehouse) -> DataFrame:
 
 def competency_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per competency pair: mean score needed at work minus mean score held at graduation."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return paired_gap(_competency_ratings(wh), ["grup_gap"], "kategori_pertanyaan", "skor", HELD, NEEDED)
 
 
@@ -110,7 +110,7 @@ COMPETENCY_GAP_SQL = _gap_sql("", "")
 
 def competency_gap_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per programme and competency pair: mean score needed minus mean score held."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_programme(wh, _competency_ratings(wh))
     return paired_gap(df, ["jenjang", "jurusan", "nama_prodi", "grup_gap"], "kategori_pertanyaan",
                       "skor", HELD, NEEDED)
@@ -123,7 +123,7 @@ COMPETENCY_GAP_BY_PROGRAMME_SQL = _gap_sql(
 def competency_gap_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per graduation cohort and competency pair: mean score needed at work minus mean
     score held at graduation, to follow how the gap moves across cohorts."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     df = with_graduate(wh, _competency_ratings(wh))
     return paired_gap(df, ["tahun_lulus", "grup_gap"], "kategori_pertanyaan", "skor", HELD, NEEDED)
 

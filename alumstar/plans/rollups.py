@@ -157,14 +157,14 @@ def definition(name: str) -> str:
     if name == MAIN_STATE:
         return fingerprint(name, ROLLUPS["rollup_main"].grain,
                            *[s.agg for m in outcome(*MAIN_STATE_MEASURES) for s in m.states])
-    return fingerprint(name, ROLLUPS["rollup_choices"].grain, "bitmap-per-bucket", "id_alumni")
+    return fingerprint(name, ROLLUPS["rollup_choices"].grain, "distinct-ids", "id_alumni")
 
 
 def ensure_published(spark: SparkSession, sf_dir: str, name: str, wh: Warehouse | None = None,
                      version=None, always: bool = False) -> tuple[str, object, bool]:
     """Publish rollup ``name`` for the warehouse at ``sf_dir``, if not ``always`` then only
     when its stored data version or definition is old. Returns (location, data version, rebuilt)."""
-    wh = wh or Warehouse(spark, sf_dir)
+    wh = wh or Warehouse.of(spark, sf_dir)
     version = data_version(wh.snapshots) if version is None else version
     location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh), store_root(spark, sf_dir), name, version,
                                        definition=definition(name), always=always)
@@ -185,7 +185,7 @@ def built(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 def warehouse_data_version(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row: the warehouse data version, the latest snapshot load time (a late reload
     counts with its reload time)."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     return wh.snapshots.agg(F.max("tanggal_refresh").alias("data_version"))
 
 
@@ -263,7 +263,7 @@ def refresh_all_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     stale, the responses are de-duplicated once and checkpointed for all of them. A rollup
     that fails keeps its previous version published; the run still refreshes the others
     and then raises."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     version = data_version(wh.snapshots)
     root = store_root(spark, sf_dir)
     def is_stale(name):

@@ -28,7 +28,7 @@ def wage_flag(fact: DataFrame, wages: DataFrame, factor: str = WAGE_FACTOR, *, s
 def responses_with_wage_flag(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each distinct response with the minimum wage its ``ump_sk`` names, the flag derived from
     it, and the flag as stored, for comparison."""
-    wh = Warehouse(spark, sf_dir)
+    wh = Warehouse.of(spark, sf_dir)
     wages = read_table(spark, wh.path("dim_ump"), DIM_UMP, "dim_ump")
     small = wages.count() <= wh.broadcast_rows
     df = lookup(wh.responses.select("id_fact", "ump_sk", "take_home_pay", "flag_above_ump"), wages, "ump_sk",

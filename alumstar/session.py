@@ -57,12 +57,14 @@ def work_root(spark: SparkSession) -> str:
     )
 
 
-def store_root(spark: SparkSession, source_dir: str) -> str:
-    """Folder for tables derived from the warehouse at ``source_dir``.
+def store_root(spark: SparkSession, source_dir) -> str:
+    """Folder for tables derived from the warehouse at ``source_dir``, a folder or a warehouse
+    object with its folder as ``root``.
 
     Each source warehouse gets its own folder, so rollups built from one copy of the
     data are never served for another.
     """
+    source_dir = getattr(source_dir, "root", source_dir)
     place = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
     digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/alumstar/{digest}"

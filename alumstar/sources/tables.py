@@ -101,6 +101,15 @@ class Warehouse:
         self._rows: dict[str, int] = {}
         self._bytes: dict[str, dict[str, int]] = {}
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Warehouse) -> Warehouse:
+        """The warehouse in folder ``source``, or ``source`` itself if it is one already.
+
+        Every report accepts either, so reports can share one warehouse that reads the
+        published clean copies.
+        """
+        return source if isinstance(source, cls) else cls(spark, source)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 

@@ -46,6 +46,7 @@ def test_reports_on_clean_copies_match(spark, sf_odd):
 
     from alumstar.plans.model import outcome, with_status
     from alumstar.operators.measures import aggregate
+    from alumstar.plans.outcomes import absorption_rate_by_programme
     from alumstar.session import store_root
     from alumstar.sources.tables import Warehouse
 
@@ -61,3 +62,9 @@ def test_reports_on_clean_copies_match(spark, sf_odd):
     with contextlib.redirect_stdout(out):
         got.explain()
     assert "first(" not in out.getvalue()
+    report = absorption_rate_by_programme(spark, clean)
+    assert_same_rows(report.toPandas(), absorption_rate_by_programme(spark, sf_odd).toPandas())
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        report.explain()
+    assert "first(" not in out.getvalue()
