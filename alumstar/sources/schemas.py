@@ -159,6 +159,55 @@ DIM_UMP = _schema(
     ("nilai_ump", MONEY),
 )
 
+DIM_KESESUAIAN_LEVEL = _schema(
+    ("kesesuaian_level_sk", BIGINT),
+    ("id_kesesuaian_level", TEXT),
+    ("label", TEXT),
+)
+
+# The survey database: questionnaires submitted in a week, and programmes, employers and
+# businesses as they stand at its end. Both carry business keys.
+SRC_RESPON = _schema(
+    ("id_respon", BIGINT),
+    ("waktu_isi", TS),
+    ("nim", TEXT),
+    ("nama", TEXT),
+    ("tahun_lulus", TEXT),
+    ("label_sumber_biaya", TEXT),
+    ("id_prodi", BIGINT),
+    ("id_status_alumni", TEXT),
+    ("id_kesesuaian_bidang", TEXT),
+    ("id_kesesuaian_level", TEXT),
+    ("id_perusahaan", TEXT),
+    ("id_wirausaha", TEXT),
+    ("perguruan_tinggi", TEXT),
+    ("program_studi", TEXT),
+    ("sumber_biaya", TEXT),
+    ("nama_provinsi", TEXT),
+    ("masa_tunggu_bekerja", INT),
+    ("bulan_sebelum_lulus", INT),
+    ("bulan_sesudah_lulus", INT),
+    ("masa_tunggu_wirausaha", INT),
+    ("take_home_pay", MONEY),
+)
+
+SRC_MASTER = _schema(
+    ("id_master", BIGINT),
+    ("id_prodi", BIGINT),
+    ("id_perusahaan", TEXT),
+    ("id_wirausaha", TEXT),
+    ("jenjang", TEXT),
+    ("jurusan", TEXT),
+    ("nama_prodi", TEXT),
+    ("kode_prodi", TEXT),
+    ("company_name", TEXT),
+    ("label_jenis_perusahaan", TEXT),
+    ("label_tingkat_instansi", TEXT),
+    ("nama_kota", TEXT),
+    ("nama_provinsi", TEXT),
+    ("jabatan", TEXT),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "fact_survei_alumni": FACT_SURVEI_ALUMNI,
     "fact_range_evaluasi": FACT_RANGE_EVALUASI,
@@ -174,8 +223,16 @@ SCHEMAS: dict[str, StructType] = {
     "dim_indikator_evaluasi": DIM_INDIKATOR_EVALUASI,
 }
 
+# Tables that only the weekly load and the wage flag read.
+LOAD_SCHEMAS: dict[str, StructType] = {
+    "dim_ump": DIM_UMP,
+    "dim_kesesuaian_level": DIM_KESESUAIAN_LEVEL,
+    "src_respon": SRC_RESPON,
+    "src_master": SRC_MASTER,
+}
+
 # First column of each table: the fact row key or the dimension key.
-KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.items()}
+KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in (SCHEMAS | LOAD_SCHEMAS).items()}
 
 FACT_TABLES = ("fact_survei_alumni", "fact_range_evaluasi", "fact_multi_select")
 DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
@@ -188,3 +245,7 @@ COPIES_BY_KEY = FACT_TABLES + ("dim_alumni",)
 # programme list, answer-option lists, indicators and the further-study list.
 FIXED_SIZE_TABLES = ("dim_waktu", "dim_prodi", "dim_status_alumni", "dim_kesesuaian_bidang",
                      "dim_indikator_evaluasi", "dim_studi_lanjut")
+
+# What a weekly load writes: new rows of the first tables, all rows of the others.
+LOADED_ROWS = ("fact_survei_alumni", "dim_alumni")
+LOADED_WHOLE = ("dim_prodi", "dim_perusahaan", "dim_wirausaha", "dim_studi_lanjut", "dim_waktu")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from alumstar.sources.schemas import COPIES_BY_KEY, FIXED_SIZE_TABLES, KEYS, SCHEMAS
+from alumstar.sources.schemas import (
+    COPIES_BY_KEY, FIXED_SIZE_TABLES, KEYS, LOAD_SCHEMAS, LOADED_ROWS, LOADED_WHOLE, SCHEMAS,
+)
 
 
 class SchemaMismatch(ValueError):
@@ -84,12 +87,17 @@ class Warehouse:
     published for the current data version is read from that copy: already free of
     repeats, so no de-duplication shuffle runs, and facts there are partitioned by
     snapshot, so snapshot slices prune partitions.
+
+    ``loads`` are the folders of weekly loads made since, oldest first. Their new responses
+    and graduates are read together with those under ``root``; of the dimensions a load
+    writes as a whole, the newest one counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, broadcast_rows: int | None = None,
-                 clean_root: str | None = None):
+                 clean_root: str | None = None, loads: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.loads = tuple(folder.rstrip("/") for folder in loads)
         if broadcast_rows is None:
             broadcast_rows = int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
         self.broadcast_rows = broadcast_rows
@@ -111,11 +119,19 @@ class Warehouse:
         return source if isinstance(source, cls) else cls(spark, source)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        folder = self.loads[-1] if self.loads and name in LOADED_WHOLE else self.root
+        return f"{folder}/{name}.parquet"
+
+    def with_load(self, folder: str) -> Warehouse:
+        """This warehouse with one more weekly load."""
+        return Warehouse(self.spark, self.root, self.broadcast_rows, self.clean_root, (*self.loads, folder))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.path(name), SCHEMAS[name], name)
+            schema = SCHEMAS.get(name) or LOAD_SCHEMAS[name]
+            more = [f"{folder}/{name}.parquet" for folder in self.loads] if name in LOADED_ROWS else []
+            parts = [read_table(self.spark, path, schema, name) for path in (self.path(name), *more)]
+            self._tables[name] = reduce(DataFrame.unionAll, parts)
         return self._tables[name]
 
     def clean(self, name: str, where=None) -> DataFrame:
