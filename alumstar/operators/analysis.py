@@ -32,16 +32,20 @@ def share_within(df: DataFrame, value: str, within: Sequence[str], name: str = "
     return df.withColumn(name, F.try_divide(F.col(value).cast("double"), F.sum(value).over(w).cast("double")))
 
 
-def previous_member(df: DataFrame, order: str, as_number: bool = True, out: str = "previous") -> DataFrame:
-    """Map each distinct non-NULL ``order`` value to the greatest smaller value present.
+def with_previous(df: DataFrame, value: str, member: str, within: Sequence[str] = (), missing=None,
+                  out: str = "previous") -> DataFrame:
+    """Add ``value`` at the greatest smaller ``member`` (compared as numbers) of an aggregated table.
 
-    Works on the distinct values only (a handful of cohorts or snapshots), so the global
-    ordering window sees one row per value, never the fact rows.
+    With ``within``, rows are followed through their own group; where the previous member has
+    no row of the group, the result is ``missing``. NULL for the first member and the NULL member.
+    Meant for one row per member and group: fact rows must never meet the global window.
     """
-    key = F.col(order).cast("double") if as_number else F.col(order)
-    values = df.select(order).where(F.col(order).isNotNull()).distinct().withColumn("__ord", key)
-    w = Window.orderBy("__ord")
-    return values.select(order, F.lag(order).over(w).alias(out))
+    unknown, order = F.col(member).isNull(), F.col(member).cast("double")
+    placed = df.withColumn("__place", F.dense_rank().over(Window.partitionBy(unknown).orderBy(order)))
+    own = Window.partitionBy(unknown, *within).orderBy("__place")
+    follows = F.lag("__place").over(own) == F.col("__place") - 1
+    before = F.when(F.col("__place") > 1, F.when(follows, F.lag(value).over(own)).otherwise(F.lit(missing)))
+    return placed.withColumn(out, before).drop("__place")
 
 
 def paired_gap(df: DataFrame, pair: Sequence[str], side: str, value: str, a: str, b: str,

@@ -130,6 +130,17 @@ def build_state(df: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -
     return df.groupBy(*by).agg(*aggs)
 
 
+def merge_states(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Merge a rollup's groups into those of ``by``, still in mergeable form and of the same types."""
+    return state.groupBy(*by).agg(*[
+        MERGES[s.merge](F.col(s.name)).cast(state.schema[s.name].dataType).alias(s.name) for s in _unique_states(measures)])
+
+
+def finish(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Final values of the measures, one row per row of ``state``."""
+    return state.select(*by, *_finals(measures))
+
+
 def reaggregate(state: DataFrame, measures: Sequence[Measure], by: Sequence[str] = (),
                 where: Column | None = None) -> DataFrame:
     """Answer a coarser (or filtered) question from a mergeable rollup.

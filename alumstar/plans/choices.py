@@ -6,7 +6,7 @@ exactly at its own grain (or merged from an exact bitmap state, see the rollups)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alumstar.functions.predicates import ratio
@@ -58,12 +58,12 @@ def reason_share_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
     wh = Warehouse.of(spark, sf_dir)
     df = with_programme(wh, wh.choices)
     by = ["jenjang", "jurusan", "nama_prodi"]
-    per_reason = aggregate(df, choice("count_alumni_unik"), by=by + ["id_indikator_evaluasi"])
-    per_programme = aggregate(df, choice("count_alumni_unik"), by=by).withColumnRenamed(
-        "count_alumni_unik", "__any")
-    joined = per_reason.join(per_programme, [per_reason[c].eqNullSafe(per_programme[c]) for c in by], "left")
-    out = joined.select(*[per_reason[c] for c in by], "id_indikator_evaluasi", "count_alumni_unik",
-                        ratio("count_alumni_unik", "__any").alias("share"))
+    ticked = df.select(*by, "id_indikator_evaluasi", "id_alumni").distinct()
+    # One of a graduate's reasons stands for the graduate in the programme's total.
+    first = F.row_number().over(Window.partitionBy(*by, "id_alumni").orderBy("id_indikator_evaluasi")) == 1
+    counts = ticked.withColumn("__first", first).groupBy(*by, "id_indikator_evaluasi").agg(
+        F.count(F.lit(1)).alias("count_alumni_unik"), F.count_if("__first").alias("__first"))
+    out = counts.withColumn("share", ratio("count_alumni_unik", F.sum("__first").over(Window.partitionBy(*by))))
     return with_indicator(wh, out, ("label_pertanyaan",)).select(
         *by, "id_indikator_evaluasi", "label_pertanyaan", "count_alumni_unik", "share")
 

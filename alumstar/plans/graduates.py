@@ -73,8 +73,8 @@ def snapshot_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per snapshot in load order: responses, graduates answering for the first time, and
     the running count of distinct graduates reached.
 
-    Snapshots are ranked on the bounded snapshot table; each graduate's first snapshot is
-    one aggregate per graduate; only the per-snapshot counts meet a global window.
+    Snapshots are ranked on the bounded snapshot table; a window per graduate marks the first
+    response; only the per-snapshot counts meet a global window.
     """
     wh = Warehouse.of(spark, sf_dir)
     ranked = wh.snapshots.select(
@@ -82,15 +82,14 @@ def snapshot_series(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.row_number().over(Window.orderBy("tanggal_refresh", "id_waktu")).alias("__rank"))
     df = lookup(wh.responses.select("id_alumni", "id_waktu"), ranked, "id_waktu",
                 {"__rank": "__rank"}, small=wh.small("dim_waktu"), how="inner")
-    per_snapshot = df.groupBy("__rank").agg(F.count(F.lit(1)).alias("count_alumni"))
-    firsts = (df.groupBy("id_alumni").agg(F.min("__rank").alias("__rank"))
-              .groupBy("__rank").agg(F.count(F.lit(1)).alias("new_graduates")))
-    series = per_snapshot.join(firsts, "__rank", "left").join(F.broadcast(ranked), "__rank")
+    first = F.row_number().over(Window.partitionBy("id_alumni").orderBy("__rank")) == 1
+    counts = df.withColumn("__first", first).groupBy("__rank").agg(
+        F.count(F.lit(1)).alias("count_alumni"), F.count_if("__first").alias("new_graduates"))
+    series = counts.join(F.broadcast(ranked), "__rank")
     running = Window.orderBy("__rank").rowsBetween(Window.unboundedPreceding, 0)
     return series.select(
-        "id_waktu", "tanggal_refresh", "count_alumni",
-        F.coalesce("new_graduates", F.lit(0)).cast("bigint").alias("new_graduates"),
-        F.sum(F.coalesce("new_graduates", F.lit(0))).over(running).cast("bigint").alias("cumulative_graduates"))
+        "id_waktu", "tanggal_refresh", "count_alumni", "new_graduates",
+        F.sum("new_graduates").over(running).cast("bigint").alias("cumulative_graduates"))
 
 
 SNAPSHOT_SERIES_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alumstar.functions.predicates import code_in, contains, in_range, ratio
-from alumstar.operators.analysis import drill, previous_member, share_within
+from alumstar.operators.analysis import drill, share_within, with_previous
 from alumstar.operators.joins import keep_matching
 from alumstar.operators.measures import aggregate, count_rows, derived, mean, nulls_last
 from alumstar.plans import sql as S
@@ -209,17 +209,9 @@ def status_share_by_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = with_status(wh, with_graduate(wh, wh.responses), label=None)
     counts = aggregate(df, outcome("count_alumni"), by=["tahun_lulus", "status_code"])
     shares = share_within(counts, "count_alumni", ["tahun_lulus"])
-    prev = previous_member(counts, "tahun_lulus", out="__prev")
-    before = shares.select(F.col("tahun_lulus").alias("__before"), F.col("status_code").alias("__code"),
-                           F.col("share").alias("__prev_share"))
-    joined = shares.join(prev, "tahun_lulus", "left").join(
-        before,
-        (F.col("__prev") == F.col("__before")) & F.col("status_code").eqNullSafe(F.col("__code")),
-        "left")
-    change = F.when(F.col("__prev").isNotNull(),
-                    F.col("share") - F.coalesce(F.col("__prev_share"), F.lit(0.0)))
-    return joined.select("tahun_lulus", "status_code", "count_alumni", "share",
-                         change.alias("share_change"))
+    out = with_previous(shares, "share", "tahun_lulus", ["status_code"], missing=0.0)
+    return out.select("tahun_lulus", "status_code", "count_alumni", "share",
+                      (F.col("share") - F.col("previous")).alias("share_change"))
 
 
 STATUS_SHARE_BY_COHORT_SQL = f"""
@@ -246,11 +238,9 @@ def cohort_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     fast_rate = derived("fast_rate", outcome("count_masa_tunggu_cepat", "count_alumni"), ratio)
     per = aggregate(df, outcome("count_alumni") + [absorption_rate(), fast_rate]
                     + outcome("avg_take_home_pay"), by=["tahun_lulus"])
-    prev = previous_member(per, "tahun_lulus", out="__prev")
-    before = per.select(F.col("tahun_lulus").alias("__prev"), F.col("absorption_rate").alias("__prev_rate"))
-    out = per.join(prev, "tahun_lulus", "left").join(before, "__prev", "left")
-    return out.select("tahun_lulus", "count_alumni", "absorption_rate", "fast_rate", "avg_take_home_pay",
-                      (F.col("absorption_rate") - F.col("__prev_rate")).alias("absorption_change"))
+    return with_previous(per, "absorption_rate", "tahun_lulus").select(
+        "tahun_lulus", "count_alumni", "absorption_rate", "fast_rate", "avg_take_home_pay",
+        (F.col("absorption_rate") - F.col("previous")).alias("absorption_change"))
 
 
 COHORT_TREND_SQL = f"""

@@ -10,15 +10,15 @@ a dimension version relabels old snapshots.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alumstar.functions.predicates import contains, ratio
 from alumstar.operators.measures import (
-    Measure, aggregate, build_state, data_version, derived, nulls_last, reaggregate,
+    Measure, aggregate, build_state, data_version, derived, finish, merge_states, nulls_last, reaggregate,
 )
 from alumstar.operators.rollups import distinct_state, fingerprint, merge_distinct, refresh_rollup
 from alumstar.plans import sql as S
@@ -30,101 +30,93 @@ from alumstar.plans.outcomes import (
     ABSORPTION_BY_PROGRAMME_SQL, RESPONSES_BY_PROGRAMME_YEAR_SQL, WAIT_BY_PROGRAMME_SQL,
 )
 from alumstar.session import store_root
+from alumstar.sources.schemas import KEYS
 from alumstar.sources.sinks import latest_publication
 from alumstar.sources.tables import Warehouse
 
 BASE = ("jenjang", "jurusan", "nama_prodi", "tahun_lulus", "minggu_snapshot")
 
 
-def _base(wh: Warehouse, fact: DataFrame, snapshot_cols=("minggu_snapshot",)) -> DataFrame:
-    return with_snapshot(wh, with_graduate(wh, with_programme(wh, fact)), snapshot_cols)
-
-
-def main_source(wh: Warehouse) -> DataFrame:
-    """Responses with everything the main rollup groups or filters by."""
-    df = _base(wh, wh.responses, ("minggu_snapshot", "tahun_snapshot"))
-    return with_fit(wh, with_status(wh, df))
-
-
-def _wait_source(wh):
-    return with_status(wh, _base(wh, wh.responses), label=None)
-
-
-def _pay_source(wh):
-    return with_status(wh, _base(wh, wh.responses), code="status_code", label="status_label")
-
-
-def _fit_source(wh):
-    return with_fit(wh, with_status(wh, _base(wh, wh.responses), label=None), label="bidang_label")
-
-
 EMPLOYER = ("label_jenis_perusahaan", "label_tingkat_instansi", "nama_kota", "nama_provinsi")
 BUSINESS = ("label_tingkat_instansi", "jabatan", "nama_provinsi", "nama_kota")
 STUDY = ("perguruan_tinggi", "program_studi", "sumber_biaya")
 INDICATOR = ("kode_field", "label_pertanyaan", "kategori_pertanyaan", "grup_gap")
 
 
-def _employer_source(wh):
-    return attach(wh, _base(wh, wh.responses), "dim_perusahaan", {c: c for c in EMPLOYER}, current=True)
-
-
-def _business_source(wh):
-    return attach(wh, _base(wh, wh.responses), "dim_wirausaha", {c: c for c in BUSINESS}, current=True)
-
-
-def _study_source(wh):
-    return attach(wh, _base(wh, wh.responses), "dim_studi_lanjut", {c: c for c in STUDY})
-
-
-def _ratings_source(wh):
-    return with_indicator(wh, _base(wh, wh.ratings), INDICATOR)
-
-
-def _choices_source(wh):
-    return with_indicator(wh, _base(wh, wh.choices), INDICATOR[:3])
-
-
 @dataclass(frozen=True)
 class RollupSpec:
+    """A rollup's labels and measures, and the dimension table that gives the labels beyond ``BASE``.
+
+    Facts are grouped by the dimensions' keys first. Labels are then attached to the groups
+    instead of to every fact row, and groups that share all labels are merged.
+    """
     name: str
     grain: tuple[str, ...]
     measures: Callable[[], list[Measure]]
-    source: Callable[[Warehouse], DataFrame]
+    table: str | None = None
+    labels: Mapping[str, str] = field(default_factory=dict)
+    fact: str = "fact_survei_alumni"
+    keep: tuple[str, ...] = ()  # grain columns that the fact holds itself
+
+    def states(self, wh: Warehouse, measures: list[Measure]) -> DataFrame:
+        """The measures' mergeable states per group of the grain."""
+        facts = with_graduate(wh, wh.clean(self.fact))
+        if self.fact == "fact_survei_alumni":
+            facts = with_fit(wh, with_status(wh, facts, label=None))
+        keys = ["prodi_sk", "tahun_lulus", "id_waktu", *([KEYS[self.table]] if self.table else []), *self.keep]
+        groups = with_programme(wh, build_state(facts, keys, measures))
+        groups = with_snapshot(wh, groups, [c for c in self.grain if c in ("minggu_snapshot", "tahun_snapshot")])
+        if self.table:
+            groups = attach(wh, groups, self.table, self.labels, current=True)
+        return merge_states(groups, self.grain, measures)
 
     def build(self, wh: Warehouse) -> DataFrame:
-        return aggregate(self.source(wh), self.measures(), by=list(self.grain))
+        return finish(self.states(wh, self.measures()), self.grain, self.measures())
+
+
+def _choices(wh: Warehouse) -> DataFrame:
+    """Ticked options with the labels of the choices rollup; distinct graduates need the rows themselves."""
+    labelled = with_snapshot(wh, with_graduate(wh, with_programme(wh, wh.choices)), ("minggu_snapshot",))
+    return with_indicator(wh, labelled, INDICATOR[:3])
+
+
+class ChoicesRollup(RollupSpec):
+    def build(self, wh: Warehouse) -> DataFrame:
+        return aggregate(_choices(wh), self.measures(), by=self.grain)
 
 
 MAIN_MEASURES = ("count_alumni", "count_terserap", "count_masa_tunggu_cepat", "avg_masa_tunggu_bekerja",
                  "avg_take_home_pay", "count_sesuai_bidang", "count_tidak_sesuai_bidang")
 
+SAME = lambda columns: {c: c for c in columns}
+
 ROLLUPS: dict[str, RollupSpec] = {s.name: s for s in [
-    RollupSpec("rollup_main", BASE + ("tahun_snapshot", "status_label"),
-               lambda: outcome(*MAIN_MEASURES), main_source),
+    RollupSpec("rollup_main", BASE + ("tahun_snapshot", "status_label"), lambda: outcome(*MAIN_MEASURES),
+               "dim_status_alumni", {"status_label": "label"}),
     RollupSpec("rollup_wait", BASE,
                lambda: outcome("count_tunggu_0_3_bulan", "count_tunggu_3_6_bulan", "count_tunggu_lebih_6_bulan",
-                               "avg_masa_tunggu_bekerja", "min_masa_tunggu_bekerja", "max_masa_tunggu_bekerja"),
-               _wait_source),
+                               "avg_masa_tunggu_bekerja", "min_masa_tunggu_bekerja", "max_masa_tunggu_bekerja")),
     RollupSpec("rollup_pay", BASE + ("status_label",),
                lambda: outcome("count_alumni", "avg_take_home_pay", "min_take_home_pay", "max_take_home_pay",
                                "count_above_ump", "count_below_ump", "count_dengan_data_ump"),
-               _pay_source),
+               "dim_status_alumni", {"status_label": "label"}),
     RollupSpec("rollup_fit", BASE + ("bidang_label", "kesesuaian_level_sk"),
-               lambda: outcome("count_alumni", "count_sesuai_bidang", "count_tidak_sesuai_bidang"), _fit_source),
-    RollupSpec("rollup_employer", BASE + EMPLOYER, lambda: outcome("count_alumni"), _employer_source),
+               lambda: outcome("count_alumni", "count_sesuai_bidang", "count_tidak_sesuai_bidang"),
+               "dim_kesesuaian_bidang", {"bidang_label": "label"}, keep=("kesesuaian_level_sk",)),
+    RollupSpec("rollup_employer", BASE + EMPLOYER, lambda: outcome("count_alumni"), "dim_perusahaan", SAME(EMPLOYER)),
     RollupSpec("rollup_business", BASE + BUSINESS,
                lambda: outcome("count_alumni", "avg_masa_tunggu_wirausaha", "min_masa_tunggu_wirausaha",
                                "max_masa_tunggu_wirausaha"),
-               _business_source),
-    RollupSpec("rollup_study", BASE + STUDY, lambda: outcome("count_alumni"), _study_source),
+               "dim_wirausaha", SAME(BUSINESS)),
+    RollupSpec("rollup_study", BASE + STUDY, lambda: outcome("count_alumni"), "dim_studi_lanjut", SAME(STUDY)),
     RollupSpec("rollup_ratings", BASE + INDICATOR,
-               lambda: rating("rating_count", "avg_skor", "min_skor", "max_skor"), _ratings_source),
-    RollupSpec("rollup_choices", BASE + INDICATOR[:3], lambda: choice(), _choices_source),
+               lambda: rating("rating_count", "avg_skor", "min_skor", "max_skor"),
+               "dim_indikator_evaluasi", SAME(INDICATOR), fact="fact_range_evaluasi"),
+    ChoicesRollup("rollup_choices", BASE + INDICATOR[:3], lambda: choice(), fact="fact_multi_select"),
 ]}
 
 # Rollups built from the response fact; a batch refresh shares one de-duplicated copy.
-RESPONSE_ROLLUPS = ("rollup_main", "rollup_wait", "rollup_pay", "rollup_fit", "rollup_employer",
-                    "rollup_business", "rollup_study")
+RESPONSE_ROLLUPS = tuple(name for name, spec in ROLLUPS.items() if spec.fact == "fact_survei_alumni")
 
 # Mergeable form of the main rollup: counts, and sum plus non-NULL count for each mean.
 MAIN_STATE_MEASURES = ("count_alumni", "count_terserap", "count_masa_tunggu_cepat", "count_sesuai_bidang",
@@ -134,11 +126,11 @@ CHOICES_STATE = "rollup_choices_state"
 
 
 def build_main_state(wh: Warehouse) -> DataFrame:
-    return build_state(main_source(wh), list(ROLLUPS["rollup_main"].grain), outcome(*MAIN_STATE_MEASURES))
+    return ROLLUPS["rollup_main"].states(wh, outcome(*MAIN_STATE_MEASURES))
 
 
 def build_choices_state(wh: Warehouse) -> DataFrame:
-    return distinct_state(_choices_source(wh), list(ROLLUPS["rollup_choices"].grain), "id_alumni")
+    return distinct_state(_choices(wh), list(ROLLUPS["rollup_choices"].grain), "id_alumni")
 
 
 BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {

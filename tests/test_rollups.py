@@ -52,11 +52,12 @@ def test_state_merges_on_any_split(spark, sf_small):
     """Building the state on two halves of the facts and adding per group equals the whole."""
     from pyspark.sql import functions as F
     from alumstar.operators.measures import build_state, reaggregate
+    from alumstar.plans.model import with_fit, with_graduate, with_programme, with_snapshot, with_status
     from alumstar.plans.model import outcome
     from alumstar.sources.tables import Warehouse
 
     wh = Warehouse(spark, sf_small)
-    src = RU.main_source(wh)
+    src = with_snapshot(wh, with_graduate(wh, with_programme(wh, with_fit(wh, with_status(wh, wh.responses)))))
     grain = list(RU.ROLLUPS["rollup_main"].grain)
     ms = outcome(*RU.MAIN_STATE_MEASURES)
     parts = [build_state(src.where(F.col("id_fact") % 2 == i), grain, ms) for i in (0, 1)]
