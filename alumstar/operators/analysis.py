@@ -7,20 +7,21 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alumstar.operators.measures import Measure, _finals, _unique_states
+from alumstar.operators.measures import MERGES, Measure, _finals, _unique_states, build_state
 
 
 def drill(df: DataFrame, hierarchy: Sequence[str], measures: Sequence[Measure],
           depth: str = "depth") -> DataFrame:
-    """Measures at every level of ``hierarchy`` (outermost first) in one pass.
+    """Mergeable measures at every level of ``hierarchy`` (outermost first) in one pass.
 
     ``depth`` is 0 for the grand total and ``i`` for rows grouped by the first ``i``
     levels; it tells a subtotal apart from a NULL member, which stays a group of its own.
-    Uses ``GROUP BY ROLLUP``: rows are expanded once per level before the map-side
-    partial aggregate.
+    ``GROUP BY ROLLUP`` copies its input once per level, so rows are aggregated to the innermost
+    level first and only those groups are copied.
     """
-    aggs = [s.agg.alias(s.name) for s in _unique_states(measures)]
-    grouped = df.rollup(*hierarchy).agg(F.grouping_id().alias("__gid"), *aggs)
+    states = build_state(df, hierarchy, measures)
+    merges = [MERGES[s.merge](s.name).cast(states.schema[s.name].dataType).alias(s.name) for s in _unique_states(measures)]
+    grouped = states.rollup(*hierarchy).agg(F.grouping_id().alias("__gid"), *merges)
     # grouping_id sets one bit per rolled-up level, so depth = levels - set bits.
     kept = F.lit(len(hierarchy)) - F.bit_count(F.col("__gid"))
     return grouped.select(kept.cast("int").alias(depth), *hierarchy, *_finals(measures))

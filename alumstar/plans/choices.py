@@ -1,7 +1,7 @@
 """Reports over ticked reasons (``fact_multi_select``): options ticked and graduates ticking.
 
 Distinct graduates do not add up across groups, so every distinct count here is computed
-exactly at its own grain (or merged from an exact bitmap state, see the rollups).
+exactly at its own grain (or merged from stored graduate keys, see the rollups).
 """
 
 from __future__ import annotations

@@ -252,7 +252,7 @@ def rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_all_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh all nine rollups in one batch, checking the data version once; rollups whose
     stored version is current are left as they are. When several response rollups are
-    stale, the responses are de-duplicated once and checkpointed for all of them. A rollup
+    stale, the responses are de-duplicated once and stored for all of them. A rollup
     that fails keeps its previous version published; the run still refreshes the others
     and then raises."""
     wh = Warehouse.of(spark, sf_dir)
@@ -326,7 +326,7 @@ def status_distribution_from_rollup(spark: SparkSession, sf_dir: str) -> DataFra
 
 def distinct_choosers_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact distinct graduates per degree level and reason category, merged from the
-    bitmap state kept at the choices-rollup grain."""
+    graduate keys kept at the choices-rollup grain."""
     state = published(spark, sf_dir, CHOICES_STATE)
     return merge_distinct(state, ["jenjang", "kategori_pertanyaan"], "count_alumni_unik")
 

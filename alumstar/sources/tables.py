@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -153,15 +154,17 @@ class Warehouse:
         return drop_repeats(df, KEYS[name]) if name in COPIES_BY_KEY else df
 
     def pin(self, name: str) -> DataFrame:
-        """De-duplicate ``name`` once and keep the result as a reliable checkpoint in the
-        shared checkpoint folder, so several jobs built on this warehouse read it instead
-        of each shuffling the whole table again. The checkpoint also cuts the lineage, so a
-        lost executor never forces the de-duplication to be recomputed."""
-        from alumstar.session import work_root
+        """De-duplicate ``name`` once and keep the rows as Parquet in the shared folder.
+
+        Several jobs built on this warehouse then read only the columns they use, instead of
+        each shuffling the whole table again, and a lost executor never forces the
+        de-duplication to be repeated."""
+        from alumstar.session import store_root
+        from alumstar.sources.sinks import write_table
 
-        work_root(self.spark)
         if name not in self._pinned:
-            self._pinned[name] = self.clean(name).checkpoint(eager=True)
+            location = write_table(self.clean(name), f"{store_root(self.spark, self)}/pinned/{uuid.uuid4().hex}")
+            self._pinned[name] = self.spark.read.schema(SCHEMAS[name]).parquet(location)
         return self._pinned[name]
 
     def clean_copy(self, name: str) -> DataFrame | None:
