@@ -33,9 +33,13 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _SIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+#: Elements of running text, where a link is part of a sentence.
+_PROSE = {"p", "blockquote", "dd", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
 _SIDE_NAMES = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|footer|masthead|menu|modal|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comment\w*|complementary|consent|contentinfo|cookies?"
+    r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+#: Names of a page's header; inside the main text they hold its title.
+_HEADER_NAMES = re.compile(r"(?:class|id)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?:(?:site|page|top)-)?header(?![\w-])", re.I)
 _DEFAULT_WORD, _DEFAULT_TAG, _SIDE_WORD = 1.0, -0.5, -0.25
 
 
@@ -50,7 +54,7 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
 
     def close_block() -> None:
         nonlocal parts, features
-        text = " ".join(entities.unescape("".join(parts)).split())
+        text = " ".join("".join(parts).split())
         if text:
             blocks.append((text, side > 0, landmark > 0, features))
             features = Counter()
@@ -58,8 +62,10 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
 
     def add(text: str) -> None:
         if text:
-            parts.append(text)
-            inside = "a" if any(name == "a" for name, _ in open_[-3:]) else next((n for n, _ in reversed(open_) if n not in _INLINE), "body")
+            parts.append(entities.unescape(text))
+            inside = next((n for n, _ in reversed(open_) if n not in _INLINE), "body")
+            if inside not in _PROSE and any(name == "a" for name, _ in open_[-3:]):
+                inside = "a"
             features["word " + inside] += len(text.split())
 
     at = 0
@@ -81,10 +87,13 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
                         break
             continue
         features["tag " + name] += 1
+        if name == "br":
+            parts.append(" ")
         if name in _RAW:
             at = _RAW[name].search(page, at).end()
         elif name not in _VOID:
-            marked = name in _SIDE or (name == "header" and not landmark) or bool(_SIDE_NAMES.search(tag[3]))
+            marked = name in _SIDE or name not in ("html", "body") and bool(_SIDE_NAMES.search(tag[3])) or (
+                not landmark and (name == "header" or bool(_HEADER_NAMES.search(tag[3]))))
             if name in _LANDMARKS and not marked and side and not landmark:
                 open_, side = [(n, False) for n, _ in open_], 0  # an unclosed menu or a form around the whole page
             side += marked
@@ -96,11 +105,15 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
-    """Scaled log-odds of each feature to lie in the marked main text; tags stay negative."""
+    """Scaled log-odds of each feature to lie in the marked main text; tags stay negative.
+
+    Words of side elements teach nothing about other words, as they have a weight of their own.
+    """
     inside, outside = Counter(), Counter()
     for page in pages:
         for _, side, landmark, features in read_blocks(page):
-            (inside if landmark and not side else outside).update(features)
+            (inside if landmark and not side else outside).update(
+                {f: n for f, n in features.items() if f.startswith("tag") or not side})
     weights = {}
     for name in inside | outside:
         odds = max(-4.0, min(4.0, math.log((inside[name] + 1) / (outside[name] + 1)))) / 4

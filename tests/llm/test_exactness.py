@@ -143,6 +143,16 @@ def test_main_text_leaves_the_surroundings_out():
     assert main_text.main_text(page, {}) == "Big & small\nOne two three four five.\nSix seven eight nine."
 
 
+def test_main_text_keeps_links_and_line_breaks_of_sentences():
+    page = ("<body class='has-sidebar'><div class='page-header'><p>Site name</p></div><div id='content'><p>First line<br>second line, with "
+            "<a href='x'>a link of many words</a> in it.</p><p><a href='y'>Linked as a whole</a></p><p>R&amp;D &lt;b&gt;</p></div>"
+            "<ol class='commentlist'><li>reader</li></ol></body>")
+    labelled = f"<nav><a>menu</a></nav><article>{page}</article><div class='ad'>buy</div>"
+    want = "First line second line, with a link of many words in it.\nLinked as a whole\nR&D <b>"
+    assert main_text.main_text(page, {}) == want
+    assert main_text.main_text(page, main_text.learn_weights([labelled])) == want
+
+
 def test_language_chain_equals_plain_forward_backward():
     rng = np.random.default_rng(4)
     model = language_id.Crf(["a", "b", "c"], None, rng.normal(size=(3, 3)))
