@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from alumstar.llm.text_arrays import blocks, runs, span_hashes
 
-#: Labelled texts used per language, and the most languages learned.
+#: Labelled texts used per language, and the characters after which no further text is added.
 SAMPLE_TEXTS = 150
+SAMPLE_CHARS = 2_000_000
+#: Most languages learned.
 MAX_LANGUAGES = 64
 UNKNOWN = "und"
 #: A text below this mean word probability has no main language.
@@ -225,15 +227,22 @@ class Crf:
         return names, scores
 
 
-def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> Crf:
-    """Learn from at most ``sample_texts`` texts of each of the ``MAX_LANGUAGES`` most common languages."""
+def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS,
+                  sample_chars: int = SAMPLE_CHARS) -> Crf:
+    """Learn from at most ``sample_texts`` texts of each of the ``MAX_LANGUAGES`` most common languages.
+
+    Texts are taken whole, in the order of their hashes, until they hold ``sample_chars`` characters.
+    """
     labelled = docs.where(usable & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0)).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
     common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     # A rank limit is applied before the shuffle too, so a common language needs no large task.
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    keys = (labelled.where(F.col("lang").isin([r["lang"] for r in common])).select("lang", F.xxhash64("text").alias("key"))
-            .withColumn("n", pick).where(F.col("n") <= sample_texts).select("key").distinct())
+    by_hash = Window.partitionBy("lang").orderBy("key")
+    before = F.sum("chars").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
+    keys = (labelled.where(F.col("lang").isin([r["lang"] for r in common]))
+            .select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars"))
+            .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_texts)
+            .withColumn("before", before).where(F.coalesce("before", F.lit(0)) < sample_chars).select("key").distinct())
     sample = (labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys), "key")
               .dropDuplicates(["key", "lang"]).orderBy("key", "lang").collect())
     return Crf.fit([r["text"] for r in sample], [r["lang"] for r in sample])
