@@ -8,6 +8,8 @@ keep the response count; only the dimensions a report uses are joined.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from alumstar.operators.joins import keep_matching
 from alumstar.operators.measures import aggregate, count_rows, derived, mean, nulls_last
 from alumstar.plans import sql as S
 from alumstar.plans.model import (
-    ABSORBED, EMPLOYED, STATUS, at_snapshot, outcome, with_fit, with_graduate, with_programme, with_snapshot,
-    with_status,
+    ABSORBED, EMPLOYED, IN_FIELD, STATUS, at_snapshot, outcome, outcome_measures, with_fit, with_graduate,
+    with_programme, with_snapshot, with_status,
 )
 from alumstar.sources.tables import Warehouse
 
@@ -280,11 +282,16 @@ GROUP BY 1, 2, 3
 """
 
 
-def field_fit_share_by_programme(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per programme: employed responses in and outside their field, and the in-field share."""
+def field_fit_share_by_programme(spark: SparkSession, sf_dir: str, in_field: Sequence[str] = IN_FIELD) -> DataFrame:
+    """Per programme: employed responses in and outside their field, and the in-field share.
+
+    ``in_field`` holds the field-fit codes that count as in the field; add "3" to count
+    "fairly close" answers too.
+    """
     wh = Warehouse.of(spark, sf_dir)
     df = with_fit(wh, with_status(wh, with_programme(wh, wh.responses), label=None))
-    inside, outside = outcome("count_sesuai_bidang", "count_tidak_sesuai_bidang")
+    measures = outcome_measures(in_field=in_field)
+    inside, outside = measures["count_sesuai_bidang"], measures["count_tidak_sesuai_bidang"]
     share = derived("fit_share", [inside, outside], lambda a, b: ratio(a, a + b))
     return aggregate(df, [inside, outside, share], by=HIERARCHY)
 

@@ -32,7 +32,8 @@ def copy_tables(spark: SparkSession, url: str, out_root: str, tables=tuple(SCHEM
                 num_partitions: int = 8, properties: Mapping[str, str] | None = None) -> dict[str, str]:
     """Copy warehouse tables into Parquet under ``out_root``, each read in parallel by ranges
     of its key, checked against its declared schema and cast to it; facts are partitioned
-    by snapshot. Returns the written path per table."""
+    by snapshot. Tables already there are not replaced; copy into a new folder each time.
+    Returns the written path per table."""
     written = {}
     for name in tables:
         schema = SCHEMAS[name]
@@ -41,8 +42,5 @@ def copy_tables(spark: SparkSession, url: str, out_root: str, tables=tuple(SCHEM
         if missing:
             raise SchemaMismatch(f"table {name}: missing " + ", ".join(missing))
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        is_fact = name in FACT_TABLES
-        written[name] = write_table(df, f"{out_root}/{name}.parquet",
-                                    partition_by=["id_waktu"] if is_fact else (),
-                                    spread_by=KEYS[name] if is_fact else None)
+        written[name] = write_table(df, f"{out_root}/{name}.parquet", ["id_waktu"] if name in FACT_TABLES else ())
     return written

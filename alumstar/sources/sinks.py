@@ -26,22 +26,16 @@ PUBLICATION_SCHEMA = StructType([
 ])
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                spread_by: str | None = None, mode: str = "overwrite") -> str:
+def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> str:
     """Write ``df`` as Parquet at ``path``, optionally partitioned by columns.
 
-    With ``partition_by`` the rows are rebalanced on the partition columns first (plus
-    ``spread_by``, a high-cardinality column, when given): adaptive execution then sizes
-    the write tasks from the actual data, merging small partitions and splitting a value
-    that holds a large share of the rows, so each value gets few, reasonably sized files.
+    Nothing is ever replaced: the job fails if ``path`` holds a table already. With
+    ``partition_by`` the rows are rebalanced on the partition columns first: adaptive execution
+    then sizes the write tasks from the actual data, merging small partitions and splitting a
+    value that holds a large share of the rows, so each value gets few, reasonably sized files.
     """
-    writer_df = df
-    if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    writer.mode("errorifexists").parquet(path)
     return path
 
 
@@ -66,14 +60,14 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | Non
 
 
 def publish(df: DataFrame, root: str, name: str, data_version, partition_by=(),
-            spread_by: str | None = None, definition: str | None = None) -> str:
+            definition: str | None = None) -> str:
     """Write a new build of ``name`` and then record it as the published one, with the
     data version it was built from and a fingerprint of its definition."""
     spark = df.sparkSession
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     build = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     location = f"{root}/{name}/builds/{build}"
-    write_table(df, location, partition_by=partition_by, spread_by=spread_by)
+    write_table(df, location, partition_by=partition_by)
     record = spark.createDataFrame([(name, data_version, location, now, definition)], PUBLICATION_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_log_path(root, name))
     return location

@@ -48,3 +48,11 @@ def test_at_snapshot_latest_and_week(spark, sf_odd):
                                "WHERE id_waktu = (SELECT id_waktu FROM dim_waktu "
                                "ORDER BY tanggal_refresh DESC, id_waktu DESC LIMIT 1))").n[0]
     assert n_latest == want_latest
+
+
+def test_field_fit_with_fairly_close_answers(spark, sf_odd):
+    wider = O.field_fit_share_by_programme(spark, sf_odd, in_field=("1", "2", "3")).toPandas()
+    want = duck(sf_odd, """SELECT count(*) AS n FROM (SELECT DISTINCT * FROM fact_survei_alumni) f
+        JOIN dim_status_alumni s USING (status_alumni_sk) JOIN dim_kesesuaian_bidang k USING (kesesuaian_bidang_sk)
+        WHERE split_part(s.id_status_alumni, ':', 3) IN ('1', '6') AND split_part(k.id_kesesuaian_bidang, ':', 3) IN ('1', '2', '3')""").n[0]
+    assert wider.count_sesuai_bidang.sum() == want

@@ -68,3 +68,14 @@ def test_reports_on_clean_copies_match(spark, sf_odd):
     with contextlib.redirect_stdout(out):
         report.explain()
     assert "first(" not in out.getvalue()
+
+
+def test_tables_are_never_replaced(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from alumstar.sources.sinks import write_table
+
+    path = write_table(spark.range(3), str(tmp_path / "t"))
+    with pytest.raises(AnalysisException):
+        write_table(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
