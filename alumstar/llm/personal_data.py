@@ -35,7 +35,9 @@ _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_ACCOUNT = re.compile(r"(?:[ ]?(?:no\.?|nr\.?|number|#))?[ ]?[:#]?[ ]?((?:[A-Z]{2})?[0-9](?:[ -]?[0-9A-Z]){5,33})(?![0-9A-Za-z])")
+#: Groups of capitals and digits; each holds a digit, but for the bank's letters in an IBAN.
+_ACCOUNT = re.compile(r"(?:[ ]?(?:no\.?|nr\.?|number|#))?[ ]?[:#]?[ ]?((?:[A-Z]{2}[0-9]{2} [A-Z]{4} )?"
+                      r"(?=[A-Z]*+[0-9])[0-9A-Z]++(?:[ -](?=[A-Z]*+[0-9])[0-9A-Z]++)*)(?![A-Za-z])")
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+@[^\s/\"'<>]+")
 _SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([A-Za-z0-9_+/=-]{8,})")
 _SPLIT = re.compile(r"[ -]")
@@ -101,7 +103,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if login := _LOGIN.match(text, at + 1):
                 spans.append(("login", at + 1, login.end()))
         elif value := (_ACCOUNT if anchor == "account" else _SECRET).match(text, at + 1):
-            if any(c.isdigit() for c in value[1]):
+            if len(value[1]) >= 6 and any(c.isdigit() for c in value[1]):
                 spans.append((anchor, value.start(1), value.end(1)))
     return sorted(spans, key=lambda s: (_KIND_ORDER[s[0]], s[1]))
 

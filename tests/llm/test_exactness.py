@@ -99,6 +99,18 @@ def test_personal_data_equals_the_patterns():
     assert "hunter2" not in personal_data.redact(made_up)
 
 
+@pytest.mark.parametrize("text, redacted", [  # made-up numbers
+    ("ACCOUNT 12345678 IS CLOSED", "ACCOUNT [ACCOUNT] IS CLOSED"),
+    ("account no. 12345678 9th floor", "account no. [ACCOUNT] 9th floor"),
+    ("IBAN GB29 NWBK 6016 1331 9268 19 and", "IBAN [ACCOUNT] and"),
+    ("iban DE89370400440532013000.", "iban [ACCOUNT]."),
+    ("ssn: 123-45-6789", "ssn: [ACCOUNT]"),
+    ("passport C01234567", "passport [ACCOUNT]"),
+    ("accountant 2021, account 2021", "accountant 2021, account 2021")])
+def test_accounts_end_where_their_number_ends(text, redacted):
+    assert personal_data.redact(text) == redacted
+
+
 def test_bucket_lengths_are_optimal():
     lengths, counts = np.array([3, 9, 17, 30, 41, 64]), np.array([5, 1, 7, 2, 9, 1])
     padded = lambda chosen: sum(n * min(c for c in chosen if c >= x) for x, n in zip(lengths, counts))
