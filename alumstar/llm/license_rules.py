@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-#: Label, keyword that any mention holds, and the name as a pattern.
+#: Label, keyword that every spelling of the name holds, and the name as a pattern.
 LICENSES = [
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
-    ("mit", "mit", r"(?:mit|expat)(?: x11)? licen[sc]e"),
+    ("mit", "licen", r"(?:mit|expat)(?: x11)? licen[sc]e"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause)(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause)(?: licen[sc]e)?"),
@@ -63,8 +63,8 @@ LICENSES = [
     ("cc-by-nd", "cc", r"cc by nd(?: [1234] [05])?"),
     ("cc-by-sa", "cc", r"cc by sa(?: [1234] [05])?"),
     ("cc-by-4.0", "cc", r"cc by [1234] [05]"),
-    ("cc-by-nc-nd", "noderiv", r"creative commons attribution non ?commercial no ?deriv\S*(?: [1234] [05])?"),
-    ("cc-by-nc-sa", "sharealike", r"creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
+    ("cc-by-nc-nd", "deriv", r"creative commons attribution non ?commercial no ?deriv\S*(?: [1234] [05])?"),
+    ("cc-by-nc-sa", "alike", r"creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
     ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial(?: [1234] [05])?"),
     ("cc-by-nd", "deriv", r"creative commons attribution no ?deriv\S*(?: [1234] [05])?"),
     ("cc-by-sa", "alike", r"creative commons attribution share ?alike(?: [1234] [05])?"),
@@ -93,11 +93,11 @@ PAGES = [
 #: Plain phrases whose every place counts, whatever surrounds it.
 PHRASES = [("cc-by", "cc", "cc by"), ("gpl", "general", "general public license"), ("reserved", "reserved", "all rights reserved")]
 
-_GRANT = (r"(?:re)?(?:licen[sc]ed|released|distributed|published|available|provided|covered|redistributed|shared)"
+_GRANT = (r"(?:(?:re)?(?:licen[sc]ed|released|distributed|published|shared)|available|provided|covered)"
           r" (?:under|by|through)(?: the)?(?: terms of)?(?: the)?(?: an?)? ")
 _FILE = r"see (?:the )?(?:accompanying )?(?:file )?(?:licen[sc]e|copying)(?: txt)? for(?: the)? "
 #: Cues of which every rule's match holds one; texts without any are never searched.
-CUES = ("licen", "reserved", "cc0", "public domain", "creative commons")
+CUES = ("licen", "reserved", "cc0", "cc by", "public domain", "creative commons", "creativecommons", "mozilla", "bsd", "mit no attribution")
 
 
 class Rule(NamedTuple):

@@ -28,7 +28,7 @@ _OPENINGS = (
     "affero all apache artistic available berkeley boost bsd business cc cc0 common covered creative creativecommons dedicated distributed do"
     " eclipse elastic european expat free freebsd general gnu ibm in isc lesser library licence licenced licensed microsoft mit modified"
     " mozilla new open openssl opensource original php provided published python redistributed released relicenced relicensed republished"
-    " reserved revised ruby see server shared sil simplified spdx the unlicence unlicense zlib").split()
+    " rereleased reserved reshared revised ruby see server shared sil simplified spdx the unlicence unlicense zlib").split()
 
 
 def _rules() -> Column:
@@ -47,9 +47,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     column = F.coalesce(F.col(text).cast("string"), F.lit(""))
     lower = F.lower(column)
-    cue = lower.rlike("cc" + _GAP + "by")
+    cue = F.lit(False)
     for word in CUES:
-        cue = F.contains(lower, F.lit(word)) | cue if " " not in word else lower.rlike(word.replace(" ", _GAP)) | cue
+        cue = F.contains(lower, F.lit(word)) | cue if " " not in word else cue | lower.rlike(word.replace(" ", _GAP))
     words = F.when(cue, F.regexp_extract_all(lower, F.lit(f"({_WORD})"), 1)).otherwise(F.array().cast("array<string>"))
     openings = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(_OPENINGS), i)), lambda i: i.isNotNull())
 

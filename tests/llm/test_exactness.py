@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 import xxhash
 
-from alumstar.llm import (byte_bpe, chat_format, components, language_id, license_scan, main_text, packing, perplexity, personal_data,
+from alumstar.llm import (byte_bpe, chat_format, components, language_id, license_rules, license_scan, main_text, packing, perplexity, personal_data,
                           simhash, sketches)
 from alumstar.llm.text_arrays import blocks
 
@@ -138,6 +138,55 @@ def test_licence_phrases_and_suppression(spark):
     assert [[d.start for d in r.phrases] for r in found] == [[], [0, 2], [0], [], []]
 
 
+def spellings(pattern):
+    """Every text that a rule's pattern stands for, with one character for any."""
+    done, rest = [""], pattern
+    while rest:
+        if rest.startswith("(?:"):
+            depth, cuts = 0, [2]
+            for end, char in enumerate(rest):
+                depth += (char == "(") - (char == ")")
+                if depth == 1 and char == "|":
+                    cuts.append(end)
+                if not depth:
+                    break
+            own = [x for a, b in zip(cuts, [*cuts[1:], end]) for x in spellings(rest[a + 1:b])]
+            rest = rest[end + 1:]
+        elif rest[0] == "[":
+            own, rest = list(rest[1:rest.index("]")]), rest[rest.index("]") + 1:]
+        elif rest.startswith(r"\S*"):
+            own, rest = ["", "s"], rest[3:]
+        else:
+            own, rest = [rest[0]], rest[1:]
+        if rest.startswith("?"):
+            own, rest = ["", *own], rest[1:]
+        done = [a + b for a in done for b in own]
+    return done
+
+
+def test_every_spelling_of_a_licence_is_found(spark):
+    rules = [(r, re.compile(r.pattern + "(?= )")) for r in license_rules.signature_rules()]
+
+    def plain(text):
+        words, best = text.split(), []
+        for k in range(len(words)):
+            rest = " ".join(words[k:]) + " "
+            found = [(r.priority, -k - len(m[0].split()), r.label) for r, p in rules if (m := p.match(rest))]
+            best += [(k, *min(found))] if found else []
+        return [d[3] for d in best if not any(o[0] < d[0] and o[2] <= d[2] and o[1] <= d[1] for o in best)]
+
+    names = [x for _, _, name in license_rules.LICENSES + license_rules.PAGES + license_rules.PHRASES for x in spellings(name)]
+    names += [x + "bsd 3 clause" for form in (license_rules._GRANT, license_rules._FILE) for x in spellings(form)]
+    found = license_scan.scan_licenses(spark.createDataFrame([(x,) for x in names], "text string")).select("text", "licenses.label").collect()
+    assert len(found) == len(names) and not [(r.text, r.label) for r in found if r.label != plain(r.text) or not r.label]
+    written = {"Released under BSD-3-Clause": "bsd-3-clause", "MIT No Attribution": "mit-0", "https://mozilla.org/MPL/2.0/": "mpl-2.0",
+               "creativecommons.org/publicdomain/zero/1.0": "cc0-1.0", "Expat License": "mit",
+               "Creative Commons Attribution-Noncommercial-Share Alike 3.0": "cc-by-nc-sa",
+               "Creative Commons Attribution-Noncommercial-No Derivative Works 3.0": "cc-by-nc-nd"}
+    found = license_scan.scan_licenses(spark.createDataFrame([(x,) for x in written], "text string")).collect()
+    assert {r.text: [d.label for d in r.licenses] for r in found} == {x: [label] for x, label in written.items()}
+
+
 def test_sketches_estimate_and_merge(spark):
     a, b = " ".join(f"w{k}" for k in range(4000)), " ".join(f"w{k}" for k in range(2000, 2600))
     docs = spark.createDataFrame([(a, b, a + " " + b)], "a string, b string, both string")
