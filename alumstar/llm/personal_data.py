@@ -7,8 +7,9 @@ twice, so cost follows the length of the text.
 
 Kinds: email, ip (four parts up to 255), card (13 to 19 digits, Luhn), phone (+ and 9 to 15
 digits), then account (a number after a cue word), login (a URL with a user name and
-password) and secret (a value assigned to a token, key or password). Offsets are code points,
-end exclusive.
+password), secret (a value assigned to a token, key or password) and inner_card (a card number
+beside other numbers, as an expiry date or an order number, so that the whole run of digits is
+no card). Offsets are code points, end exclusive.
 
 Null or empty text has no spans. Repeated rows are treated alike; an empty table gives an
 empty result. Columns of the input named like an added one are replaced.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "login", "secret")
+KINDS = (*BASE_KINDS, "account", "login", "secret", "inner_card")
 ACCOUNT_CUES = ("account", "iban", "passport", "ssn", "konto", "compte", "cuenta")
 SECRET_CUES = ("token", "api_key", "apikey", "password", "secret")
 
@@ -41,6 +42,8 @@ _ACCOUNT = re.compile(r"(?:[ ]?(?:no\.?|nr\.?|number|#))?[ ]?[:#]?[ ]?((?:[A-Z]{
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+@[^\s/\"'<>]+")
 _SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([A-Za-z0-9_+/=-]{8,})")
 _SPLIT = re.compile(r"[ -]")
+#: Fewest digits of a card number's groups, but for the last.
+_CARD_GROUP = 4
 _KIND_ORDER = {kind: k for k, kind in enumerate(KINDS)}
 
 
@@ -53,6 +56,25 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _inner_cards(run: str, start: int) -> list[tuple[str, int, int]]:
+    """Card numbers made of neighbouring groups of a run of digits that begins at ``start``.
+
+    They may overlap; all are given, so that a chance match never hides a card.
+    """
+    groups, found = list(_DIGITS.finditer(run)), []
+    for k, first in enumerate(groups):
+        digits = ""
+        for group in groups[k:k + 5]:  # 19 digits in fours
+            digits += group[0]
+            if len(digits) > 19:
+                break
+            if len(digits) >= 13 and luhn(digits):
+                found.append(("inner_card", start + first.start(), start + group.end()))
+            if len(group[0]) < _CARD_GROUP:
+                break
+    return found
+
+
 @cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
@@ -82,6 +104,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                     digits = _SPLIT.sub("", run[0])
                     if 13 <= len(digits) <= 19 and luhn(digits):
                         spans.append(("card", at, run.end()))
+                    else:
+                        spans += _inner_cards(run[0], at)
             if at >= done["ip"]:
                 address = _IP.match(text, at)
                 done["ip"] = (address or _DIGITS.match(text, at)).end()

@@ -111,6 +111,16 @@ def test_accounts_end_where_their_number_ends(text, redacted):
     assert personal_data.redact(text) == redacted
 
 
+@pytest.mark.parametrize("text, redacted", [  # made-up orders with card numbers for tests
+    ("4111 1111 1111 1111 12/27", "[INNER_CARD] 12/27"),
+    ("4111-1111-1111-1111 123.", "[INNER_CARD] 123."),
+    ("order 20456 4111111111111111 12/27", "order 20456 [INNER_CARD] 12/27"),
+    ("77 3782 822463 10005 1234", "77 [INNER_CARD] 1234"),
+    ("4111 1111 1111 1112 12/27", "4111 1111 1111 1112 12/27")])
+def test_cards_beside_other_numbers(text, redacted):
+    assert personal_data.redact(text) == redacted
+
+
 def test_bucket_lengths_are_optimal():
     lengths, counts = np.array([3, 9, 17, 30, 41, 64]), np.array([5, 1, 7, 2, 9, 1])
     padded = lambda chosen: sum(n * min(c for c in chosen if c >= x) for x, n in zip(lengths, counts))
