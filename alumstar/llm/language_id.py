@@ -5,8 +5,8 @@ entry; learned transitions say how likely a text is to switch. Forward-backward
 word its probability per language, and a text's language is the one with the highest mean.
 
 Weights are learned from a bounded sample of labelled texts, cut into spans and strung together
-across languages, so that switches occur in training. All features are hashed into one table
-of fixed size, which is what gets broadcast.
+across languages, so that switches occur in training. Every labelled language is learned. All
+features are hashed into one table with a column per language, which is what gets broadcast.
 
 A null text or one without letters is ``und`` with score 0. Texts of any length are labelled
 whole. Repeated rows are treated alike; an empty table gives an empty result. Without labelled
@@ -22,13 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alumstar.llm.text_arrays import blocks, runs, span_hashes
+from alumstar.llm.text_arrays import BLOCK_BYTES, blocks, runs, span_hashes
 
 #: Labelled texts used per language, and the characters after which no further text is added.
 SAMPLE_TEXTS = 150
 SAMPLE_CHARS = 2_000_000
-#: Most languages learned.
-MAX_LANGUAGES = 64
 UNKNOWN = "und"
 #: A text below this mean word probability has no main language.
 LEAST_SCORE = 0.4
@@ -39,6 +37,9 @@ AFFIX_BYTES = (3, 5)
 SPAN_WORDS = 24  # mean length of a one-language span in training
 CHAIN_WORDS = 64
 BLOCK_WORDS = 128
+#: Up to so many languages, texts are labelled in blocks of full size; beyond, a block shrinks as
+#: the pairs of languages grow, which keeps its memory the same.
+FULL_BLOCK_LANGUAGES = 64
 EPOCHS = 4
 
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
@@ -211,7 +212,8 @@ class Crf:
     def label_texts(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and its mean word probability, for each text."""
         names, scores = [], []
-        for row, data, offsets in blocks(texts):
+        block_bytes = BLOCK_BYTES * FULL_BLOCK_LANGUAGES**2 // max(FULL_BLOCK_LANGUAGES, len(self.labels))**2
+        for row, data, offsets in blocks(texts, block_bytes):
             features = word_features(data, offsets)
             first = features[3]
             chance = self.word_probabilities(self.word_scores(features), first)
@@ -229,18 +231,16 @@ class Crf:
 
 def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS,
                   sample_chars: int = SAMPLE_CHARS) -> Crf:
-    """Learn from at most ``sample_texts`` texts of each of the ``MAX_LANGUAGES`` most common languages.
+    """Learn every language from at most ``sample_texts`` different texts of it.
 
     Texts are taken whole, in the order of their hashes, until they hold ``sample_chars`` characters.
     """
     labelled = docs.where(usable & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0)).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    common = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
     # A rank limit is applied before the shuffle too, so a common language needs no large task.
     by_hash = Window.partitionBy("lang").orderBy("key")
     before = F.sum("chars").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
-    keys = (labelled.where(F.col("lang").isin([r["lang"] for r in common]))
-            .select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars"))
+    keys = (labelled.select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars"))
             .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_texts)
             .withColumn("before", before).where(F.coalesce("before", F.lit(0)) < sample_chars).select("key").distinct())
     sample = (labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys), "key")

@@ -40,6 +40,15 @@ def test_odd_rows(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages, each with words of its own.
+    word = lambda k, n: chr(97 + k % 26) * 2 + chr(97 + k // 26) + "xyzvw"[n % 5] * 2
+    rows = [(f"l{k}", " ".join(word(k, n + i) for i in range(30))) for k in range(70) for n in range(3)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = language_id.identify_languages(docs, language_id.fit_languages(docs, F.lit(True)))
+    assert found.where("lang = lang_pred").count() == len(rows)
+
+
 def test_held_out_languages_and_clean_documents(spark):
     folder = f"{data_root()}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
