@@ -237,10 +237,10 @@ def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str
     """
     labelled = docs.where(usable & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0)).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    # A rank limit is applied before the shuffle too, so a common language needs no large task.
+    # Copies count once. A rank limit is applied before the shuffle too, so a common language needs no large task.
     by_hash = Window.partitionBy("lang").orderBy("key")
     before = F.sum("chars").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
-    keys = (labelled.select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars"))
+    keys = (labelled.select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars")).distinct()
             .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_texts)
             .withColumn("before", before).where(F.coalesce("before", F.lit(0)) < sample_chars).select("key").distinct())
     sample = (labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys), "key")

@@ -142,7 +142,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text",
     marked = column.rlike(r"(?i)<(article|main)[\s>]") & (F.length(column) <= LABELLED_CHARS)
     # Choose by hash first, so that no more pages than needed ever travel.
     hashed = pages.where(marked).select(F.xxhash64(column).alias("key"), column.alias("html"))
-    keys = [row["key"] for row in hashed.select("key").orderBy("key").limit(labelled_pages).collect()]
+    keys = [row["key"] for row in hashed.select("key").distinct().orderBy("key").limit(labelled_pages).collect()]
     sample = hashed.where(F.col("key").isin(keys)).dropDuplicates(["key"]).orderBy("key").collect() if keys else []
     weights = learn_weights([row["html"] for row in sample])
     udf = F.arrow_udf(lambda batch: pa.array([main_text(p.as_py() or "", weights) for p in batch], pa.string()), "string")

@@ -49,6 +49,17 @@ def test_every_labelled_language_is_learned(spark):
     assert found.where("lang = lang_pred").count() == len(rows)
 
 
+def test_copies_take_no_room_in_samples(spark, monkeypatch):
+    texts = [f"<article>text number {k}</article>" for k in range(6)]
+    docs = spark.createDataFrame([("en", x) for x in texts for _ in range(20)], "lang string, text string")
+    monkeypatch.setattr(language_id.Crf, "fit", lambda texts, langs: texts)
+    assert len(set(language_id.fit_languages(docs, F.lit(True), sample_texts=6))) == 6
+    learned = []
+    monkeypatch.setattr(main_text, "learn_weights", lambda pages: learned.extend(pages) or {})
+    main_text.extract_main_text(docs, "text", "main", labelled_pages=6)
+    assert sorted(learned) == texts
+
+
 def test_held_out_languages_and_clean_documents(spark):
     folder = f"{data_root()}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
