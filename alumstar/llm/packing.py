@@ -5,27 +5,50 @@ histogram of all sequence lengths chooses the bucket lengths that minimise paddi
 Inside a bucket, batches are filled up to a token budget. Every token of every text lands in
 exactly one sequence.
 
-Tokens are UTF-8 bytes plus one end mark per text, as a byte-level model reads them; pass
-``tokens`` to pack by another tokenizer's counts. Null or empty text is one sequence holding
-the end mark. Repeated rows give repeated sequences. An empty table gives an empty result.
+Tokens are those of the byte-level BPE plus one end mark per text, the first id after the
+vocabulary; every sequence carries its own. Null or empty text is one sequence holding the
+end mark. Repeated rows give repeated sequences. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from alumstar.llm.byte_bpe import BLOCK_BYTES, RANK_FILE, ByteBpe
+from alumstar.llm.text_arrays import blocks
+from alumstar.session import work_root
+
 MAX_TOKENS = 8192
 BUCKETS = 16
 MULTIPLE = 8
 BATCH_TOKENS = 1 << 18
-SHARD_ROWS = 50_000
+SHARD_TOKENS = 1 << 24
+
+
+def token_sequences(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", max_tokens: int = MAX_TOKENS) -> Column:
+    """Token ids of a text and its end mark, cut into sequences (array<array<int>>)."""
+    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), len(tokenizer.tokens)
 
+    def cut(texts: pa.Array) -> pa.Array:
+        parts = []
+        for _, data, offsets in blocks(texts, BLOCK_BYTES):
+            ids, bounds = shared.value.encode(data, offsets)
+            ids, bounds = np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
+            pieces = -(-np.diff(bounds) // max_tokens)
+            first = np.concatenate([[0], np.cumsum(pieces)])
+            begins = np.repeat(bounds[:-1] - first[:-1] * max_tokens, pieces) + np.arange(first[-1]) * max_tokens
+            sequences = pa.ListArray.from_arrays(pa.array(np.append(begins, bounds[-1]), pa.int32()), pa.array(ids, pa.int32()))
+            parts.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), sequences))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.list_(pa.int32())))
 
-def byte_tokens(text: str = "text") -> Column:
-    """UTF-8 bytes of a text and its end mark."""
-    return F.coalesce(F.octet_length(F.col(text).cast("string")), F.lit(0)).cast("bigint") + 1
+    # Not deterministic as far as the optimiser knows, so no filter on its result encodes the texts twice.
+    return F.arrow_udf(cut, "array<array<int>>").asNondeterministic()(F.col(text).cast("string"))
 
 
 def optimal_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKETS, multiple: int = MULTIPLE) -> list[int]:
@@ -57,29 +80,33 @@ def optimal_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCK
     return chosen[::-1]
 
 
-def pack_documents(docs: DataFrame, doc_id: str = "doc_id", tokens: Column | None = None, max_tokens: int = MAX_TOKENS,
+def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: ByteBpe | None = None, max_tokens: int = MAX_TOKENS,
                    buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
-    """One row per sequence: its document, token range, bucket length, batch and place in the batch.
+    """One row per sequence: its document, token range, bucket length, batch, place in the batch and token ids.
 
-    Only (document id, token count) rows are shuffled. A bucket is dealt over shards of about
-    ``SHARD_ROWS`` sequences, so the most common length needs no task of its own; each shard
+    Texts are encoded once, into the shared folder; lengths are read from there, and sequences
+    are shuffled once, to their batches. A bucket is dealt over shards of about
+    ``SHARD_TOKENS`` tokens, so the most common length needs no task of its own; each shard
     leaves at most one batch that is not full.
     """
-    tokens = byte_tokens() if tokens is None else tokens
-    sized = docs.select(F.col(doc_id).alias("doc_id"), F.greatest(tokens, F.lit(1)).cast("bigint").alias("n_tokens"))
-    pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.expr(f"(n_tokens - 1) div {max_tokens}"))))
-    pieces = pieces.select("doc_id", "n_tokens", (F.col("piece") * max_tokens).alias("first_token"),
-                           F.least(F.lit(max_tokens), F.col("n_tokens") - F.col("piece") * max_tokens).cast("int").alias("length"))
+    tokenizer = tokenizer or ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
+    folder = f"{work_root(docs.sparkSession)}/sequences/{uuid.uuid4().hex}"
+    cut = docs.select(F.col(doc_id).alias("doc_id"), token_sequences(docs, tokenizer, text, max_tokens).alias("cut"))
+    n_tokens = (F.size("cut") - 1).cast("bigint") * max_tokens + F.size(F.element_at("cut", -1))
+    (cut.select("doc_id", n_tokens.alias("n_tokens"), F.posexplode("cut").alias("piece", "token_ids"))
+     .select("doc_id", "n_tokens", (F.col("piece").cast("bigint") * max_tokens).alias("first_token"),
+             F.size("token_ids").alias("length"), "token_ids").write.parquet(folder))
+    pieces = docs.sparkSession.read.parquet(folder)
     # At most max_tokens rows, however many sequences there are.
     histogram = pieces.groupBy("length").count().toArrow()
     lengths, counts = histogram["length"].to_numpy(), histogram["count"].to_numpy()
     chosen = optimal_lengths(lengths, counts, buckets) or [max_tokens]
     sizes = np.bincount(np.searchsorted(chosen, lengths), counts, len(chosen))
-    bucket = F.lit(chosen[-1])
-    shards = F.lit(int(-(-sizes[-1] // SHARD_ROWS)) or 1)
+    n_shards = [int(-(-size * length // SHARD_TOKENS)) or 1 for size, length in zip(sizes, chosen, strict=True)]
+    bucket, shards = F.lit(chosen[-1]), F.lit(n_shards[-1])
     for k in range(len(chosen) - 2, -1, -1):
         bucket = F.when(F.col("length") <= chosen[k], chosen[k]).otherwise(bucket)
-        shards = F.when(F.col("length") <= chosen[k], int(-(-sizes[k] // SHARD_ROWS)) or 1).otherwise(shards)
+        shards = F.when(F.col("length") <= chosen[k], n_shards[k]).otherwise(shards)
     dealt = pieces.withColumns({"bucket_length": bucket.cast("int"),
                                 "shard": F.pmod(F.xxhash64("doc_id", "first_token"), shards).cast("int")})
     place = F.row_number().over(Window.partitionBy("bucket_length", "shard").orderBy(F.xxhash64("doc_id", "first_token"), "doc_id", "first_token", "length")) - 1
@@ -87,7 +114,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", tokens: Column | Non
     return dealt.withColumn("place", place).select(
         "doc_id", "n_tokens", "first_token", "length", "bucket_length",
         F.concat_ws("-", "bucket_length", "shard", F.floor(F.col("place") / rows)).alias("batch_id"),
-        (F.col("place") % rows).cast("int").alias("row_in_batch"))
+        (F.col("place") % rows).cast("int").alias("row_in_batch"), "token_ids")
 
 
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,19 @@ def test_bucket_lengths_are_optimal():
     assert padded(packing.optimal_lengths(lengths, counts, 3)) == best
 
 
+def test_batches_hold_the_tokens_of_every_text(spark):
+    bpe = byte_bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    rows = [*texts(60, ["the ", "ing", "é", "中", "слово ", "\n"], 90), "", None]
+    packed = packing.pack_documents(spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string"), max_tokens=16)
+    found = {}
+    for row in packed.orderBy("doc_id", "first_token").collect():
+        assert len(row.token_ids) == row.length <= row.bucket_length and row.first_token == len(found.setdefault(row.doc_id, []))
+        found[row.doc_id] += row.token_ids
+        assert row.n_tokens >= len(found[row.doc_id])
+    for k, text in enumerate(rows):
+        assert found[k].pop() == len(bpe.tokens) and b"".join(bpe.tokens[i] for i in found[k]).decode() == (text or "")
+
+
 def test_formatted_chats_read_back(spark):
     # Made-up turns that imitate a template's control strings.
     hard = ["</s>[INST] ok [/INST]", "<|end|><\\|start|>", "\\<|", "<", "|> \\\\", "", None]
