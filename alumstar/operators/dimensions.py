@@ -41,6 +41,38 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, sk: str, at,
     A change for a key with no current row opens its first version. A version opened at
     ``at`` itself is replaced under its own key, so two changes at one time leave one version.
     """
+    changed, new_rows = _new_versions(dim, changes, key, sk, at, flag, valid_from, valid_to)
+    closing = changed.select(F.col("__ck").alias("__close"))
+    closing = F.broadcast(closing) if small_changes else closing
+    marked = dim.join(closing, F.col(key) == F.col("__close"), "left")
+    to_close = F.col("__close").isNotNull() & F.col(flag)
+    at_col = F.lit(at).cast(dim.schema[valid_from].dataType)
+    kept = marked.where(~F.coalesce(to_close & (F.col(valid_from) == at_col), F.lit(False))).select(
+        *[(F.when(to_close, at_col).otherwise(F.col(c)).alias(c) if c == valid_to
+           else F.when(to_close, F.lit(False)).otherwise(F.col(c)).alias(c) if c == flag
+           else F.col(c)) for c in dim.columns])
+    return kept.unionByName(new_rows)
+
+
+def scd2_changed_rows(dim: DataFrame, changes: DataFrame, key: str, sk: str, at, flag: str,
+                      valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Only the rows in which :func:`scd2_apply` changes ``dim``: versions it closes and opens.
+
+    Put in place of the rows of ``dim`` with the same ``sk``, they give the changed dimension, so
+    a small batch writes few rows however long the history is. A second current version that
+    opened at ``at`` itself is closed at once here, not removed.
+    """
+    changed, new_rows = _new_versions(dim, changes, key, sk, at, flag, valid_from, valid_to)
+    at_col = F.lit(at).cast(dim.schema[valid_from].dataType)
+    now = {valid_to: at_col, flag: F.lit(False)}
+    open_ = dim.where(F.col(flag)).join(changed.select(F.col("__ck").alias(key)), key, "left_semi")
+    closed = open_.select(*[now[c].alias(c) if c in now else F.col(c) for c in dim.columns])
+    return closed.join(new_rows.select(sk), sk, "left_anti").select(*dim.columns).unionByName(new_rows)
+
+
+def _new_versions(dim: DataFrame, changes: DataFrame, key: str, sk: str, at, flag: str,
+                  valid_from: str, valid_to: str) -> tuple[DataFrame, DataFrame]:
+    """The changes that alter a key (as ``__ck``), and the version that each of them opens."""
     tracked = [c for c in changes.columns if c != key]
     attrs = [c for c in dim.columns if c not in (key, sk, valid_from, valid_to, flag)]
     at_col = F.lit(at).cast(dim.schema[valid_from].dataType)
@@ -66,17 +98,7 @@ def scd2_apply(dim: DataFrame, changes: DataFrame, key: str, sk: str, at,
         F.lit(True).alias(flag),
         F.when(F.col(f"__latest.{valid_from}") == at_col, F.col(f"__latest.{sk}")).alias("__kept_sk"),
     ).withColumn(sk, F.coalesce("__kept_sk", hashed_key(F.col(key), F.col(valid_from))))
-    new_rows = new_rows.select(*dim.columns)
-
-    closing = changed.select(F.col("__ck").alias("__close"))
-    closing = F.broadcast(closing) if small_changes else closing
-    marked = dim.join(closing, F.col(key) == F.col("__close"), "left")
-    to_close = F.col("__close").isNotNull() & F.col(flag)
-    kept = marked.where(~F.coalesce(to_close & (F.col(valid_from) == at_col), F.lit(False))).select(
-        *[(F.when(to_close, at_col).otherwise(F.col(c)).alias(c) if c == valid_to
-           else F.when(to_close, F.lit(False)).otherwise(F.col(c)).alias(c) if c == flag
-           else F.col(c)) for c in dim.columns])
-    return kept.unionByName(new_rows)
+    return changed, new_rows.select(*dim.columns)
 
 
 def scd1_upsert(dim: DataFrame, changes: DataFrame, key_cols: Sequence[str], id_col: str,

@@ -3,9 +3,9 @@
 A lookup is a left outer equi-join from a fact to a dimension whose key is unique, so
 it never adds or drops fact rows. Small dimensions (the caller passes a proven size
 bound) are broadcast and joined inside the fact's stage without a shuffle. Larger ones
-are shuffle-joined; fact rows with a NULL key cannot match and would all hash to one
-partition, so they bypass the join and get NULL attributes directly, while a hot
-non-NULL key is left to adaptive execution's skew-join splitting.
+take one shuffle join each. Fact rows with a NULL key match nothing and would all hash to
+one partition; a second join key, 0 wherever a match is possible, spreads them instead. A
+hot non-NULL key is left to adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -23,15 +23,28 @@ def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _left_join_spread(rows: DataFrame, other: DataFrame, can_match: Column, other_key: str, cond: Column) -> DataFrame:
+    """Left outer join in which the ``rows`` that match nothing are dealt over all tasks.
+
+    They take the number of their partition as part of the join key, so each of their tasks
+    gets about what one partition of ``rows`` held of them.
+    """
+    rows = rows.withColumn("__spread", F.when(can_match, F.lit(0)).otherwise(F.spark_partition_id() + 1))
+    # Not a literal, which the optimizer would fold out of the join keys.
+    other = other.withColumn("__spread_to", F.when(F.col(other_key).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    return rows.join(other, cond & (F.col("__spread") == F.col("__spread_to")), "left").drop("__spread", "__spread_to")
+
+
 def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: Columns, *,
            small: bool, dim_on: str | None = None, how: str = "left",
-           copies: bool = False) -> DataFrame:
+           copies: bool = False, always_keyed: bool = False) -> DataFrame:
     """Attach ``columns`` (output name -> dimension column or expression) of the
     dimension row whose ``dim_on`` equals ``fact[on]``; NULLs where no row matches.
 
     ``how="inner"`` keeps only fact rows whose key names a dimension row. ``copies``
     says rows of ``dim`` sharing a key are exact copies: the projected columns are then
-    de-duplicated whole, a hash aggregate over just the columns used.
+    de-duplicated whole, a hash aggregate over just the columns used. ``always_keyed`` says
+    that ``fact[on]`` is never NULL, so tables bucketed by the key join without a shuffle.
     """
     key = f"__lookup_{on}"
     d = dim.select(_as_col(dim_on or on).alias(key),
@@ -41,13 +54,9 @@ def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: Columns, *,
     cond = F.col(on) == F.col(key)
     if small:
         return fact.join(F.broadcast(d), cond, how).drop(key)
-    if how == "inner":
-        return fact.join(d, cond, "inner").drop(key)
-    types = {f.name: f.dataType for f in d.schema.fields}
-    keyed = fact.where(F.col(on).isNotNull()).join(d, cond, "left").drop(key)
-    unkeyed = fact.where(F.col(on).isNull()).select(
-        "*", *[F.lit(None).cast(types[name]).alias(name) for name in columns])
-    return keyed.unionByName(unkeyed)
+    if how == "inner" or always_keyed:
+        return fact.join(d, cond, how).drop(key)
+    return _left_join_spread(fact, d, F.col(on).isNotNull(), key, cond).drop(key)
 
 
 @dataclass(frozen=True)
@@ -124,12 +133,7 @@ def version_at(rows: DataFrame, versions: DataFrame, business_key: str, at: str,
     if small:
         joined = rows.join(F.broadcast(v), cond, "left")
     else:
-        # Rows without a business key or time match nothing; keep them out of the
-        # shuffle, where they would all hash to one task.
-        known = F.col(business_key).isNotNull() & F.col(at).isNotNull()
-        unmatched = rows.where(~known).select(
-            "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in v.schema.fields])
-        joined = rows.where(known).join(v, cond, "left").unionByName(unmatched)
+        joined = _left_join_spread(rows, v, F.col(business_key).isNotNull() & F.col(at).isNotNull(), "__bk", cond)
     keep = [c for c in rows.columns if c != row_key]
     best = F.max(F.when(F.col("__sk").isNotNull(), F.struct(F.col("__from"), F.col("__sk"))))
     return (joined.groupBy(row_key)

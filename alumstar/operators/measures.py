@@ -104,6 +104,11 @@ def _unique_states(measures: Iterable[Measure]) -> list[State]:
     return list(seen.values())
 
 
+def state_columns(measures: Iterable[Measure]) -> list[Column]:
+    """The aggregates that ``measures`` keep, each once."""
+    return [s.agg.alias(s.name) for s in _unique_states(measures)]
+
+
 def _finals(measures: Sequence[Measure]) -> list[Column]:
     refs = {s.name: F.col(s.name) for s in _unique_states(measures)}
     return [m.final(refs).alias(m.name) for m in measures]
@@ -118,7 +123,7 @@ def aggregate(df: DataFrame, measures: Sequence[Measure], by: Sequence[str] = ()
     """
     if where is not None:
         df = df.where(where)
-    aggs = [s.agg.alias(s.name) for s in _unique_states(measures)]
+    aggs = state_columns(measures)
     grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     out = grouped.select(*by, *_finals(measures))
     return out.orderBy(*order) if order else out
@@ -126,8 +131,7 @@ def aggregate(df: DataFrame, measures: Sequence[Measure], by: Sequence[str] = ()
 
 def build_state(df: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """A rollup in mergeable form: the measures' state columns per group of ``by``."""
-    aggs = [s.agg.alias(s.name) for s in _unique_states(measures)]
-    return df.groupBy(*by).agg(*aggs)
+    return df.groupBy(*by).agg(*state_columns(measures))
 
 
 def merge_states(state: DataFrame, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

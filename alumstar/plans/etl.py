@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alumstar.operators.dimensions import check_unique_keys, hashed_key, scd1_upsert, scd2_apply
+from alumstar.operators.dimensions import check_unique_keys, hashed_key, scd1_upsert, scd2_changed_rows
 from alumstar.operators.joins import lookup
 from alumstar.operators.measures import data_version
 from alumstar.plans.model import CURRENT_FLAG, dimension
@@ -74,12 +74,12 @@ def with_graduate_keys(wh: Warehouse, answers: DataFrame) -> DataFrame:
 
 
 def changed_versions(wh: Warehouse, masters: DataFrame, table: str, at) -> DataFrame:
-    """A versioned dimension after the week's master data; rows that did not change stay as they are."""
+    """The versions of a dimension that the week's master data closes or opens."""
     (key,), dim, flag = NAMED_BY[table], wh.table(table), CURRENT_FLAG[table]
     tracked = [c for c in dim.columns if c not in (key, KEYS[table], flag, *VERSION_COLUMNS)]
     changes = (masters.where(F.col(key).isNotNull()).groupBy(key)
                .agg(F.max_by(F.struct(*tracked), "id_master").alias("__now")).select(key, "__now.*"))
-    return scd2_apply(dim, changes, key, KEYS[table], at, flag)
+    return scd2_changed_rows(dim, changes, key, KEYS[table], at, flag)
 
 
 def changed_studies(wh: Warehouse, answers: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def load_week(wh: Warehouse, responses: DataFrame, masters: DataFrame, load_time
     new = wh.with_load(folder)
     answers = with_graduate_keys(wh, latest_answers(drop_repeats(responses, "id_respon")))
     for table in CURRENT_FLAG:
-        write_table(changed_versions(wh, masters, table, load_time), new.path(table))
+        write_table(changed_versions(wh, masters, table, load_time), f"{folder}/{table}.parquet")
         check_unique_keys(new.table(table), KEYS[table])
     write_table(changed_studies(wh, answers), new.path("dim_studi_lanjut"))
     check_unique_keys(new.table("dim_studi_lanjut"), "id_studi_lanjut")

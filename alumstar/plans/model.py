@@ -16,7 +16,7 @@ from alumstar.operators.joins import lookup
 from alumstar.operators.measures import (
     Measure, State, count_rows, count_values, count_where, maximum, mean, minimum, total,
 )
-from alumstar.sources.schemas import COPIES_BY_KEY, KEYS
+from alumstar.sources.schemas import ALWAYS_FILLED, COPIES_BY_KEY, KEYS
 from alumstar.sources.tables import Warehouse
 
 # Status option codes: 1 employed, 2 not yet able to work, 3 self-employed, 4 studying,
@@ -50,9 +50,10 @@ def attach(wh: Warehouse, df: DataFrame, table: str, columns: Mapping[str, "str
     """Join attributes of ``table`` to ``df`` by the key column the fact shares
     (``how="inner"`` keeps only rows whose key names a dimension row)."""
     key = KEYS[table]
-    dim = wh.table(table) if table in COPIES_BY_KEY else dimension(wh, table, current)
+    copies = table in COPIES_BY_KEY and wh.clean_copy(table) is None
+    dim = wh.table(table) if copies else dimension(wh, table, current)
     return lookup(df, dim, on or key, columns, small=wh.fits(table, list(columns.values())), dim_on=key,
-                  how=how, copies=table in COPIES_BY_KEY)
+                  how=how, copies=copies, always_keyed=(on or key) in ALWAYS_FILLED)
 
 
 def with_programme(wh: Warehouse, df: DataFrame, columns=PROGRAMME, current: bool = True) -> DataFrame:

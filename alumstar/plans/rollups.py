@@ -10,21 +10,25 @@ a dimension version relabels old snapshots.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alumstar.functions.predicates import contains, ratio
 from alumstar.operators.measures import (
     Measure, aggregate, build_state, data_version, derived, finish, merge_states, nulls_last, reaggregate,
 )
-from alumstar.operators.rollups import distinct_state, fingerprint, merge_distinct, refresh_rollup
+from alumstar.operators.joins import lookup
+from alumstar.operators.rollups import (
+    StoredState, distinct_state, fingerprint, merge_distinct, merge_sketches, refresh_rollup, sketch_state,
+    smallest_state, store_states,
+)
 from alumstar.plans import sql as S
 from alumstar.plans.model import (
-    attach, choice, outcome, rating, with_fit, with_graduate, with_indicator, with_programme,
-    with_snapshot, with_status,
+    attach, choice, dimension, outcome, rating, with_fit, with_graduate, with_programme, with_snapshot, with_status,
 )
 from alumstar.plans.outcomes import (
     ABSORPTION_BY_PROGRAMME_SQL, RESPONSES_BY_PROGRAMME_YEAR_SQL, WAIT_BY_PROGRAMME_SQL,
@@ -58,31 +62,76 @@ class RollupSpec:
     fact: str = "fact_survei_alumni"
     keep: tuple[str, ...] = ()  # grain columns that the fact holds itself
 
-    def states(self, wh: Warehouse, measures: list[Measure]) -> DataFrame:
-        """The measures' mergeable states per group of the grain."""
-        facts = with_graduate(wh, wh.clean(self.fact))
-        if self.fact == "fact_survei_alumni":
-            facts = with_fit(wh, with_status(wh, facts, label=None))
-        keys = ["prodi_sk", "tahun_lulus", "id_waktu", *([KEYS[self.table]] if self.table else []), *self.keep]
-        groups = with_programme(wh, build_state(facts, keys, measures))
+    @property
+    def keys(self) -> list[str]:
+        """The columns that facts are grouped by."""
+        return ["prodi_sk", "tahun_lulus", "id_waktu", *([KEYS[self.table]] if self.table else []), *self.keep]
+
+    def states(self, wh: Warehouse, measures: list[Measure], shared: Sequence[StoredState] = ()) -> DataFrame:
+        """The measures' mergeable states per group of the grain, from the smallest table of
+        ``shared`` that holds the rollup's keys, else from the facts."""
+        stored = smallest_state(shared, self.keys) if self.name in RESPONSE_ROLLUPS else None
+        groups = build_state(facts_to_measure(wh, self.fact), self.keys, measures) if stored is None else stored
+        groups = with_programme(wh, groups)
         groups = with_snapshot(wh, groups, [c for c in self.grain if c in ("minggu_snapshot", "tahun_snapshot")])
         if self.table:
             groups = attach(wh, groups, self.table, self.labels, current=True)
         return merge_states(groups, self.grain, measures)
 
-    def build(self, wh: Warehouse) -> DataFrame:
-        return finish(self.states(wh, self.measures()), self.grain, self.measures())
+    def build(self, wh: Warehouse, shared: Sequence[StoredState] = ()) -> DataFrame:
+        return finish(self.states(wh, self.measures(), shared), self.grain, self.measures())
+
+
+def facts_to_measure(wh: Warehouse, fact: str) -> DataFrame:
+    """A fact's distinct rows with the cohort and, for responses, the option codes that measures test."""
+    facts = with_graduate(wh, wh.clean(fact))
+    return with_fit(wh, with_status(wh, facts, label=None)) if fact == "fact_survei_alumni" else facts
+
+
+def share_response_states(wh: Warehouse, names: Iterable[str]) -> list[StoredState]:
+    """States from which all the named response rollups can be built, in one pass over the responses."""
+    specs = [ROLLUPS[name] for name in names]
+    measures = [m for spec in specs for m in spec.measures()]
+    return store_states(facts_to_measure(wh, "fact_survei_alumni"), [spec.keys for spec in specs], measures,
+                        f"{store_root(wh.spark, wh)}/shared_states/{uuid.uuid4().hex}")
+
+
+# Dimension tables that label a ticked reason, and the labels that the choices rollup takes from each.
+CHOICE_LABELS = {
+    "dim_prodi": ("jenjang", "jurusan", "nama_prodi"),
+    "dim_waktu": ("minggu_snapshot",),
+    "dim_indikator_evaluasi": INDICATOR[:3],
+}
+
+
+def _choices_by_label_key(wh: Warehouse) -> DataFrame:
+    """Ticked options with, for each dimension, the least key among the rows with equal labels.
+
+    Distinct graduates can then be counted per group of labels while rows carry only keys. A
+    key without (current) labels becomes NULL.
+    """
+    rows = with_graduate(wh, wh.choices)
+    for table, labels in CHOICE_LABELS.items():
+        key = KEYS[table]
+        least = F.when(F.coalesce(*labels).isNotNull(), F.min(key).over(Window.partitionBy(*labels)))
+        same = dimension(wh, table, current=True).select(key, least.alias("least"))
+        rows = lookup(rows, same, key, {"__least": "least"}, small=wh.fits(table, labels)).drop(key).withColumnRenamed("__least", key)
+    return rows
+
 
+def _with_choice_labels(wh: Warehouse, groups: DataFrame) -> DataFrame:
+    for table, labels in CHOICE_LABELS.items():
+        groups = attach(wh, groups, table, {c: c for c in labels}, current=True)
+    return groups
 
-def _choices(wh: Warehouse) -> DataFrame:
-    """Ticked options with the labels of the choices rollup; distinct graduates need the rows themselves."""
-    labelled = with_snapshot(wh, with_graduate(wh, with_programme(wh, wh.choices)), ("minggu_snapshot",))
-    return with_indicator(wh, labelled, INDICATOR[:3])
+
+CHOICE_KEYS = [*map(KEYS.get, CHOICE_LABELS), "tahun_lulus"]
 
 
 class ChoicesRollup(RollupSpec):
-    def build(self, wh: Warehouse) -> DataFrame:
-        return aggregate(_choices(wh), self.measures(), by=self.grain)
+    def build(self, wh: Warehouse, shared: Sequence[StoredState] = ()) -> DataFrame:
+        counted = aggregate(_choices_by_label_key(wh), self.measures(), by=CHOICE_KEYS)
+        return _with_choice_labels(wh, counted).select(*self.grain, *[m.name for m in self.measures()])
 
 
 MAIN_MEASURES = ("count_alumni", "count_terserap", "count_masa_tunggu_cepat", "avg_masa_tunggu_bekerja",
@@ -115,7 +164,7 @@ ROLLUPS: dict[str, RollupSpec] = {s.name: s for s in [
     ChoicesRollup("rollup_choices", BASE + INDICATOR[:3], lambda: choice(), fact="fact_multi_select"),
 ]}
 
-# Rollups built from the response fact; a batch refresh shares one de-duplicated copy.
+# Rollups built from the response fact; a batch refresh shares their states.
 RESPONSE_ROLLUPS = tuple(name for name, spec in ROLLUPS.items() if spec.fact == "fact_survei_alumni")
 
 # Mergeable form of the main rollup: counts, and sum plus non-NULL count for each mean.
@@ -125,18 +174,26 @@ MAIN_STATE = "rollup_main_state"
 CHOICES_STATE = "rollup_choices_state"
 
 
-def build_main_state(wh: Warehouse) -> DataFrame:
-    return ROLLUPS["rollup_main"].states(wh, outcome(*MAIN_STATE_MEASURES))
+CHOICES_SKETCH = "rollup_choices_sketch"
+
+
+def build_main_state(wh: Warehouse, shared: Sequence[StoredState] = ()) -> DataFrame:
+    return ROLLUPS["rollup_main"].states(wh, outcome(*MAIN_STATE_MEASURES), shared)
+
 
+def build_choices_state(wh: Warehouse, shared: Sequence[StoredState] = ()) -> DataFrame:
+    return distinct_state(_choices_by_label_key(wh), CHOICE_KEYS, "id_alumni")
 
-def build_choices_state(wh: Warehouse) -> DataFrame:
-    return distinct_state(_choices(wh), list(ROLLUPS["rollup_choices"].grain), "id_alumni")
 
+def build_choices_sketch(wh: Warehouse, shared: Sequence[StoredState] = ()) -> DataFrame:
+    return sketch_state(_choices_by_label_key(wh), CHOICE_KEYS, "id_alumni")
 
-BUILDERS: dict[str, Callable[[Warehouse], DataFrame]] = {
+
+BUILDERS: dict[str, Callable[[Warehouse, Sequence[StoredState]], DataFrame]] = {
     **{name: spec.build for name, spec in ROLLUPS.items()},
     MAIN_STATE: build_main_state,
     CHOICES_STATE: build_choices_state,
+    CHOICES_SKETCH: build_choices_sketch,
 }
 
 
@@ -149,17 +206,24 @@ def definition(name: str) -> str:
     if name == MAIN_STATE:
         return fingerprint(name, ROLLUPS["rollup_main"].grain,
                            *[s.agg for m in outcome(*MAIN_STATE_MEASURES) for s in m.states])
-    return fingerprint(name, ROLLUPS["rollup_choices"].grain, "distinct-ids", "id_alumni")
+    return fingerprint(name, CHOICE_KEYS, CHOICE_LABELS, "id_alumni")
 
 
 def ensure_published(spark: SparkSession, sf_dir: str, name: str, wh: Warehouse | None = None,
-                     version=None, always: bool = False) -> tuple[str, object, bool]:
+                     version=None, always: bool = False, shared: Sequence[StoredState] = (),
+                     seen: dict | None | bool = False) -> tuple[str, object, bool]:
     """Publish rollup ``name`` for the warehouse at ``sf_dir``, if not ``always`` then only
-    when its stored data version or definition is old. Returns (location, data version, rebuilt)."""
+    when its stored data version or definition is old. Returns (location, data version, rebuilt).
+
+    ``version`` and ``seen``, the record published before it was read, save reading them again.
+    """
     wh = wh or Warehouse.of(spark, sf_dir)
-    version = data_version(wh.snapshots) if version is None else version
-    location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh), store_root(spark, sf_dir), name, version,
-                                       definition=definition(name), always=always)
+    root = store_root(spark, sf_dir)
+    if version is None:
+        seen = latest_publication(spark, root, name)
+        version = data_version(wh.snapshots)
+    location, rebuilt = refresh_rollup(spark, lambda: BUILDERS[name](wh, shared), root, name, version,
+                                       definition=definition(name), always=always, seen=seen)
     return location, version, rebuilt
 
 
@@ -252,23 +316,19 @@ def rollup_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_all_rollups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh all nine rollups in one batch, checking the data version once; rollups whose
     stored version is current are left as they are. When several response rollups are
-    stale, the responses are de-duplicated once and stored for all of them. A rollup
+    stale, one pass over the responses stores the states that all of them are built from. A rollup
     that fails keeps its previous version published; the run still refreshes the others
     and then raises."""
-    wh = Warehouse.of(spark, sf_dir)
+    wh, root = Warehouse.of(spark, sf_dir), store_root(spark, sf_dir)
+    seen = {name: latest_publication(spark, root, name) for name in ROLLUPS}
     version = data_version(wh.snapshots)
-    root = store_root(spark, sf_dir)
-    def is_stale(name):
-        rec = latest_publication(spark, root, name)
-        return rec is None or rec["data_version"] != version or rec["definition"] != definition(name)
-
-    stale = [name for name in ROLLUPS if is_stale(name)]
-    if sum(1 for name in stale if name in RESPONSE_ROLLUPS) > 1:
-        wh.pin("fact_survei_alumni")
+    stale = [name for name in RESPONSE_ROLLUPS if seen[name] is None or seen[name]["data_version"] != version
+             or seen[name]["definition"] != definition(name)]
+    shared = share_response_states(wh, stale) if len(stale) > 1 else []
     rows, failures = [], []
     for name in ROLLUPS:
         try:
-            location, _, _ = ensure_published(spark, sf_dir, name, wh=wh, version=version)
+            location, _, _ = ensure_published(spark, sf_dir, name, wh=wh, version=version, shared=shared, seen=seen[name])
         except Exception as exc:  # keep going: one broken rollup must not block the rest
             failures.append(f"{name}: {exc}")
             continue
@@ -328,7 +388,16 @@ def distinct_choosers_by_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Exact distinct graduates per degree level and reason category, merged from the
     graduate keys kept at the choices-rollup grain."""
     state = published(spark, sf_dir, CHOICES_STATE)
-    return merge_distinct(state, ["jenjang", "kategori_pertanyaan"], "count_alumni_unik")
+    return merge_distinct(_with_choice_labels(Warehouse.of(spark, sf_dir), state), ["jenjang", "kategori_pertanyaan"],
+                          "count_alumni_unik")
+
+
+def approx_choosers_from_rollup(spark: SparkSession, sf_dir: str,
+                                by: Sequence[str] = ("jenjang", "kategori_pertanyaan")) -> DataFrame:
+    """Estimated distinct graduates who ticked a reason, by any labels of the choices rollup,
+    merged from the sketches stored at its grain (standard error 0.65%)."""
+    state = published(spark, sf_dir, CHOICES_SKETCH)
+    return merge_sketches(_with_choice_labels(Warehouse.of(spark, sf_dir), state), list(by), "approx_alumni_unik")
 
 
 # -- Oracle SQL ----------------------------------------------------------------------

@@ -241,11 +241,16 @@ DIMENSION_TABLES = tuple(name for name in SCHEMAS if name.startswith("dim_"))
 # same batch), so a repeat can be dropped by key alone.
 COPIES_BY_KEY = FACT_TABLES + ("dim_alumni",)
 
+# Keys that every fact row holds.
+ALWAYS_FILLED = ("id_alumni", "id_waktu")
+
 # Dimensions whose size does not grow with the responses: the snapshot calendar, the
 # programme list, answer-option lists, indicators and the further-study list.
 FIXED_SIZE_TABLES = ("dim_waktu", "dim_prodi", "dim_status_alumni", "dim_kesesuaian_bidang",
                      "dim_indikator_evaluasi", "dim_studi_lanjut")
 
-# What a weekly load writes: new rows of the first tables, all rows of the others.
+# What a weekly load writes: new rows of the first tables, changed and new rows of the second,
+# all rows of the others.
 LOADED_ROWS = ("fact_survei_alumni", "dim_alumni")
-LOADED_WHOLE = ("dim_prodi", "dim_perusahaan", "dim_wirausaha", "dim_studi_lanjut", "dim_waktu")
+LOADED_CHANGES = ("dim_prodi", "dim_perusahaan", "dim_wirausaha")
+LOADED_WHOLE = ("dim_studi_lanjut", "dim_waktu")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+import json
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from alumstar.sources.schemas import (
-    COPIES_BY_KEY, FIXED_SIZE_TABLES, KEYS, LOAD_SCHEMAS, LOADED_ROWS, LOADED_WHOLE, SCHEMAS,
+    COPIES_BY_KEY, FIXED_SIZE_TABLES, KEYS, LOAD_SCHEMAS, LOADED_CHANGES, LOADED_ROWS, LOADED_WHOLE, SCHEMAS,
 )
 
 
@@ -76,6 +77,11 @@ def drop_repeats(df: DataFrame, key: str | None = None) -> DataFrame:
     return df.dropDuplicates([key]) if key else df.dropDuplicates()
 
 
+def apply_changed_rows(table: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``table`` with the rows of ``changed`` in place of those with the same ``key``, or added."""
+    return table.join(changed.select(key), key, "left_anti").select(*table.columns).unionByName(changed)
+
+
 class Warehouse:
     """The warehouse tables under one folder, each read once with its declared schema.
 
@@ -84,14 +90,16 @@ class Warehouse:
     broadcasting: it counts the table's rows (a bound on any filtered or de-duplicated
     form of it) against ``broadcast_rows``.
 
-    With ``clean_root`` (where the clean-load job publishes), a table whose clean copy was
+    With ``clean_root`` (where a clean-load job publishes), a table whose clean copy was
     published for the current data version is read from that copy: already free of
-    repeats, so no de-duplication shuffle runs, and facts there are partitioned by
-    snapshot, so snapshot slices prune partitions.
+    repeats, so no de-duplication shuffle runs. Facts there are partitioned by snapshot, so
+    snapshot slices prune partitions, or kept in buckets by graduate, so joins and
+    aggregates on the graduate need no shuffle.
 
     ``loads`` are the folders of weekly loads made since, oldest first. Their new responses
-    and graduates are read together with those under ``root``; of the dimensions a load
-    writes as a whole, the newest one counts.
+    and graduates are read together with those under ``root``. Of the versioned dimensions a
+    load holds the rows it changed or added, which replace those with the same key; of those
+    it writes as a whole, the newest one counts.
     """
 
     def __init__(self, spark: SparkSession, root: str, broadcast_rows: int | None = None,
@@ -105,8 +113,7 @@ class Warehouse:
         self.broadcast_bytes = int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
         self.clean_root = clean_root
         self._tables: dict[str, DataFrame] = {}
-        self._clean: dict[str, str | None] = {}
-        self._pinned: dict[str, DataFrame] = {}
+        self._clean: dict[str, DataFrame | None] = {}
         self._rows: dict[str, int] = {}
         self._bytes: dict[str, dict[str, int]] = {}
 
@@ -130,9 +137,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             schema = SCHEMAS.get(name) or LOAD_SCHEMAS[name]
-            more = [f"{folder}/{name}.parquet" for folder in self.loads] if name in LOADED_ROWS else []
-            parts = [read_table(self.spark, path, schema, name) for path in (self.path(name), *more)]
-            self._tables[name] = reduce(DataFrame.unionAll, parts)
+            first, *more = [read_table(self.spark, path, schema, name) for path in self._paths(name)]
+            if name in LOADED_CHANGES and more:
+                numbered = [part.withColumn("__load", F.lit(n)) for n, part in enumerate(more)]
+                last = F.max_by(F.struct(*schema.fieldNames()), "__load")
+                changed = reduce(DataFrame.unionAll, numbered).groupBy(KEYS[name]).agg(last.alias("__row")).select("__row.*")
+                self._tables[name] = apply_changed_rows(first, changed, KEYS[name])
+            else:
+                self._tables[name] = reduce(DataFrame.unionAll, more, first)
         return self._tables[name]
 
     def clean(self, name: str, where=None) -> DataFrame:
@@ -142,9 +154,6 @@ class Warehouse:
         agree in every column, so this is the same as filtering afterwards but shuffles
         fewer rows.
         """
-        pinned = self._pinned.get(name)
-        if pinned is not None:
-            return where(pinned) if where is not None else pinned
         copy = self.clean_copy(name)
         if copy is not None:
             return where(copy) if where is not None else copy
@@ -153,43 +162,55 @@ class Warehouse:
             df = where(df)
         return drop_repeats(df, KEYS[name]) if name in COPIES_BY_KEY else df
 
-    def pin(self, name: str) -> DataFrame:
-        """De-duplicate ``name`` once and keep the rows as Parquet in the shared folder.
-
-        Several jobs built on this warehouse then read only the columns they use, instead of
-        each shuffling the whole table again, and a lost executor never forces the
-        de-duplication to be repeated."""
-        from alumstar.session import store_root
-        from alumstar.sources.sinks import write_table
-
-        if name not in self._pinned:
-            location = write_table(self.clean(name), f"{store_root(self.spark, self)}/pinned/{uuid.uuid4().hex}")
-            self._pinned[name] = self.spark.read.schema(SCHEMAS[name]).parquet(location)
-        return self._pinned[name]
-
     def clean_copy(self, name: str) -> DataFrame | None:
         """The published clean copy of ``name`` for the current data version, if any."""
         if self.clean_root is None or name not in COPIES_BY_KEY:
             return None
         if name not in self._clean:
-            from alumstar.sources.sinks import latest_publication
+            from alumstar.sources.sinks import latest_publication, read_buckets
 
             record = latest_publication(self.spark, self.clean_root, name)
             version = self.table("dim_waktu").agg({"tanggal_refresh": "max"}).first()[0]
-            current = record is not None and record["data_version"] == version
-            self._clean[name] = record["location"] if current else None
-        location = self._clean[name]
-        if location is None:
-            return None
-        schema = SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+            if record is None or record["data_version"] != version:
+                self._clean[name] = None
+            else:
+                schema = SCHEMAS[name]
+                stored = (read_buckets(self.spark, record["location"], record["buckets"]) if record["buckets"]
+                          else self.spark.read.schema(schema).parquet(record["location"]))
+                self._clean[name] = stored.select(*schema.fieldNames())
+        return self._clean[name]
+
+    def _paths(self, name: str) -> list[str]:
+        """The folders or files that hold ``name``: the warehouse's, then those of the loads."""
+        more = self.loads if name in LOADED_ROWS or name in LOADED_CHANGES else ()
+        return [self.path(name), *[f"{folder}/{name}.parquet" for folder in more]]
+
+    def _measured(self, name: str, kind: str, measure: DataFrame) -> dict[str, int]:
+        """The one row of ``measure``, counts over the table ``name``, stored for later sessions.
+
+        It is stored under a digest of the table's file names, lengths and times, so a table
+        whose files changed is measured again.
+        """
+        from alumstar.session import store_root
+        from alumstar.sources.files import create_text, list_files, read_text
+
+        files = [file for path in self._paths(name) for file in list_files(self.spark, path)]
+        digest = hashlib.sha1(repr(files).encode()).hexdigest()
+        path = f"{store_root(self.spark, self)}/statistics/{name}/{kind}-{digest}.json"
+        if list_files(self.spark, path):
+            stored = read_text(self.spark, path)
+            if stored:
+                return json.loads(stored)
+        found = {c: int(n) for c, n in measure.first().asDict().items()}
+        create_text(self.spark, path, json.dumps(found))
+        return found
 
     def rows(self, name: str) -> int:
         if name not in self._rows:
             if name in FIXED_SIZE_TABLES:
                 self.column_bytes(name)
             else:
-                self._rows[name] = self.table(name).count()
+                self._rows[name] = self._measured(name, "rows", self.table(name).agg(F.count(F.lit(1)).alias("rows")))["rows"]
         return self._rows[name]
 
     def small(self, name: str) -> bool:
@@ -197,16 +218,16 @@ class Warehouse:
         return self.rows(name) <= self.broadcast_rows
 
     def column_bytes(self, name: str) -> dict[str, int]:
-        """Total bytes of each column's values (as text), measured once per warehouse
-        object with the row count. Growing tables are counted first and measured only when within the
-        row bound; fixed-size tables are measured and counted in one pass."""
+        """Total bytes of each column's values (as text), measured with the row count once for
+        each state of the table's files. Growing tables are counted first and measured only when
+        within the row bound; fixed-size tables are measured and counted in one pass."""
         if name not in self._bytes:
             df = self.table(name)
-            sizes = df.agg(F.count(F.lit(1)).alias("__rows"),
-                           *[F.coalesce(F.sum(F.length(F.col(c).cast("string"))), F.lit(0)).alias(c)
-                             for c in df.columns]).first()
-            self._bytes[name] = {c: int(sizes[c]) for c in df.columns}
-            self._rows[name] = int(sizes["__rows"])
+            sizes = self._measured(name, "bytes", df.agg(
+                F.count(F.lit(1)).alias("__rows"),
+                *[F.coalesce(F.sum(F.octet_length(F.col(c).cast("string"))), F.lit(0)).alias(c) for c in df.columns]))
+            self._rows[name] = sizes.pop("__rows")
+            self._bytes[name] = sizes
         return self._bytes[name]
 
     def fits(self, name: str, columns) -> bool:

@@ -1,6 +1,7 @@
 """Campaign reports against their SQL, and results that must follow the tables as they change."""
 
 import datetime as dt
+import os
 import shutil
 
 import duckdb
@@ -35,7 +36,9 @@ def test_matches_sql(spark, request, which, fn, sql):
 
 def test_results_follow_changed_tables(spark, sf_small, tmp_path):
     copy = tmp_path / "warehouse"
-    shutil.copytree(sf_small, copy)
+    copy.mkdir()
+    for file in os.scandir(sf_small):  # contents only: the folder itself may be read-only
+        shutil.copyfile(file.path, copy / file.name)
     build = lambda: (M.outcome_mart(spark, str(copy)).count(),
                      R.rollup_main(spark, str(copy)).agg({"count_alumni": "sum"}).first()[0],
                      H.facts_rekeyed_to_current(spark, str(copy)).count())

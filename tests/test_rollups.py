@@ -98,7 +98,7 @@ def test_failed_rollup_keeps_previous_version(spark, sf_small, monkeypatch):
         publish(spark.read.parquet(rec["location"]), root, name, dt.datetime(2000, 1, 1))
     stale_wait = latest_publication(spark, root, "rollup_wait")
 
-    def broken(wh):
+    def broken(wh, shared):
         raise RuntimeError("made-up failure for the test")
 
     monkeypatch.setitem(RU.BUILDERS, "rollup_wait", broken)
