@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from alumstar.functions.predicates import code_in, normalized_text
 from alumstar.operators.analysis import share_within, top_k_per_group
+from alumstar.operators.components import connected_components
 from alumstar.operators.measures import aggregate, count_rows, maximum, mean, minimum
 from alumstar.plans import sql as S
 from alumstar.plans.model import EMPLOYED, attach, with_graduate, with_programme, with_status
@@ -115,3 +116,34 @@ FROM {S.RESPONSES} f JOIN dim_studi_lanjut t ON f.id_studi_lanjut = t.id_studi_l
 LEFT JOIN {S.GRADUATES} a ON f.id_alumni = a.id_alumni
 GROUP BY 1, 2
 """
+
+
+def merge_duplicate_employers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Employers recorded under several business keys, with one common id.
+
+    Keys that ever had the same name in the same province are one employer, and so are keys
+    joined by a chain of such links. Names compare without regard to case, kinds of dash and
+    blanks. Each key is linked to the least key of its name and province only, so a name that
+    very many keys share gives one link per key, never a pair of keys.
+    """
+    wh = Warehouse.of(spark, sf_dir)
+    name = normalized_text(F.regexp_replace("company_name", r"\p{Pd}", "-"))
+    named = wh.employers.select("id_perusahaan", name.alias("name"), "nama_provinsi")
+    named = named.where("name <> '' and nama_provinsi is not null").distinct()
+    least = named.groupBy("name", "nama_provinsi").agg(F.min("id_perusahaan").alias("least"))
+    links = named.join(least, ["name", "nama_provinsi"]).select("id_perusahaan", "least")
+    roots = connected_components(links)
+    keys = wh.employers.select("id_perusahaan").distinct()
+    merged = keys.join(roots, F.col("id_perusahaan") == F.col("node"), "left").select(
+        "id_perusahaan", F.coalesce("root", "id_perusahaan").alias("merged_id"))
+    sizes = merged.groupBy("merged_id").agg(F.count(F.lit(1)).alias("merged_keys"))
+    return merged.join(sizes, "merged_id").select("id_perusahaan", "merged_id", "merged_keys")
+
+
+MERGE_DUPLICATE_EMPLOYERS_SQL = r"""
+WITH RECURSIVE named AS (SELECT DISTINCT id_perusahaan AS k, nama_provinsi AS province,
+    trim(regexp_replace(regexp_replace(lower(company_name), '\p{Pd}', '-', 'g'), '[\s\x{0B}\x{85}\p{Z}]+', ' ', 'g')) AS name FROM dim_perusahaan),
+links AS (SELECT DISTINCT a.k, b.k AS other FROM named a JOIN named b USING (name, province) WHERE name <> ''),
+reach AS (SELECT DISTINCT k, k AS other FROM named UNION SELECT r.k, l.other FROM reach r JOIN links l ON r.other = l.k)
+SELECT k AS id_perusahaan, min(other) AS merged_id, count(*) AS merged_keys FROM reach GROUP BY k
+"""

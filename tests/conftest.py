@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from alumstar.session import build_session
-from alumstar.sources.schemas import SCHEMAS
+from alumstar.sources.schemas import LOAD_SCHEMAS, SCHEMAS
 
 
 def data_root() -> str:
@@ -49,7 +49,7 @@ def sf_odd() -> str:
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in (*SCHEMAS, "dim_ump"):
+    for name in (*SCHEMAS, *LOAD_SCHEMAS):
         path = os.path.join(sf_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
