@@ -7,7 +7,7 @@ the longest text and never the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,14 @@ _SALT = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.u
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+def unused(columns: Iterable[str], name: str) -> str:
+    """``name``, lengthened until none of ``columns`` has it."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for consecutive runs of texts; null reads as empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 
 import html as entities
 import numpy as np
@@ -35,11 +36,48 @@ def test_word_statistics():
         assert [int(c[k]) for c in got] == want
 
 
-def test_kneser_ney_sums_to_one():
-    codes, counts = np.unique(np.random.default_rng(1).integers(0, 1 << 24, 4000) & 0x0C30C3, return_counts=True)
-    model = perplexity.KneserNey.fit(codes, counts)
-    context = np.uint32(codes[7] >> 6 << 6)
-    assert np.exp(model.log_probabilities(context + np.arange(64, dtype=np.uint32))).sum() == pytest.approx(1)
+def test_kneser_ney_equals_a_plain_version(spark):
+    # Few letters, so that contexts recur; the model leaves rare sequences to shorter ones.
+    rows = texts(40, "aab c", 200)
+    docs = spark.createDataFrame([(t,) for t in rows], "text string").repartition(3)
+    counted = {(r.context << 8) + e.symbol: e.n for r in perplexity.count_sequences(docs).collect() for e in r.next}
+    own = Counter(int.from_bytes(t[i:i + 6].encode()) for t in rows for i in range(len(t) - 5))
+    assert counted == own
+    for least in (1, 12):
+        total = Counter()
+        for code, n in own.items():
+            total[code >> 8] += n
+        listed = {c: n for c, n in own.items() if n >= least}
+        levels = [listed]  # shorter sequences count the distinct bytes before them
+        for k in range(5, 0, -1):
+            levels.insert(0, Counter(c & ((1 << 8 * k) - 1) for c in levels[0]))
+
+        def discount(k, n):
+            of = [max(1, sum(m == i for m in (own if k == 5 else levels[k]).values())) for i in (1, 2, 3, 4)]
+            y = of[0] / (of[0] + 2 * of[1])
+            i = min(n, 3)
+            return min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), (0.95, 1.9, 2.8)[i - 1])
+
+        def chance(k, code):
+            if k < 0:
+                return 1 / 256
+            inner = chance(k - 1, code & ((1 << 8 * k) - 1))
+            same = {c: n for c, n in levels[k].items() if c >> 8 == code >> 8}
+            if not same:
+                return inner
+            whole = total[code >> 8] if k == 5 else sum(same.values())
+            taken = sum(n - discount(k, n) for n in same.values())
+            here = same.get(code, 0)
+            return (here - discount(k, here) if here else 0) / whole + (1 - taken / whole) * inner
+
+        keys = lambda d: np.array(list(d), np.uint64)
+        counts = lambda d: np.array(list(d.values()))
+        model = perplexity.KneserNey.fit(keys(listed), counts(listed), keys(total), counts(total),
+                                         [sum(n == i for n in own.values()) for i in (1, 2, 3, 4)])
+        asked = [*list(own)[:60], int.from_bytes(b"zzzzzz"), int.from_bytes(b"zaab a")]
+        assert np.allclose(np.exp(model.log_probabilities(keys(asked))), [chance(5, c) for c in asked], rtol=1e-4)
+        after = np.array([(list(own)[0] >> 8 << 8) + b for b in range(256)], np.uint64)
+        assert np.isclose(np.exp(model.log_probabilities(after)).sum(), 1, atol=1e-3)
 
 
 def test_xxh64_of_spans():

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from alumstar.llm import byte_bpe, language_id, license_scan, main_text, packing, perplexity, personal_data, simhash, sketches
+from alumstar.llm import byte_bpe, language_id, license_scan, main_text, packing, perplexity, personal_data, repeated_passages, simhash, sketches
 from tests.conftest import data_root
 
 
@@ -24,6 +24,7 @@ OPERATORS = {
     "tokens": tokenize,
     "batches": packing.pack_documents,
     "personal data": personal_data.add_spans,
+    "repeated passages": repeated_passages.remove_repeated_passages,
     "main text": lambda d: main_text.extract_main_text(d, "text", "main"),
 }
 SCHEMA = "doc_id bigint, text string, lang string, kept string, spans int, lower int, n_words string"
@@ -36,10 +37,23 @@ def test_odd_rows(spark, name):
     rows = [(1, None, None, "k", 1, 1, "x"), (2, "", "en", "k", 1, 1, "x"), same, same, (None, "null id", "fr", None, 1, 1, None),
             (5, " \n\t ", "fr", "k", 1, 1, "x"), (6, "…—", "fr", "k", 1, 1, "x"), (7, "x", None, "k", 1, 1, "x")]
     rows.append((8, "<p>" + "word " * 1500, "en", "k", 1, 1, "x"))
-    assert OPERATORS[name](spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
+    named = {c: F.lit(1) for c in ("centre", "spread", "_band", "_of", "rank", "id", "hash")}
+    assert OPERATORS[name](spark.createDataFrame(rows, SCHEMA).withColumns(named)).count() == len(rows)
     assert OPERATORS[name](spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_words_out_of_order_and_litter_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_root()}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    labels = spark.read.parquet(f"{data_root()}/sf0.1/labels.parquet").where("quality = 1 and toxic = 0")
+    long = docs.join(labels, "doc_id").where("length(text) > 3000").orderBy("doc_id").limit(60)
+    mixed = long.select(-F.col("doc_id") - 1, F.array_join(F.shuffle(F.split("text", r"\s+"), 7), " "), "lang")
+    marks = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.substring(F.lit(".,;:!?-()[]{}/" * 3), 1 + (i * i) % 31, 1 + i % 6)), " ")
+    litter = long.select(-F.col("doc_id") - 10**6, marks, "lang").distinct().limit(5)
+    kept = perplexity.apply_quality_rules(docs.union(mixed).union(litter)).where("kept").select("doc_id").toPandas().doc_id
+    assert (kept < -10**5).sum() == 0
+    assert ((kept < 0) & (kept > -10**5)).sum() <= 20
+
+
 def test_every_labelled_language_is_learned(spark):
     # Made-up languages, each with words of its own.
     word = lambda k, n: chr(97 + k % 26) * 2 + chr(97 + k // 26) + "xyzvw"[n % 5] * 2
