@@ -3,8 +3,8 @@
 Each prefix keys a stripe, the counter of the words that follow it. Tasks build stripes for
 their own texts and send each as one row; stripes of a prefix are then merged elementwise. One
 structure so gives the extensions of a prefix with their counts, its total, and its most
-frequent extension. The empty prefix counts single words, and each further level only the
-sequences whose prefix and suffix were frequent before, which no frequent phrase escapes. A
+frequent extension. The empty prefix counts single words. Before the stripes of a level travel,
+hashed counts of fixed size tell which of its sequences can't be frequent; those stay behind. A
 long stripe travels in parts by the next word, so no prefix needs a task of its own.
 
 Texts are lower-cased (A-Z) and split at punctuation and line breaks; phrases stay within such
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alumstar.llm.hash_filter import bitmap, contains, places
+from alumstar.llm.hash_filter import bitmap, contains, frequent_places
 from alumstar.llm.text_arrays import blocks, mix, runs, span_hashes
 from alumstar.session import work_root
 
@@ -36,7 +36,9 @@ PARTS = (4096, 16)
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _BLANK = np.isin(np.arange(256), [0x20, 0x09])
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-_STRIPE = "lang string, prefix string, part int, words array<string>, counts array<bigint>, hashes array<int>"
+_STRIPE = "lang string, prefix string, part int, words array<string>, counts array<bigint>"
+#: Bytes of texts whose stripes are combined before they travel.
+BLOCK = 4 << 20
 
 
 def _words(data: np.ndarray, offsets: np.ndarray):
@@ -55,63 +57,76 @@ def _words(data: np.ndarray, offsets: np.ndarray):
     return coded.indices.to_numpy().astype(np.int64), words, span_hashes(text, at[:-1], at[1:]), row, piece
 
 
-def _stripes(level: int, frequent):
-    """Arrow function: the stripes of prefixes of ``level - 1`` words, combined for each batch.
+def _sequences(batch: pa.RecordBatch, level: int, shorter):
+    """For each block of texts: its words, and the sequences of ``level`` words in it.
 
-    ``frequent`` is the filter of frequent sequences one word shorter.
+    Yields (codes, dictionary, word hashes, language codes, languages, positions, hashes). With
+    ``shorter``, the filter of frequent sequences one word shorter, only sequences whose prefix
+    and suffix pass it.
+    """
+    langs = batch.column(0).dictionary_encode()
+    for row0, data, offsets in blocks(batch.column(1), BLOCK):
+        codes, words, hashes, row, piece = _words(data, offsets)
+        _, names, ends = next(blocks(langs.dictionary, 1 << 62))
+        salts = mix(span_hashes(names, ends[:-1], ends[1:]))
+        word_hashes = hashes[codes]
+        at = np.arange(max(len(codes) - level + 1, 0))
+        at = at[(row[at] == row[at + level - 1]) & (piece[at] == piece[at + level - 1])]
+        lang = langs.indices.to_numpy()[row0 + row[at]].astype(np.int64)
+        if shorter is not None:
+            passes = lambda begin: contains(shorter.value, salts[lang] ^ span_hashes(word_hashes, begin, begin + level - 1))
+            known = passes(at) & passes(at + 1)
+            at, lang = at[known], lang[known]
+        yield codes, words, hashes, lang, langs.dictionary, at, salts[lang] ^ span_hashes(word_hashes, at, at + level)
+
+
+def _stripes(level: int, shorter, frequent):
+    """Arrow function: the stripes of prefixes of ``level - 1`` words, combined for each block.
+
+    Sequences that can't be ``frequent`` are left out; those of single words are counted
+    together under a null word, so that the total stays whole.
     """
     parts = PARTS[level > 1]
 
     def build(batches):
         for batch in batches:
-            langs = batch.column(0).dictionary_encode()
-            lang_hash = span_hashes(*(lambda b: (b[1], b[2][:-1], b[2][1:]))(next(blocks(langs.dictionary, 1 << 62)))) if len(langs) else None
-            for row0, data, offsets in blocks(batch.column(1), 8 << 20):
-                codes, words, hashes, row, piece = _words(data, offsets)
-                at = np.arange(len(codes) - level + 1)
-                at = at[(row[at] == row[at + level - 1]) & (piece[at] == piece[at + level - 1])]
-                lang = langs.indices.to_numpy()[row0 + row[at]].astype(np.int64)
-                salt = mix(lang_hash[lang])
+            for codes, words, hashes, lang, names, at, whole in _sequences(batch, level, shorter):
+                often = contains(frequent.value, whole)
                 if level > 1:
-                    word_hashes = hashes[codes]
-                    known = (contains(frequent.value, salt ^ span_hashes(word_hashes, at, at + level - 1))
-                             & contains(frequent.value, salt ^ span_hashes(word_hashes, at + 1, at + level)))
-                    at, lang, salt = at[known], lang[known], salt[known]
+                    at, lang = at[often], lang[often]
                 if not len(at):
                     continue
                 # Number the prefixes, then the (prefix, part, next word) triples.
-                prefix = lang
+                size, prefix = len(words) + 1, lang
                 for k in range(level - 1):
-                    prefix = np.unique(prefix * len(words) + codes[at + k], return_inverse=True)[1]
+                    prefix = np.unique(prefix * size + codes[at + k], return_inverse=True)[1]
                 after = codes[at + level - 1]
                 part = (hashes[after] % np.uint64(parts)).astype(np.int64)
-                _, one, n = np.unique((prefix * parts + part) * len(words) + after, return_index=True, return_counts=True)
+                if level == 1:
+                    after, part = np.where(often, after, size - 1), np.where(often, part, 0)
+                _, one, n = np.unique((prefix * parts + part) * size + after, return_index=True, return_counts=True)
                 begin = np.flatnonzero(np.diff(prefix[one] * parts + part[one], prepend=-1))
                 edges = pa.array(np.append(begin, len(one)).astype(np.int32))
                 head = one[begin]
                 named = [words.take(pa.array(codes[at[head] + k])) for k in range(level - 1)]
-                whole = salt[one] ^ span_hashes(hashes[codes], at[one], at[one] + level)
+                following = words.take(pa.array(after[one], mask=after[one] == size - 1))
                 yield pa.RecordBatch.from_arrays([
-                    langs.dictionary.take(pa.array(lang[head])).cast(pa.string()),
+                    names.take(pa.array(lang[head])).cast(pa.string()),
                     pc.binary_join_element_wise(*named, " ") if named else pa.repeat("", len(head)),
                     pa.array(part[head].astype(np.int32)),
-                    pa.ListArray.from_arrays(edges, words.take(pa.array(after[one]))),
-                    pa.ListArray.from_arrays(edges, pa.array(n)),
-                    pa.ListArray.from_arrays(edges, pa.array(places(whole)))],
-                    ["lang", "prefix", "part", "words", "counts", "hashes"])
+                    pa.ListArray.from_arrays(edges, following), pa.ListArray.from_arrays(edges, pa.array(n))],
+                    ["lang", "prefix", "part", "words", "counts"])
 
     return build
 
 
-def merged_stripes(docs: DataFrame, level: int, frequent, least: int) -> DataFrame:
-    """(lang, prefix, part, total, next): merged stripes with their total over all next words,
-    and of these the ones that follow at least ``least`` times, as (word, n, place) structs."""
-    stripes = docs.mapInArrow(_stripes(level, frequent), _STRIPE).repartition("lang", "prefix", "part")
-    entry = F.explode(F.arrays_zip("words", "counts", "hashes")).alias("e")
-    merged = (stripes.select("lang", "prefix", "part", entry)
-              .groupBy("lang", "prefix", "part", F.col("e.words").alias("word"))
-              .agg(F.sum("e.counts").alias("n"), F.first("e.hashes").alias("place")))
-    often = F.when(F.col("n") >= least, F.struct("word", "n", "place"))
+def merged_stripes(docs: DataFrame, level: int, shorter, frequent, least: int) -> DataFrame:
+    """(lang, prefix, part, total, next): merged stripes with their total, and of the next words
+    those that follow at least ``least`` times, as (word, n) structs."""
+    stripes = docs.mapInArrow(_stripes(level, shorter, frequent), _STRIPE).repartition("lang", "prefix", "part")
+    merged = (stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip("words", "counts")).alias("e"))
+              .groupBy("lang", "prefix", "part", F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n")))
+    often = F.when(F.col("word").isNotNull() & (F.col("n") >= least), F.struct("word", "n"))
     return merged.groupBy("lang", "prefix", "part").agg(F.sum("n").alias("total"), F.collect_list(often).alias("next"))
 
 
@@ -123,14 +138,14 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     folder = f"{work_root(spark)}/stripes/{uuid.uuid4().hex}"
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    frequent, levels = None, []
+    shorter, levels = None, []
     for level in range(1, longest + 1):
-        merged_stripes(rows, level, frequent, least).write.parquet(f"{folder}/{level}")
-        stored = spark.read.parquet(f"{folder}/{level}")
-        entries = stored.select("lang", "prefix", F.explode("next").alias("e"))
+        hashes = lambda batch, level=level, shorter=shorter: (found[-1] for found in _sequences(batch, level, shorter))
+        frequent = spark.sparkContext.broadcast(bitmap(frequent_places(rows, hashes, least)))
+        merged_stripes(rows, level, shorter, frequent, least).write.parquet(f"{folder}/{level}")
+        entries = spark.read.parquet(f"{folder}/{level}").select("lang", "prefix", F.explode("next").alias("e"))
         levels.append(entries.select("lang", "prefix", "e.word", F.lit(level).alias("words"), "e.n"))
-        if level < longest:
-            frequent = spark.sparkContext.broadcast(bitmap(entries.select("e.place")))
+        shorter = frequent
     totals = spark.read.parquet(f"{folder}/1").groupBy("lang").agg(F.sum("total").alias("n"))
     return reduce(DataFrame.unionAll, levels), totals
 

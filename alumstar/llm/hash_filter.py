@@ -7,13 +7,15 @@ a corpus fills the bitmap it passes nearly everything: results stay the same, on
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Bits of a hash that choose its place: 2**28 places take 32 MB.
-BITS = 28
+#: Bits of a hash that choose its place: 2**29 places take 64 MB.
+BITS = 29
 _CHUNK_BITS = 20  # places whose bits one row carries to the driver
 
 
@@ -22,22 +24,40 @@ def places(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def count_places(docs: DataFrame, hashes_of, columns: list[Column]) -> DataFrame:
-    """(place, n): how many of the hashes that ``hashes_of(batch)`` yields fall on each place.
+def place_of(hash_: str) -> Column:
+    """:func:`places` of a bigint column."""
+    return F.shiftrightunsigned(hash_, 64 - BITS).cast("int")
+
 
-    Counts are combined for each batch before the shuffle, and end at 2: more is not told apart.
+def frequent_places(docs: DataFrame, hashes_of, least: int = 2) -> DataFrame:
+    """(place): places on which at least ``least`` of the hashes that ``hashes_of(batch)`` yields fall.
+
+    Counts are combined for each array of hashes before the shuffle.
     """
 
     def partial(batches):
         for batch in batches:
             for hashes in hashes_of(batch):
                 found, n = np.unique(places(hashes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.minimum(n, 2), pa.int32())], ["place", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.minimum(n, least), pa.int32())], ["place", "n"])
+
+    return docs.mapInArrow(partial, "place int, n int").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+class Bitmap:
+    """One bit for each place. It travels compressed, so a small set takes little room anywhere."""
+
+    def __init__(self):
+        self.bits = np.zeros(1 << (BITS - 3), np.uint8)
+
+    def __getstate__(self):
+        return zlib.compress(self.bits, 1)
 
-    return docs.select(*columns).mapInArrow(partial, "place int, n int").groupBy("place").agg(F.sum("n").alias("n"))
+    def __setstate__(self, state):
+        self.bits = np.frombuffer(zlib.decompress(state), np.uint8)
 
 
-def bitmap(found: DataFrame) -> np.ndarray:
+def bitmap(found: DataFrame) -> Bitmap:
     """The bitmap with every ``place`` of ``found`` set, read by :func:`contains`.
 
     Tasks pack their places; at most 2**(BITS - 3) bytes reach the driver.
@@ -58,17 +78,17 @@ def bitmap(found: DataFrame) -> np.ndarray:
 
     def row(chunk, bits):
         return pa.RecordBatch.from_arrays(
-            [pa.array([int(chunk)], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["chunk", "bits"])
+            [pa.array([int(chunk)], pa.int32()), pa.array([zlib.compress(np.packbits(bits), 1)], pa.binary())], ["chunk", "bits"])
 
     by_chunk = found.select("place").repartition(F.shiftright("place", _CHUNK_BITS)).sortWithinPartitions("place")
-    result = np.zeros(1 << (BITS - 3), np.uint8)
+    result = Bitmap()
     size = 1 << (_CHUNK_BITS - 3)
     for r in by_chunk.mapInArrow(pack, "chunk int, bits binary").toLocalIterator():
-        result[r.chunk * size:(r.chunk + 1) * size] |= np.frombuffer(r.bits, np.uint8)
+        result.bits[r.chunk * size:(r.chunk + 1) * size] |= np.frombuffer(zlib.decompress(r.bits), np.uint8)
     return result
 
 
-def contains(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def contains(found: Bitmap, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the set."""
     at = places(hashes)
-    return (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+    return (found.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
