@@ -7,9 +7,9 @@ twice, so cost follows the length of the text.
 
 Kinds: email, ip (four parts up to 255), card (13 to 19 digits, Luhn), phone (+ and 9 to 15
 digits), then account (a number after a cue word), login (a URL with a user name and
-password), secret (a value assigned to a token, key or password) and inner_card (a card number
+password), secret (a value assigned to a token, key or password), inner_card (a card number
 beside other numbers, as an expiry date or an order number, so that the whole run of digits is
-no card). Offsets are code points, end exclusive.
+no card) and iban (a bank account number whose check digits agree). Offsets are code points, end exclusive.
 
 Null or empty text has no spans. Repeated rows are treated alike; an empty table gives an
 empty result. Columns of the input named like an added one are replaced.
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "account", "login", "secret", "inner_card")
+KINDS = (*BASE_KINDS, "account", "login", "secret", "inner_card", "iban")
 ACCOUNT_CUES = ("account", "iban", "passport", "ssn", "konto", "compte", "cuenta")
-SECRET_CUES = ("token", "api_key", "apikey", "password", "secret")
+SECRET_CUES = ("token", "api_key", "apikey", "password", "secret", "bearer")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,7 +40,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"(?:[ ]?(?:no\.?|nr\.?|number|#))?[ ]?[:#]?[ ]?((?:[A-Z]{2}[0-9]{2} [A-Z]{4} )?"
                       r"(?=[A-Z]*+[0-9])[0-9A-Z]++(?:[ -](?=[A-Z]*+[0-9])[0-9A-Z]++)*)(?![A-Za-z])")
 _LOGIN = re.compile(r"[^\s/:@]+:[^\s/@]+@[^\s/\"'<>]+")
-_SECRET = re.compile(r"[\"']?[ ]?[:=][ ]?[\"']?([A-Za-z0-9_+/=-]{8,})")
+#: After a cue and the rest of its name: a quoted value up to its quote, or all up to a blank.
+_SECRET = re.compile(r"(?:[A-Za-z0-9_-]*[\"']?[ ]?[:=][ ]?|(?<=[Bb]earer) |(?<=BEARER) )(?:\"([^\"\n]{6,})\"|'([^'\n]{6,})'|[\"']?([^\s\"'<>]{7,}[^\s\"'<>.,;:!?)]))")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])")
 _SPLIT = re.compile(r"[ -]")
 #: Fewest digits of a card number's groups, but for the last.
 _CARD_GROUP = 4
@@ -56,6 +58,12 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_iban(number: str) -> bool:
+    """Check digits of an international bank account number: it leaves 1 when divided by 97."""
+    number = number.replace(" ", "")
+    return len(number) >= 15 and int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
 def _inner_cards(run: str, start: int) -> list[tuple[str, int, int]]:
     """Card numbers made of neighbouring groups of a run of digits that begins at ``start``.
 
@@ -97,6 +105,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     done = dict.fromkeys(("email", "ip", "card", "phone"), 0)  # where each kind may start again
     for at, anchor in _anchors().iter(text):
         if anchor == "digit":
+            if at > 1 and text[at - 1].isupper() and text[at - 2].isupper() and not text[at - 3:at - 2].isalnum():
+                if (number := _IBAN.match(text, at - 2)) and _is_iban(number[0]):
+                    spans.append(("iban", at - 2, number.end()))
             if at >= done["card"]:
                 run = _CARD.match(text, at)
                 done["card"] = run.end() if run else at + 1
@@ -127,8 +138,9 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if login := _LOGIN.match(text, at + 1):
                 spans.append(("login", at + 1, login.end()))
         elif value := (_ACCOUNT if anchor == "account" else _SECRET).match(text, at + 1):
-            if len(value[1]) >= 6 and any(c.isdigit() for c in value[1]):
-                spans.append((anchor, value.start(1), value.end(1)))
+            group = value.lastindex
+            if len(value[group]) >= 6 and any(c.isdigit() for c in value[group]):
+                spans.append((anchor, value.start(group), value.end(group)))
     return sorted(spans, key=lambda s: (_KIND_ORDER[s[0]], s[1]))
 
 
