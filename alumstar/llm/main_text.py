@@ -4,7 +4,9 @@ A page is read as words and tags. Words score positive and tags negative, with w
 from pages whose authors mark the main text themselves (<article> or <main>); one linear scan
 finds the contiguous region with the highest sum. Elements that never hold main text (menus,
 footers, forms, adverts, scripts, reader comments ...) score against a region and are left out
-of its text. Blocks are joined in page order by one line break.
+of its text. Some are known by their class or id only; such a name counts for nothing on a
+paragraph or heading, on the outermost <article>, or on an element that holds the page's <h1> or
+nearly all of its words. Blocks are joined in page order by one line break.
 
 Null, empty or text-free pages give an empty text. Unclosed and stray tags are tolerated. At
 most ``LABELLED_PAGES`` pages are used to learn the weights; without any, fixed weights
@@ -35,6 +37,7 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _SIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 #: Elements of running text, where a link is part of a sentence.
 _PROSE = {"p", "blockquote", "dd", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6"}
+_UNNAMED = {"html", "body", *_PROSE}
 _SIDE_NAMES = re.compile(
     r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|banner|breadcrumbs?|comment\w*|complementary|consent|contentinfo|cookies?"
     r"|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
@@ -50,13 +53,16 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
     """
     blocks, parts, features = [], [], Counter()
     open_: list[tuple[str, bool]] = []  # (name, whether it starts a side element)
-    side = landmark = 0
+    side = landmark = named = 0
+    within: list[int] = []  # elements around the text that only their names put beside the main text
+    held, whole = Counter(), set()  # words in such elements, and those that hold the main text after all
 
     def close_block() -> None:
         nonlocal parts, features
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, side > 0, landmark > 0, features))
+            blocks.append((text, side > 0, landmark > 0, features, tuple(within)))
+            held.update(dict.fromkeys([0, *within], len(text.split())) if not side else ())
             features = Counter()
         parts = []
 
@@ -81,7 +87,9 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
             if any(n == name for n, _ in open_):
                 while open_:
                     was, marked = open_.pop()
-                    side -= marked
+                    side -= marked is True
+                    if marked is None:
+                        within.pop()
                     landmark -= was in _LANDMARKS
                     if was == name:
                         break
@@ -92,16 +100,24 @@ def read_blocks(page: str) -> list[tuple[str, bool, bool, Counter]]:
         if name in _RAW:
             at = _RAW[name].search(page, at).end()
         elif name not in _VOID:
-            marked = name in _SIDE or name not in ("html", "body") and bool(_SIDE_NAMES.search(tag[3])) or (
-                not landmark and (name == "header" or bool(_HEADER_NAMES.search(tag[3]))))
-            if name in _LANDMARKS and not marked and side and not landmark:
-                open_, side = [(n, False) for n, _ in open_], 0  # an unclosed menu or a form around the whole page
-            side += marked
+            marked = name in _SIDE or not landmark and (name == "header" or bool(_HEADER_NAMES.search(tag[3])))
+            if not marked and name not in _UNNAMED and _SIDE_NAMES.search(tag[3]) and (
+                    landmark or within or name not in _LANDMARKS):
+                marked = None
+                named += 1
+                within.append(named)
+            if name == "h1" and not side:
+                whole.update(within)
+            if name in _LANDMARKS and marked is False and side and not landmark:
+                # An unclosed menu or a form around the whole page.
+                open_, side = [(n, None if m is None else False) for n, m in open_], 0
+            side += marked is True
             landmark += name in _LANDMARKS
             open_.append((name, marked))
     add(page[at:])
     close_block()
-    return blocks
+    whole.update(k for k, words in held.items() if words > 0.9 * held[0])
+    return [(text, beside or not whole.issuperset(names), inside, found) for text, beside, inside, found, names in blocks]
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
