@@ -52,9 +52,16 @@ def likeness(a: str, b: str) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(shared / total)
 
 
-def containment(a: str, b: str) -> Column:
-    """Estimated share of the shingles of ``a`` that ``b`` has too."""
-    return F.when(F.size(a) == 0, (F.size(b) == 0).cast("double")).otherwise(F.size(F.array_intersect(a, b)) / F.size(a))
+def containment(a: str, b: str, fraction: float = FRACTION) -> Column:
+    """Estimated share of the shingles of ``a`` that ``b`` has too.
+
+    NULL where the sketches can't tell: all hashes of a short ``a`` are above the threshold, and
+    ``b``, which keeps such a hash only if it is short too, lacks the least of them.
+    """
+    threshold = int(-(2**63) + fraction * 2**64)
+    shared = F.size(F.array_intersect(a, b))
+    return (F.when(F.size(a) == 0, (F.size(b) == 0).cast("double"))
+            .when((F.get(a, F.lit(0)) < threshold) | (shared > 0), shared / F.size(a)))
 
 
 def fingerprint(sketch: str) -> Column:
