@@ -13,7 +13,10 @@ from typing import NamedTuple
 LICENSES = [
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: (?:version |v)?2(?: 0)?)?"),
+    ("apache-2.0", "apache", r"apache 2 0"),
+    ("apache", "apache", r"apache (?:software )?licen[sc]e (?:version |v)?1 0"),
     ("mit", "licen", r"(?:mit|expat)(?: x11)? licen[sc]e"),
+    ("mit", "licen", r"mit licen[sc]ed"),
     ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause)(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause)(?: licen[sc]e)?"),
@@ -29,7 +32,12 @@ LICENSES = [
     ("gpl-2.0", "general", r"(?:gnu )?general public licen[sc]e (?:version |v)?2(?: 0)?(?: or later)?"),
     ("gpl-3.0", "general", r"(?:gnu )?general public licen[sc]e (?:version |v)?3(?: 0)?(?: or later)?"),
     ("gpl", "general", r"(?:gnu )?general public licen[sc]e"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?v?2 1(?: or later)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl ?v?3(?: 0)?(?: or later)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl ?v?2(?: 0)?(?: or later)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl ?v?3(?: 0)?(?: or later)?"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version |v)?1 [123])?"),
+    ("mpl", "mozilla", r"mozilla public licen[sc]e (?:version |v)?1 0"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v)?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: (?:version |v)?2 0)?"),
     ("epl-1.0", "eclipse", r"eclipse public licen[sc]e (?:version |v)?1 0"),
@@ -62,7 +70,8 @@ LICENSES = [
     ("cc-by-nc", "cc", r"cc by nc(?: [1234] [05])?"),
     ("cc-by-nd", "cc", r"cc by nd(?: [1234] [05])?"),
     ("cc-by-sa", "cc", r"cc by sa(?: [1234] [05])?"),
-    ("cc-by-4.0", "cc", r"cc by [1234] [05]"),
+    ("cc-by-4.0", "cc", r"cc by 4 0"),
+    ("cc-by", "cc", r"cc by [123] [05]"),
     ("cc-by-nc-nd", "deriv", r"creative commons attribution non ?commercial no ?deriv\S*(?: [1234] [05])?"),
     ("cc-by-nc-sa", "alike", r"creative commons attribution non ?commercial share ?alike(?: [1234] [05])?"),
     ("cc-by-nc", "commercial", r"creative commons attribution non ?commercial(?: [1234] [05])?"),
@@ -73,7 +82,7 @@ LICENSES = [
 ]
 #: Identifiers that texts write out in words of their own, as in "SPDX-License-Identifier: MIT".
 IDENTIFIER_WORDS = {"public-domain": None}
-#: Paths of licence pages, as words.
+#: Paths of licence pages, and opening words of licence texts.
 PAGES = [
     ("apache-2.0", "apache", r"apache org licenses license 2 0"),
     ("gpl", "gnu", r"gnu org licen[sc]es(?: old licen[sc]es)? gpl(?: [23] 0)?"),
@@ -88,7 +97,10 @@ PAGES = [
     ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc [1234] [05]"),
     ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa [1234] [05]"),
     ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd [1234] [05]"),
-    ("cc-by-4.0", "creativecommons", r"creativecommons org licenses by [1234] [05]"),
+    ("cc-by-4.0", "creativecommons", r"creativecommons org licenses by 4 0"),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by [123] [05]"),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
 ]
 #: Plain phrases whose every place counts, whatever surrounds it.
 PHRASES = [("cc-by", "cc", "cc by"), ("gpl", "general", "general public license"), ("reserved", "reserved", "all rights reserved")]
@@ -97,7 +109,8 @@ _GRANT = (r"(?:(?:re)?(?:licen[sc]ed|released|distributed|published|shared)|avai
           r" (?:under|by|through)(?: the)?(?: terms of)?(?: the)?(?: an?)? ")
 _FILE = r"see (?:the )?(?:accompanying )?(?:file )?(?:licen[sc]e|copying)(?: txt)? for(?: the)? "
 #: Cues of which every rule's match holds one; texts without any are never searched.
-CUES = ("licen", "reserved", "cc0", "cc by", "public domain", "creative commons", "creativecommons", "mozilla", "bsd", "mit no attribution")
+CUES = ("licen", "reserved", "cc0", "cc by", "public domain", "creative commons", "creativecommons", "mozilla", "bsd", "mit no attribution",
+        "gpl", "apache", "hereby granted", "redistribution and use")
 
 
 class Rule(NamedTuple):

@@ -26,8 +26,8 @@ _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: First words of all rules.
 _OPENINGS = (
     "affero all apache artistic available berkeley boost bsd business cc cc0 common covered creative creativecommons dedicated distributed do"
-    " eclipse elastic european expat free freebsd general gnu ibm in isc lesser library licence licenced licensed microsoft mit modified"
-    " mozilla new open openssl opensource original php provided published python redistributed released relicenced relicensed republished"
+    " eclipse elastic european expat free freebsd general gnu gpl gpl2 gpl3 gplv2 gplv3 ibm in isc lesser lgpl lgpl2 lgpl3 lgplv2 lgplv3 library licence licenced licensed microsoft mit modified"
+    " mozilla new open openssl opensource original permission php provided published python redistributed redistribution released relicenced relicensed republished"
     " rereleased reserved reshared revised ruby see server shared sil simplified spdx the unlicence unlicense zlib").split()
 
 
