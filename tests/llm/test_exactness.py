@@ -12,9 +12,10 @@ import pytest
 import tiktoken
 import xxhash
 
-from alumstar.llm import (byte_bpe, chat_format, components, language_id, license_rules, license_scan, main_text, packing, perplexity, personal_data,
+from alumstar.llm import (byte_bpe, chat_format, language_id, license_rules, license_scan, main_text, packing, perplexity, personal_data,
                           simhash, sketches)
 from alumstar.llm.text_arrays import blocks
+from alumstar.operators.components import connected_components
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,7 +94,7 @@ def test_near_links_are_complete(spark):
     seeds = rng.integers(0, 2**62, 40)
     prints = sorted({int(s) ^ (1 << int(a)) ^ (1 << int(b)) for s in seeds for a, b in rng.integers(0, 62, (9, 2))})
     links = simhash.close_links(spark.createDataFrame(list(enumerate(prints)), "node bigint, print bigint"), 4, tile_rows=16)
-    roots = {r.node: r.root for r in components.connected_components(links).collect()}
+    roots = {r.node: r.root for r in connected_components(links).collect()}
     parent = list(range(len(prints)))
     for i, a in enumerate(prints):
         for j in range(i):
@@ -105,7 +106,7 @@ def test_near_links_are_complete(spark):
 
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (101, 100), (5, 5)], "a bigint, b bigint")
-    assert {(r.node, r.root) for r in components.connected_components(chain).collect()} == {(k, 0) for k in range(1, 61)} | {(101, 100)}
+    assert {(r.node, r.root) for r in connected_components(chain).collect()} == {(k, 0) for k in range(1, 61)} | {(101, 100)}
 
 
 def test_tokens_equal_tiktoken():
@@ -159,6 +160,20 @@ def test_cards_beside_other_numbers(text, redacted):
     assert personal_data.redact(text) == redacted
 
 
+@pytest.mark.parametrize("text, redacted", [  # credentials and accounts made up for the test
+    ("password = 'Tr0ub4dor&3xyz'", "password = '[SECRET]'"),
+    ("password: pa$$word1234, then", "password: [SECRET], then"),
+    ("aws_secret_access_key=abc/DEF+123456", "aws_secret_access_key=[SECRET]"),
+    ("Authorization: Bearer abc.DEF-123456", "Authorization: Bearer [SECRET]"),
+    ("pay GB82 WEST 1234 5698 7654 32 now", "pay [IBAN] now"),
+    ("DE89370400440532013000.", "[IBAN]."),
+    ("DE88370400440532013001.", "DE88370400440532013001."),
+    ("the secret of 12345678 words", "the secret of 12345678 words"),
+])
+def test_whole_secrets_and_accounts_go(text, redacted):
+    assert personal_data.redact(text) == redacted
+
+
 def test_bucket_lengths_are_optimal():
     lengths, counts = np.array([3, 9, 17, 30, 41, 64]), np.array([5, 1, 7, 2, 9, 1])
     padded = lambda chosen: sum(n * min(c for c in chosen if c >= x) for x, n in zip(lengths, counts))
@@ -243,7 +258,11 @@ def test_every_spelling_of_a_licence_is_found(spark):
     written = {"Released under BSD-3-Clause": "bsd-3-clause", "MIT No Attribution": "mit-0", "https://mozilla.org/MPL/2.0/": "mpl-2.0",
                "creativecommons.org/publicdomain/zero/1.0": "cc0-1.0", "Expat License": "mit",
                "Creative Commons Attribution-Noncommercial-Share Alike 3.0": "cc-by-nc-sa",
-               "Creative Commons Attribution-Noncommercial-No Derivative Works 3.0": "cc-by-nc-nd"}
+               "Creative Commons Attribution-Noncommercial-No Derivative Works 3.0": "cc-by-nc-nd",
+               "CC BY 3.0": "cc-by", "CC BY 4.0": "cc-by-4.0", "Apache License, Version 1.0": "apache", "Apache-2.0": "apache-2.0",
+               "Mozilla Public License 1.0": "mpl", "GPLv3": "gpl-3.0", "GNU GPL v3": "gpl-3.0", "LGPL v2.1": "lgpl-2.1", "MIT licensed": "mit",
+               "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+               "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd"}
     found = license_scan.scan_licenses(spark.createDataFrame([(x,) for x in written], "text string")).collect()
     assert {r.text: [d.label for d in r.licenses] for r in found} == {x: [label] for x, label in written.items()}
 
@@ -258,6 +277,13 @@ def test_sketches_estimate_and_merge(spark):
     assert row[0] == 1 and row[1] == pytest.approx(0.15, abs=0.04) and row[2] == 1 and row[3]
 
 
+def test_containment_of_short_excerpts_is_right_or_unknown(spark):
+    rows = [(" ".join(f"t{k}w{i}" for i in range(100, 108)), " ".join(f"t{k}w{i}" for i in range(600))) for k in range(200)]
+    docs = sketches.add_sketch(sketches.add_sketch(spark.createDataFrame(rows, "a string, b string"), "a", "x"), "b", "y")
+    found = [r[0] for r in docs.select(sketches.containment("x", "y")).collect()]
+    assert set(found) == {1.0, None} and found.count(1.0) > 100
+
+
 def test_main_text_leaves_the_surroundings_out():
     page = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><nav><a>menu one two</a></nav><article class='post'><h1>Big "
             "&amp; small</h1><p>One  two <b>three</b> four five.<div class='ad'>Buy now</div><p>Six seven eight nine.</p></article>"
@@ -265,6 +291,17 @@ def test_main_text_leaves_the_surroundings_out():
     assert main_text.main_text(page, {}) == "Big & small\nOne two three four five.\nSix seven eight nine."
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='page sidebar-right'><nav>menu</nav><h1>Title</h1><p>{0}</p></div><footer>end</footer>",
+    "<div class='sidebar-right'><p>Title</p><p>{0}</p></div><footer>end</footer>",
+    "<nav>menu</nav><article class='post comments-open'><h1>Title</h1><p>{0}</p><div class='comments'><p>me too</p></div></article>",
+    "<article><h2 id='related-work'>Title</h2><p class='notice-period'>{0}</p><div class='related'>more</div></article>",
+])
+def test_main_text_survives_names_of_its_elements(page):
+    text = "The words of a sentence that belongs to the article, and some more of them."
+    assert main_text.main_text(page.format(text), {}) == "Title\n" + text
+
+
 def test_main_text_keeps_links_and_line_breaks_of_sentences():
     page = ("<body class='has-sidebar'><div class='page-header'><p>Site name</p></div><div id='content'><p>First line<br>second line, with "
             "<a href='x'>a link of many words</a> in it.</p><p><a href='y'>Linked as a whole</a></p><p>R&amp;D &lt;b&gt;</p></div>"
