@@ -13,17 +13,21 @@ other's windows. Rows may share an id or have none. An empty table gives an empt
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alumstar.llm.hash_filter import bitmap, contains, count_places
-from alumstar.llm.text_arrays import blocks, runs, span_hashes
+from alumstar.llm.hash_filter import bitmap, contains, frequent_places, place_of
+from alumstar.llm.text_arrays import blocks, runs, span_hashes, unused
 from alumstar.session import work_root
 
 #: Words in a window, and in a minimiser.
-WINDOW, SEED = 35, 12
+WINDOW, SEED = 35, 10
+#: Bytes of texts whose equal strings travel once.
+BLOCK = 2 << 20
 #: Packed strings that a bucket task examines at a time; a minimiser's own are never parted.
 STRINGS_AT_ONCE = 20_000
 
@@ -78,7 +82,7 @@ def _pack(filter_, window: int, seed: int):
     def pack(batches):
         for batch in batches:
             ids, hashes = batch.column(0), batch.column(1)
-            for row0, data, offsets in blocks(batch.column(2)):
+            for row0, data, offsets in blocks(batch.column(2), BLOCK):
                 starts, ends, first, row, begin, count, least = super_windows(data, offsets, window, seed)
                 keep = contains(filter_.value, least)
                 row, begin, count, least = row[keep], begin[keep], count[keep], least[keep]
@@ -180,11 +184,10 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     rows = [F.col(doc_id).cast("bigint").alias("id"), F.xxhash64(words).alias("hash"), words.alias("text")]
 
     def minimisers(batch):
-        for _, data, offsets in blocks(batch.column(0)):
+        for _, data, offsets in blocks(batch.column(0), BLOCK):
             yield super_windows(data, offsets, window, seed)[-1]
 
-    seen = count_places(docs, minimisers, [words.alias("text")]).where("n > 1")
-    filter_ = spark.sparkContext.broadcast(bitmap(seen))
+    filter_ = spark.sparkContext.broadcast(bitmap(frequent_places(docs.select(words.alias("text")), minimisers)))
     packed = docs.select(*rows).mapInArrow(_pack(filter_, window, seed), _PACKED)
     return packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
         _compare(window), "id bigint, hash bigint, start int, stop int")
@@ -223,15 +226,23 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     Every word covered by a window of ``window`` words that starts anywhere else in the table is
     removed, all copies alike. A column of the input named like ``into`` is replaced.
     """
-    work_root(docs.sparkSession)
-    spans = (repeated_spans(docs, text, doc_id, window, seed).groupBy("id", "hash")
-             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    found = F.col("_of.spans")
+    spark = docs.sparkSession
+    folder = f"{work_root(spark)}/passages/{uuid.uuid4().hex}"
+    (repeated_spans(docs, text, doc_id, window, seed).groupBy("id", "hash")
+     .agg(F.collect_list(F.struct("start", "stop")).alias("spans")).write.parquet(folder))
+    stored = spark.read.parquet(folder)
+    affected = spark.sparkContext.broadcast(bitmap(stored.select(place_of("hash").alias("place"))))
+    look = F.arrow_udf(lambda h: pa.array(contains(affected.value, h.to_numpy().view(np.uint64))), "boolean")
     words = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = docs.withColumns({"_id": F.col(doc_id).cast("bigint"), "_hash": F.xxhash64(words)})
-    spans = spans.select(F.struct("*").alias("_of"))
-    joined = rows.join(spans, F.col("_id").eqNullSafe(F.col("_of.id")) & (F.col("_hash") == F.col("_of.hash")), "left")
-    return joined.withColumn(into, F.arrow_udf(_remove, _KEPT)(words, found["start"], found["stop"])).drop("_id", "_hash", "_of")
+    key, of = (unused(docs.columns, name) for name in ("_key", "_of"))
+    rows = docs.withColumn(key, F.struct(F.col(doc_id).cast("bigint").alias("id"), F.xxhash64(words).alias("hash")))
+    spans = stored.select(F.struct("*").alias(of))
+    # Only texts that lose words need meet their spans; the others stay where they are.
+    same = F.col(f"{key}.id").eqNullSafe(F.col(f"{of}.id")) & (F.col(f"{key}.hash") == F.col(f"{of}.hash"))
+    found = rows.where(look(f"{key}.hash")).join(spans, same, "left")
+    other = rows.where(~look(f"{key}.hash")).withColumn(of, F.lit(None).cast(spans.schema[of].dataType))
+    remove = F.arrow_udf(_remove, _KEPT)(words, F.col(f"{of}.spans.start"), F.col(f"{of}.spans.stop"))
+    return found.unionByName(other).withColumn(into, remove).drop(key, of)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
