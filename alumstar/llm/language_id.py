@@ -27,6 +27,8 @@ from alumstar.llm.text_arrays import BLOCK_BYTES, blocks, runs, span_hashes
 #: Labelled texts used per language, and the characters after which no further text is added.
 SAMPLE_TEXTS = 150
 SAMPLE_CHARS = 2_000_000
+#: Parts of a language whose texts are ranked apart before the best of all parts are.
+RANK_PARTS = 16
 UNKNOWN = "und"
 #: A text below this mean word probability has no main language.
 LEAST_SCORE = 0.4
@@ -237,10 +239,12 @@ def fit_languages(docs: DataFrame, usable: Column, text: str = "text", lang: str
     """
     labelled = docs.where(usable & F.col(lang).isNotNull() & (F.length(F.col(text)) > 0)).select(
         F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"))
-    # Copies count once. A rank limit is applied before the shuffle too, so a common language needs no large task.
+    # Copies count once. Ranking in parts first leaves RANK_PARTS * sample_texts rows for a language's last task.
     by_hash = Window.partitionBy("lang").orderBy("key")
+    in_part = Window.partitionBy("lang", F.pmod("key", F.lit(RANK_PARTS))).orderBy("key")
     before = F.sum("chars").over(by_hash.rowsBetween(Window.unboundedPreceding, -1))
     keys = (labelled.select("lang", F.xxhash64("text").alias("key"), F.length("text").alias("chars")).distinct()
+            .withColumn("n", F.row_number().over(in_part)).where(F.col("n") <= sample_texts)
             .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sample_texts)
             .withColumn("before", before).where(F.coalesce("before", F.lit(0)) < sample_chars).select("key").distinct())
     sample = (labelled.withColumn("key", F.xxhash64("text")).join(F.broadcast(keys), "key")
