@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alumstar.llm.hash_filter import bitmap, contains, frequent_places
-from alumstar.llm.text_arrays import blocks, mix, runs, span_hashes
+from alumstar.llm.hash_filter import contains, frequent
+from alumstar.llm.text_arrays import BLOCK_BYTES, blocks, gather, mix, runs, span_hashes
 from alumstar.session import work_root
 
 #: Longest phrase, its least count, the share of a phrase's occurrences inside one longer phrase
@@ -41,69 +41,78 @@ _STRIPE = "lang string, prefix string, part int, words array<string>, counts arr
 BLOCK = 4 << 20
 
 
-def _words(data: np.ndarray, offsets: np.ndarray):
-    """The words of a block as dictionary codes, the dictionary, and each word's text and piece."""
-    data = _LOWER[data]
-    parts = _BREAK[data]
-    starts, ends = runs(~parts & ~_BLANK[data], offsets)
-    row = np.searchsorted(offsets, starts, "right") - 1
-    piece = np.cumsum(parts)[starts] if len(starts) else starts
-    size = ends - starts
-    at = np.concatenate([[0], np.cumsum(size)])
-    text = data[np.arange(at[-1]) + np.repeat(starts - at[:-1], size)]
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """Hash of each word, some words at a time, so that memory doesn't follow the block."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), at_once):
+        begin, end = starts[k:k + at_once], ends[k:k + at_once]
+        hashes[k:k + at_once] = span_hashes(data[begin[0]:end[-1]], begin - begin[0], end - begin[0])
+    return hashes
+
+
+def _coded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The words as dictionary codes, and the dictionary."""
+    text, at = gather(data, starts, ends)
     coded = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(text)]).dictionary_encode()
-    words = coded.dictionary
-    _, text, at = next(blocks(words, 1 << 62)) if len(words) else (0, np.zeros(0, np.uint8), np.zeros(1, np.int64))
-    return coded.indices.to_numpy().astype(np.int64), words, span_hashes(text, at[:-1], at[1:]), row, piece
+    return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def _sequences(batch: pa.RecordBatch, level: int, shorter):
+def _sequences(batch: pa.RecordBatch, level: int, shorter, block_bytes: int = BLOCK_BYTES):
     """For each block of texts: its words, and the sequences of ``level`` words in it.
 
-    Yields (codes, dictionary, word hashes, language codes, languages, positions, hashes). With
-    ``shorter``, the filter of frequent sequences one word shorter, only sequences whose prefix
-    and suffix pass it.
+    Yields (bytes, word starts, word ends, word hashes, language codes, languages, positions,
+    hashes). With ``shorter``, the filter of frequent sequences one word shorter, only sequences
+    whose prefix and suffix pass it.
     """
     langs = batch.column(0).dictionary_encode()
-    for row0, data, offsets in blocks(batch.column(1), BLOCK):
-        codes, words, hashes, row, piece = _words(data, offsets)
-        _, names, ends = next(blocks(langs.dictionary, 1 << 62))
-        salts = mix(span_hashes(names, ends[:-1], ends[1:]))
-        word_hashes = hashes[codes]
-        at = np.arange(max(len(codes) - level + 1, 0))
+    _, names, edges = next(blocks(langs.dictionary, 1 << 62))
+    salts = mix(span_hashes(names, edges[:-1], edges[1:]))
+    for row0, data, offsets in blocks(batch.column(1), block_bytes):
+        data = _LOWER[data]
+        parts = _BREAK[data]
+        starts, ends = runs(~parts & ~_BLANK[data], offsets)
+        words = _word_hashes(data, starts, ends)
+        row = np.searchsorted(starts, offsets)
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(row))
+        piece = np.cumsum(parts, dtype=np.int32)[starts]
+        at = np.arange(max(len(starts) - level + 1, 0))
         at = at[(row[at] == row[at + level - 1]) & (piece[at] == piece[at + level - 1])]
         lang = langs.indices.to_numpy()[row0 + row[at]].astype(np.int64)
-        if shorter is not None:
-            passes = lambda begin: contains(shorter.value, salts[lang] ^ span_hashes(word_hashes, begin, begin + level - 1))
-            known = passes(at) & passes(at + 1)
+        for shift in (0, 1) if shorter is not None else ():
+            known = contains(shorter.value, salts[lang] ^ span_hashes(words, at + shift, at + shift + level - 1))
             at, lang = at[known], lang[known]
-        yield codes, words, hashes, lang, langs.dictionary, at, salts[lang] ^ span_hashes(word_hashes, at, at + level)
+        yield data, starts, ends, words, lang, langs.dictionary, at, salts[lang] ^ span_hashes(words, at, at + level)
 
 
-def _stripes(level: int, shorter, frequent):
+def _stripes(level: int, shorter, often):
     """Arrow function: the stripes of prefixes of ``level - 1`` words, combined for each block.
 
-    Sequences that can't be ``frequent`` are left out; those of single words are counted
-    together under a null word, so that the total stays whole.
+    Sequences that ``often``, the filter of frequent ones, doesn't hold are left out; those of
+    single words are counted together under a null word, so that the total stays whole.
     """
     parts = PARTS[level > 1]
 
     def build(batches):
         for batch in batches:
-            for codes, words, hashes, lang, names, at, whole in _sequences(batch, level, shorter):
-                often = contains(frequent.value, whole)
+            for data, starts, ends, hashes, lang, names, at, whole in _sequences(batch, level, shorter, BLOCK):
+                passes = contains(often.value, whole)
                 if level > 1:
-                    at, lang = at[often], lang[often]
+                    at, lang = at[passes], lang[passes]
                 if not len(at):
                     continue
+                used = np.zeros(len(starts), bool)
+                for k in range(level):
+                    used[at + k] = True
+                codes, words = _coded(data, starts[used], ends[used])
+                codes = codes[np.cumsum(used) - 1]
                 # Number the prefixes, then the (prefix, part, next word) triples.
                 size, prefix = len(words) + 1, lang
                 for k in range(level - 1):
                     prefix = np.unique(prefix * size + codes[at + k], return_inverse=True)[1]
                 after = codes[at + level - 1]
-                part = (hashes[after] % np.uint64(parts)).astype(np.int64)
+                part = (hashes[at + level - 1] % np.uint64(parts)).astype(np.int64)
                 if level == 1:
-                    after, part = np.where(often, after, size - 1), np.where(often, part, 0)
+                    after, part = np.where(passes, after, size - 1), np.where(passes, part, 0)
                 _, one, n = np.unique((prefix * parts + part) * size + after, return_index=True, return_counts=True)
                 begin = np.flatnonzero(np.diff(prefix[one] * parts + part[one], prepend=-1))
                 edges = pa.array(np.append(begin, len(one)).astype(np.int32))
@@ -120,14 +129,14 @@ def _stripes(level: int, shorter, frequent):
     return build
 
 
-def merged_stripes(docs: DataFrame, level: int, shorter, frequent, least: int) -> DataFrame:
+def merged_stripes(docs: DataFrame, level: int, shorter, often, least: int) -> DataFrame:
     """(lang, prefix, part, total, next): merged stripes with their total, and of the next words
     those that follow at least ``least`` times, as (word, n) structs."""
-    stripes = docs.mapInArrow(_stripes(level, shorter, frequent), _STRIPE).repartition("lang", "prefix", "part")
+    stripes = docs.mapInArrow(_stripes(level, shorter, often), _STRIPE).repartition("lang", "prefix", "part")
     merged = (stripes.select("lang", "prefix", "part", F.explode(F.arrays_zip("words", "counts")).alias("e"))
               .groupBy("lang", "prefix", "part", F.col("e.words").alias("word")).agg(F.sum("e.counts").alias("n")))
-    often = F.when(F.col("word").isNotNull() & (F.col("n") >= least), F.struct("word", "n"))
-    return merged.groupBy("lang", "prefix", "part").agg(F.sum("n").alias("total"), F.collect_list(often).alias("next"))
+    kept = F.when(F.col("word").isNotNull() & (F.col("n") >= least), F.struct("word", "n"))
+    return merged.groupBy("lang", "prefix", "part").agg(F.sum("n").alias("total"), F.collect_list(kept).alias("next"))
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST,
@@ -141,11 +150,11 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
     shorter, levels = None, []
     for level in range(1, longest + 1):
         hashes = lambda batch, level=level, shorter=shorter: (found[-1] for found in _sequences(batch, level, shorter))
-        frequent = spark.sparkContext.broadcast(bitmap(frequent_places(rows, hashes, least)))
-        merged_stripes(rows, level, shorter, frequent, least).write.parquet(f"{folder}/{level}")
+        often = spark.sparkContext.broadcast(frequent(rows, hashes, least))
+        merged_stripes(rows, level, shorter, often, least).write.parquet(f"{folder}/{level}")
         entries = spark.read.parquet(f"{folder}/{level}").select("lang", "prefix", F.explode("next").alias("e"))
         levels.append(entries.select("lang", "prefix", "e.word", F.lit(level).alias("words"), "e.n"))
-        shorter = frequent
+        shorter = often
     totals = spark.read.parquet(f"{folder}/1").groupBy("lang").agg(F.sum("total").alias("n"))
     return reduce(DataFrame.unionAll, levels), totals
 

@@ -8,15 +8,17 @@ a corpus fills the bitmap it passes nearly everything: results stay the same, on
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 #: Bits of a hash that choose its place: 2**29 places take 64 MB.
 BITS = 29
-_CHUNK_BITS = 20  # places whose bits one row carries to the driver
+#: Hashes of a task that are dealt to the parts of the bitmap at a time.
+DEALT_AT_ONCE = 2_000_000
+_PART_BITS = 16  # a part's places are numbered by two bytes
 
 
 def places(hashes: np.ndarray) -> np.ndarray:
@@ -24,26 +26,6 @@ def places(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def place_of(hash_: str) -> Column:
-    """:func:`places` of a bigint column."""
-    return F.shiftrightunsigned(hash_, 64 - BITS).cast("int")
-
-
-def frequent_places(docs: DataFrame, hashes_of, least: int = 2) -> DataFrame:
-    """(place): places on which at least ``least`` of the hashes that ``hashes_of(batch)`` yields fall.
-
-    Counts are combined for each array of hashes before the shuffle.
-    """
-
-    def partial(batches):
-        for batch in batches:
-            for hashes in hashes_of(batch):
-                found, n = np.unique(places(hashes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.minimum(n, least), pa.int32())], ["place", "n"])
-
-    return docs.mapInArrow(partial, "place int, n int").groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-
-
 class Bitmap:
     """One bit for each place. It travels compressed, so a small set takes little room anywhere."""
 
@@ -57,34 +39,62 @@ class Bitmap:
         self.bits = np.frombuffer(zlib.decompress(state), np.uint8)
 
 
-def bitmap(found: DataFrame) -> Bitmap:
-    """The bitmap with every ``place`` of ``found`` set, read by :func:`contains`.
+def frequent(docs: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], least: int = 1) -> Bitmap:
+    """The places on which at least ``least`` of all hashes fall, read by :func:`contains`.
 
-    Tasks pack their places; at most 2**(BITS - 3) bytes reach the driver.
+    ``hashes_of`` yields the hashes of a batch of ``docs``. They travel as two bytes each, packed
+    by part of the bitmap, and each part is counted for itself. No place takes more than
+    ``least`` of a packed row, so equal hashes fill no task. At most 2**(BITS - 3) bytes reach
+    Spark's driver.
     """
 
+    def deal(held):
+        at = np.sort(np.concatenate(held))
+        more = np.ones(len(at), bool)
+        more[least:] = at[least:] != at[:-least]
+        at = at[more]
+        part = at >> _PART_BITS
+        begin = np.flatnonzero(np.diff(part, prepend=-1))
+        edges = 2 * np.append(begin, len(at)).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(edges), pa.py_buffer(at.astype("<u2"))])
+        return pa.RecordBatch.from_arrays([pa.array(part[begin]), packed], ["part", "places"])
+
     def pack(batches):
-        chunk, bits = None, None
+        held, size = [], 0
+        for batch in batches:
+            for hashes in hashes_of(batch):
+                held.append(places(hashes))
+                size += len(hashes)
+                if size >= DEALT_AT_ONCE:
+                    yield deal(held)
+                    held, size = [], 0
+        if size:
+            yield deal(held)
+
+    def count(batches):
+        part, n = None, None
         for batch in batches:
-            at = batch.column(0).to_numpy()
-            for value in np.unique(at >> _CHUNK_BITS):
-                if value != chunk:
-                    if chunk is not None:
-                        yield row(chunk, bits)
-                    chunk, bits = value, np.zeros(1 << _CHUNK_BITS, bool)
-                bits[at[at >> _CHUNK_BITS == value] & ((1 << _CHUNK_BITS) - 1)] = True
-        if chunk is not None:
-            yield row(chunk, bits)
-
-    def row(chunk, bits):
-        return pa.RecordBatch.from_arrays(
-            [pa.array([int(chunk)], pa.int32()), pa.array([zlib.compress(np.packbits(bits), 1)], pa.binary())], ["chunk", "bits"])
-
-    by_chunk = found.select("place").repartition(F.shiftright("place", _CHUNK_BITS)).sortWithinPartitions("place")
+            parts = batch.column(0).to_numpy()
+            edges = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
+            for begin, end in zip(edges[:-1], edges[1:]):
+                if parts[begin] != part:
+                    if part is not None:
+                        yield row(part, n)
+                    part, n = parts[begin], np.zeros(1 << _PART_BITS, np.int64)
+                found = b"".join(batch.column(1).slice(begin, end - begin).to_pylist())
+                n += np.bincount(np.frombuffer(found, "<u2"), minlength=len(n))
+        if part is not None:
+            yield row(part, n)
+
+    def row(part, n):
+        bits = zlib.compress(np.packbits(n >= least), 1)
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], ["part", "bits"])
+
+    packed = docs.mapInArrow(pack, "part int, places binary").repartition("part").sortWithinPartitions("part")
     result = Bitmap()
-    size = 1 << (_CHUNK_BITS - 3)
-    for r in by_chunk.mapInArrow(pack, "chunk int, bits binary").toLocalIterator():
-        result.bits[r.chunk * size:(r.chunk + 1) * size] |= np.frombuffer(zlib.decompress(r.bits), np.uint8)
+    size = 1 << (_PART_BITS - 3)
+    for r in packed.mapInArrow(count, "part int, bits binary").collect():
+        result.bits[r.part * size:(r.part + 1) * size] = np.frombuffer(zlib.decompress(r.bits), np.uint8)
     return result
 
 

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alumstar.llm.hash_filter import bitmap, contains, frequent_places, place_of
-from alumstar.llm.text_arrays import blocks, runs, span_hashes, unused
+from alumstar.llm.hash_filter import contains, frequent
+from alumstar.llm.text_arrays import blocks, gather, runs, span_hashes, unused
 from alumstar.session import work_root
 
 #: Words in a window, and in a minimiser.
@@ -69,13 +69,6 @@ def super_windows(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW, s
     return starts, ends, first, row[begin], begin, count, seeds[chosen[begin]]
 
 
-def _gather(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans [begin, end) of ``data`` one after another, and the offsets between them."""
-    size = end - begin
-    offsets = np.concatenate([[0], np.cumsum(size)])
-    return data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], size)], offsets
-
-
 def _pack(filter_, window: int, seed: int):
     """Arrow function: the strings to compare, each with the places it has in the batch."""
 
@@ -89,9 +82,9 @@ def _pack(filter_, window: int, seed: int):
                 if not len(row):
                     continue
                 # Words one blank apart, whatever stood between them.
-                plain, at = _gather(np.append(data, np.uint8(0x20)), starts, ends + 1)
+                plain, at = gather(np.append(data, np.uint8(0x20)), starts, ends + 1)
                 plain[at[1:] - 1] = 0x20
-                text, bounds = _gather(plain, at[begin], at[begin + count + window - 1] - 1)
+                text, bounds = gather(plain, at[begin], at[begin + count + window - 1] - 1)
                 strings = pa.Array.from_buffers(pa.binary(), len(row), [
                     None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)]).dictionary_encode()
                 code = strings.indices.to_numpy()
@@ -128,7 +121,7 @@ def _compare(window: int):
         _, data, offsets = next(blocks(table["packed"].cast(pa.large_string()), 1 << 62))
         starts, ends = runs(data != 0x20, offsets)
         first = np.searchsorted(starts, offsets)
-        text, at = _gather(data, starts, ends)
+        text, at = gather(data, starts, ends)
         words = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(text)]).dictionary_encode().indices.to_numpy()
         ranks = window_ids(words, window)
@@ -187,7 +180,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         for _, data, offsets in blocks(batch.column(0), BLOCK):
             yield super_windows(data, offsets, window, seed)[-1]
 
-    filter_ = spark.sparkContext.broadcast(bitmap(frequent_places(docs.select(words.alias("text")), minimisers)))
+    filter_ = spark.sparkContext.broadcast(frequent(docs.select(words.alias("text")), minimisers, 2))
     packed = docs.select(*rows).mapInArrow(_pack(filter_, window, seed), _PACKED)
     return packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
         _compare(window), "id bigint, hash bigint, start int, stop int")
@@ -211,7 +204,7 @@ def _remove(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
                 np.add.at(change, begins[row0 + k], 1)
                 np.add.at(change, ends_[row0 + k], -1)
             stay = np.cumsum(change[:-1]) == 0
-            kept, at = _gather(np.append(data, np.uint8(0x20)), word_start[own][stay], word_end[own][stay] + 1)
+            kept, at = gather(np.append(data, np.uint8(0x20)), word_start[own][stay], word_end[own][stay] + 1)
             kept[at[1:] - 1] = 0x20
             out.append((size, size - int(stay.sum()), kept[:-1].tobytes().decode()))
     columns = list(zip(*out)) if out else [[], [], []]
@@ -231,7 +224,8 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     (repeated_spans(docs, text, doc_id, window, seed).groupBy("id", "hash")
      .agg(F.collect_list(F.struct("start", "stop")).alias("spans")).write.parquet(folder))
     stored = spark.read.parquet(folder)
-    affected = spark.sparkContext.broadcast(bitmap(stored.select(place_of("hash").alias("place"))))
+    affected = spark.sparkContext.broadcast(
+        frequent(stored.select("hash"), lambda batch: [batch.column(0).to_numpy().view(np.uint64)]))
     look = F.arrow_udf(lambda h: pa.array(contains(affected.value, h.to_numpy().view(np.uint64))), "boolean")
     words = F.coalesce(F.col(text).cast("string"), F.lit(""))
     key, of = (unused(docs.columns, name) for name in ("_key", "_of"))

@@ -65,6 +65,13 @@ def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends
 
 
+def gather(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans [begin, end) of ``data`` one after another, and the offsets between them."""
+    size = end - begin
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    return data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], size)], offsets
+
+
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
         size = 1 << int(n).bit_length()

@@ -45,8 +45,14 @@ def test_removed_passages_equal_a_plain_version(spark, monkeypatch):
         assert passages.remove_repeated_passages(docs.limit(0)).isEmpty()
 
 
-def test_hash_filter_holds_all_that_was_added(spark):
+def test_hash_filter_holds_all_that_is_frequent(spark, monkeypatch):
+    monkeypatch.setattr(hash_filter, "DEALT_AT_ONCE", 100)
     hashes = np.random.default_rng(1).integers(0, 2**64, 3000, dtype=np.uint64)
-    rows = spark.createDataFrame([(int(p),) for p in hash_filter.places(hashes[:1000])], "place int")
-    bits = hash_filter.bitmap(rows)
-    assert hash_filter.contains(bits, hashes[:1000]).all() and not hash_filter.contains(bits, hashes[1000:]).any()
+    twice, thrice = hashes[:2000], hashes[2000:]
+    rows = spark.createDataFrame([(int(h),) for h in [*np.repeat(twice, 2).view(np.int64), *np.repeat(thrice, 3).view(np.int64)]], "hash bigint")
+    read = lambda batch: [batch.column(0).to_numpy().view(np.uint64)]
+    all_ = hash_filter.frequent(rows.repartition(5), read)
+    assert hash_filter.contains(all_, hashes).all()
+    often = hash_filter.frequent(rows.repartition(5), read, 3)
+    assert hash_filter.contains(often, thrice).all() and not hash_filter.contains(often, twice).any()
+    assert not hash_filter.frequent(rows.limit(0), read).bits.any()
