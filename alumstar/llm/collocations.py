@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alumstar.llm.hash_filter import contains, frequent
-from alumstar.llm.text_arrays import BLOCK_BYTES, blocks, gather, mix, runs, span_hashes
+from alumstar.llm.text_arrays import BLOCK_BYTES, blocks, gather, mix, runs, span_hashes, word_hashes
 from alumstar.session import work_root
 
 #: Longest phrase, its least count, the share of a phrase's occurrences inside one longer phrase
@@ -41,15 +41,6 @@ _STRIPE = "lang string, prefix string, part int, words array<string>, counts arr
 BLOCK = 4 << 20
 
 
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
-    """Hash of each word, some words at a time, so that memory doesn't follow the block."""
-    hashes = np.zeros(len(starts), np.uint64)
-    for k in range(0, len(starts), at_once):
-        begin, end = starts[k:k + at_once], ends[k:k + at_once]
-        hashes[k:k + at_once] = span_hashes(data[begin[0]:end[-1]], begin - begin[0], end - begin[0])
-    return hashes
-
-
 def _coded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The words as dictionary codes, and the dictionary."""
     text, at = gather(data, starts, ends)
@@ -71,7 +62,7 @@ def _sequences(batch: pa.RecordBatch, level: int, shorter, block_bytes: int = BL
         data = _LOWER[data]
         parts = _BREAK[data]
         starts, ends = runs(~parts & ~_BLANK[data], offsets)
-        words = _word_hashes(data, starts, ends)
+        words = word_hashes(data, starts, ends)
         row = np.searchsorted(starts, offsets)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(row))
         piece = np.cumsum(parts, dtype=np.int32)[starts]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alumstar.llm.hash_filter import contains, frequent
-from alumstar.llm.text_arrays import blocks, gather, runs, span_hashes, unused
+from alumstar.llm.text_arrays import blocks, gather, runs, span_hashes, unused, word_hashes
 from alumstar.session import work_root
 
 #: Words in a window, and in a minimiser.
@@ -56,7 +56,7 @@ def super_windows(data: np.ndarray, offsets: np.ndarray, window: int = WINDOW, s
     none = np.zeros(0, np.int64)
     if len(starts) < window:
         return starts, ends, first, none, none, none, none.astype(np.uint64)
-    words = span_hashes(data, starts, ends)
+    words = word_hashes(data, starts, ends)
     at = np.arange(len(starts) - seed + 1)
     seeds = span_hashes(words, at, at + seed)
     chosen = _least_in_window(seeds, window - seed + 1)

@@ -100,6 +100,15 @@ def span_hashes(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((running[ends] - running[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at_once: int = 1 << 16) -> np.ndarray:
+    """Hash of each word, some words at a time, so that memory doesn't follow the block."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in range(0, len(starts), at_once):
+        begin, end = starts[k:k + at_once], ends[k:k + at_once]
+        hashes[k:k + at_once] = span_hashes(data[begin[0]:end[-1]], begin - begin[0], end - begin[0])
+    return hashes
+
+
 def repeated(keys: np.ndarray) -> np.ndarray:
     """Flag every value that occurs at least twice."""
     ordered = np.sort(keys)
