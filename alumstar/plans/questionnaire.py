@@ -50,7 +50,8 @@ def rating_scale_reliability(spark: SparkSession, sf_dir: str) -> DataFrame:
     asked = Window.partitionBy("kategori_pertanyaan")
     questions = wh.indicators.where("jenis_skala = 'range'").select(
         "id_indikator_evaluasi", "kategori_pertanyaan", F.count(F.lit(1)).over(asked).alias("items"))
-    rated = lookup(wh.table("fact_range_evaluasi"), questions, "id_indikator_evaluasi",
+    ratings = wh.by_graduate("fact_range_evaluasi", wh.table("fact_range_evaluasi"))
+    rated = lookup(ratings, questions, "id_indikator_evaluasi",
                    {"kategori_pertanyaan": "kategori_pertanyaan", "items": "items"},
                    small=wh.small("dim_indikator_evaluasi"), how="inner")
     # The last of repeated ratings counts, which also drops exact copies.

@@ -1,9 +1,11 @@
 """Facts are shuffled by graduate once, whatever is done with them; tasks get a bounded number of rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from alumstar.plans import graduates
+from alumstar.plans import graduates, questionnaire
 from alumstar.sources import tables
 from alumstar.sources.schemas import LOAD_SCHEMAS, SCHEMAS
 from alumstar.sources.tables import BROADCAST_ROWS_CONF, Warehouse
@@ -44,3 +46,10 @@ def test_a_graduates_ratings_share_a_task(spark, warehouse, capsys):
     found = graduates.graduate_activity(spark, warehouse)
     assert {tuple(r)[1:] for r in found.collect()} == {(0, 12, 0)}
     assert "hashpartitioning(id_range_evaluasi" not in plan(found, capsys)
+
+
+def test_forms_need_no_further_shuffle(spark, warehouse, capsys):
+    small = Warehouse(spark, warehouse.root, broadcast_rows=10)
+    found = plan(questionnaire.rating_scale_reliability(spark, small), capsys)
+    assert "hashpartitioning(id_alumni" in found
+    assert not re.search(r"hashpartitioning\(id_alumni#\d+L?, id_waktu", found)
