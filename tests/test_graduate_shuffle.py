@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from alumstar.plans import graduates, questionnaire
+from alumstar.plans.model import with_graduate
 from alumstar.sources import tables
 from alumstar.sources.schemas import LOAD_SCHEMAS, SCHEMAS
 from alumstar.sources.tables import BROADCAST_ROWS_CONF, Warehouse
@@ -53,3 +54,10 @@ def test_forms_need_no_further_shuffle(spark, warehouse, capsys):
     found = plan(questionnaire.rating_scale_reliability(spark, small), capsys)
     assert "hashpartitioning(id_alumni" in found
     assert not re.search(r"hashpartitioning\(id_alumni#\d+L?, id_waktu", found)
+
+
+def test_graduates_join_ratings_where_repeats_were_dropped(warehouse, capsys):
+    joined = with_graduate(warehouse, warehouse.ratings)
+    found = plan(joined, capsys)
+    # One shuffle of the ratings, and two of the graduates: to drop repeats, and to join.
+    assert found.count("Exchange hashpartitioning(") == 3 and joined.count() == 600
