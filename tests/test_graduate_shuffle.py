@@ -1,14 +1,14 @@
-"""Facts are shuffled by graduate once, whatever is done with them; tasks get a bounded number of rows."""
+"""Ratings and choices are shuffled by graduate once, whatever is done with them; tasks get a bounded number of rows."""
 
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from alumstar.plans import graduates, questionnaire
+from alumstar.plans import graduates, questionnaire, rollups
 from alumstar.plans.model import with_graduate
 from alumstar.sources import tables
-from alumstar.sources.schemas import LOAD_SCHEMAS, SCHEMAS
+from alumstar.sources.schemas import KEYS, LOAD_SCHEMAS, SCHEMAS
 from alumstar.sources.tables import BROADCAST_ROWS_CONF, Warehouse
 
 
@@ -61,3 +61,9 @@ def test_graduates_join_ratings_where_repeats_were_dropped(warehouse, capsys):
     found = plan(joined, capsys)
     # One shuffle of the ratings, and two of the graduates: to drop repeats, and to join.
     assert found.count("Exchange hashpartitioning(") == 3 and joined.count() == 600
+
+
+@pytest.mark.parametrize("name", ["rollup_ratings", "rollup_choices"])
+def test_rollups_shuffle_no_fact_by_its_row_key(warehouse, capsys, name):
+    spec = rollups.ROLLUPS[name]
+    assert f"hashpartitioning({KEYS[spec.fact]}" not in plan(spec.build(warehouse), capsys)
