@@ -1,10 +1,10 @@
 """Document quality by n-gram perplexity.
 
 Spark counts every sequence of six bytes in every text of the table, so the counts grow with the
-corpus. They are stored by context, hash-partitioned, in the shared folder. A modified
-Kneser-Ney model scores by them: it lists the sequences that make up at least one part in 2**23
-of the corpus, of which there can be no more than 2**23, and gives the rest of each context to
-shorter ones. That bound is what allows its sorted hash arrays to be broadcast.
+corpus, and smooths them by interpolated modified Kneser-Ney. Every occurrence of a sequence is
+scored by the counts of all the others, so that a text does not vouch for itself. The most frequent
+sequences are broadcast, which answers for nearly all of a text; the rest of each text is joined with
+the stored table of all sequences.
 
 Perplexity is taken per letter or digit, so symbols between words raise it. A document is
 rejected when its perplexity leaves the band of its language: too high (noise, lists, symbol
@@ -23,11 +23,12 @@ replaced.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alumstar.session import work_root
@@ -35,8 +36,8 @@ from alumstar.llm.text_arrays import blocks, mix, repeated, runs, span_hashes, t
 
 ORDER = 6  # bytes
 BITS = 8
-#: The model lists at most this many sequences.
-MOST_LISTED = 1 << 23
+#: At most this many sequences are broadcast; texts meet the others in a join.
+MOST_BROADCAST = 1 << 20
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
@@ -46,7 +47,7 @@ BAND_LOW, BAND_HIGH = 4.0, 4.0
 MIN_LETTERS = 64
 
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_TYPE = "struct<" + ",".join(f"{name}:bigint" for name in STATS) + ",log_perplexity:double,n_letters:bigint,n_bytes:bigint>"
+_TYPE = "struct<" + ",".join(f"{name}:bigint" for name in STATS) + ",surprise:double,n_letters:bigint,n_bytes:bigint,rest:array<bigint>>"
 
 
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -101,10 +102,56 @@ def count_sequences(docs: DataFrame, text: str = "text") -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array((codes >> np.uint64(BITS)).astype(np.int64)),
                                            pa.array((codes & np.uint64(255)).astype(np.int16)), pa.array(counts)], ["context", "symbol", "n"])
 
-    counted = (docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-               .mapInArrow(partial, "context bigint, symbol smallint, n bigint").repartition("context")
-               .groupBy("context", "symbol").agg(F.sum("n").alias("n")))
-    return counted.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
+    return _by_context(docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+                       .mapInArrow(partial, "context bigint, symbol smallint, n bigint"))
+
+
+def _by_context(counts: DataFrame) -> DataFrame:
+    """One row per context, with the sums of what follows it; there are at most 256 followers."""
+    summed = counts.repartition("context").groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+    return summed.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
+
+
+def _ends(size: int) -> Column:
+    """The last ``size`` bytes of the sequence made of ``context`` and the follower ``e``."""
+    return F.shiftleft("context", BITS).bitwiseOR(F.col("e.symbol").cast("bigint")).bitwiseAND(F.lit((1 << BITS * size) - 1))
+
+
+def count_shorter(counted: DataFrame, size: int) -> DataFrame:
+    """Counts of the last ``size`` bytes of sequences one byte longer: the distinct bytes before them."""
+    ends = counted.select("context", F.explode("next").alias("e")).select(_ends(size).alias("code"), "e.symbol", F.lit(1).alias("n"))
+    return _by_context(ends.select(F.shiftright("code", BITS).alias("context"), "symbol", "n"))
+
+
+def sequence_chances(levels: list[DataFrame]) -> DataFrame:
+    """(code bigint, n bigint, chance double, unseen double): how likely the last byte of each longest sequence is after the others.
+
+    ``levels`` hold the counts of sequences of one byte, two bytes and so on. Each is discounted by how
+    many of its sequences occur once, twice, three and four times, and leaves the rest to the shorter one.
+    ``unseen`` is the chance by the counts without one occurrence of the sequence. What occurs once is
+    then a new sequence, and the shorter one loses an occurrence too.
+    """
+    with_count = lambda i: F.coalesce(F.sum(F.size(F.filter("next", lambda x: x["n"] == i))), F.lit(0)).alias(f"of_{i}")
+    found = reduce(DataFrame.unionAll, [level.agg(F.lit(k).alias("level"), *[with_count(i) for i in (1, 2, 3, 4)])
+                                        for k, level in enumerate(levels)])
+    lower = None
+    for size, (level, row) in enumerate(zip(levels, sorted(found.collect()), strict=True), 1):
+        of = [max(1, n) for n in row[1:]]
+        y = of[0] / (of[0] + 2 * of[1])
+        cuts = [min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), most) for i, most in ((1, 0.95), (2, 1.9), (3, 2.8))]
+        cut = lambda n, cuts=cuts: F.when(n == 0, 0.0).when(n == 1, cuts[0]).when(n == 2, cuts[1]).otherwise(cuts[2])
+        taken = F.aggregate("next", F.lit(0.0), lambda total, x: total + cut(x["n"])).alias("taken")
+        grams = level.select("total", taken, "context", F.explode("next").alias("e")).select(
+            "total", "taken", _ends(size).alias("code"), _ends(size - 1).alias("end"), F.col("e.n").alias("n"))
+        even = F.lit(1 / (1 << BITS))
+        grams = grams.join(lower, "end") if lower is not None else grams.withColumns({"under": even, "under_unseen": even})
+        n, total, fewer = F.col("n"), F.col("total"), F.col("n") - 1
+        chance = (n - cut(n) + F.col("taken") * F.col("under")) / total
+        left = (F.col("taken") - cut(n) + cut(fewer)) * F.when(n == 1, F.col("under_unseen")).otherwise(F.col("under"))
+        unseen = F.when(total == 1, F.col("under_unseen")).otherwise((fewer - cut(fewer) + left) / F.greatest(total - 1, F.lit(1)))
+        chances = grams.select("code", "n", chance.alias("chance"), unseen.alias("unseen"))
+        lower = chances.select(F.col("code").alias("end"), F.col("chance").alias("under"), F.col("unseen").alias("under_unseen"))
+    return chances
 
 
 class HashArray:
@@ -132,82 +179,33 @@ class HashArray:
         return found
 
 
-@dataclass
-class KneserNey:
-    """Log-probabilities of sequences of each length, and log back-off weights of their contexts."""
-
-    chances: list[HashArray]
-    weights: list[HashArray]
-
-    @classmethod
-    def fit(cls, codes: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray,
-            of_counts: list[int] | None = None) -> KneserNey:
-        """Interpolated modified Kneser-Ney from counts of the listed sequences.
-
-        ``totals`` are those of ``contexts`` over all that follows them, listed or not;
-        ``of_counts`` tells how many sequences occur once, twice, three and four times.
-        """
-        order = np.argsort(codes)
-        codes, counts = codes[order].astype(np.uint64), counts[order].astype(np.float64)
-        order = np.argsort(contexts)
-        contexts, totals = contexts[order].astype(np.uint64), totals[order].astype(np.float64)
-        grams = [(codes, counts)]
-        for k in range(ORDER - 1, 0, -1):  # shorter ones count the distinct bytes before them
-            shorter, before = np.unique(grams[0][0] & np.uint64((1 << BITS * k) - 1), return_counts=True)
-            grams.insert(0, (shorter, before.astype(np.float64)))
-        chances, weights, lower = [], [], None
-        for k, (own, n) in enumerate(grams):
-            above, at = np.unique(own >> np.uint64(BITS), return_inverse=True)
-            listed = np.bincount(at, n, len(above))
-            whole = totals[np.searchsorted(contexts, above)] if k == ORDER - 1 else listed
-            of = of_counts if k == ORDER - 1 and of_counts else [int((n == i).sum()) for i in (1, 2, 3, 4)]
-            of = [max(1.0, float(x)) for x in of]
-            y = of[0] / (of[0] + 2 * of[1])
-            cut = np.clip([0, 1 - 2 * y * of[1] / of[0], 2 - 3 * y * of[2] / of[1], 3 - 4 * y * of[3] / of[2]], 0.05, [1, 0.95, 1.9, 2.8])
-            cut = cut[np.minimum(n, 3).astype(int)]
-            left = (np.bincount(at, cut, len(above)) + whole - listed) / whole
-            if lower is None:
-                under = np.full(len(own), 1.0 / (1 << BITS))
-            else:
-                under = lower[1][np.searchsorted(lower[0], own & np.uint64((1 << BITS * k) - 1))]
-            chance = (n - cut) / whole[at] + left[at] * under
-            chances.append(HashArray(own, np.log(chance)))
-            weights.append(HashArray(above, np.log(left)))
-            lower = (own, chance)
-        return cls(chances, weights)
-
-    def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """Log-probability of the last byte of each sequence, backing off where it is not listed."""
-        result, open_ = np.zeros(len(codes)), np.arange(len(codes))
-        for k in range(ORDER - 1, -1, -1):
-            part = codes[open_] & np.uint64((1 << BITS * (k + 1)) - 1)
-            found = self.chances[k].find(part)
-            known = ~np.isnan(found)
-            result[open_[known]] += found[known]
-            open_, part = open_[~known], part[~known]
-            if not len(open_):
-                return result
-            result[open_] += np.nan_to_num(self.weights[k].find(part >> np.uint64(BITS)))
-        result[open_] -= BITS * np.log(2)
-        return result
-
-
-def fit_model(docs: DataFrame, text: str = "text") -> KneserNey:
-    """Count the whole table in Spark and list its frequent sequences; only these reach the driver."""
+def store_surprises(docs: DataFrame, folder: str, text: str = "text") -> DataFrame:
+    """(code bigint, n bigint, chance double, surprise float) of every sequence in the table, stored in ``folder``.
+
+    ``surprise`` is the negative log-probability of one occurrence by the counts of all others.
+    """
     spark = docs.sparkSession
-    folder = f"{work_root(spark)}/sequence_counts/{uuid.uuid4().hex}"
-    count_sequences(docs, text).write.parquet(folder)
-    counted = spark.read.parquet(folder)
-    with_count = lambda i: F.coalesce(F.sum(F.size(F.filter("next", lambda x: x["n"] == i))), F.lit(0))
-    size, *of_counts = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), *[with_count(i) for i in (1, 2, 3, 4)]).first()
-    least = -(-size // MOST_LISTED)
-    frequent = counted.where(F.col("total") >= least)
-    code = F.shiftleft("context", BITS).bitwiseOR(F.col("e.symbol").cast("bigint")).alias("code")
-    listed = (frequent.select("context", "total", F.explode("next").alias("e")).where(F.col("e.n") >= least)
-              .select(code, F.col("e.n").alias("n"), "total").toArrow())
-    column = lambda name: listed[name].to_numpy()
-    contexts, first = np.unique(column("code") >> BITS, return_index=True)
-    return KneserNey.fit(column("code"), column("n"), contexts, column("total")[first], of_counts)
+    count_sequences(docs, text).write.parquet(f"{folder}/counts")
+    levels = [spark.read.parquet(f"{folder}/counts")]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, count_shorter(levels[0], size).persist(StorageLevel.DISK_ONLY))
+    chances = sequence_chances(levels)
+    chances.select("code", "n", "chance", (-F.log("unseen")).cast("float").alias("surprise")).write.parquet(f"{folder}/surprises")
+    for level in levels[:-1]:
+        level.unpersist()
+    return spark.read.parquet(f"{folder}/surprises")
+
+
+def least_broadcast(surprises: DataFrame, most: int) -> int:
+    """The count from which on sequences are broadcast, so that there are at most ``most`` of them."""
+    least = (1 << 63) - 1
+    for row in sorted(surprises.groupBy(F.floor(8 * F.log2("n")).alias("size")).agg(
+            F.count(F.lit(1)).alias("sequences"), F.min("n").alias("least")).collect(), reverse=True):
+        most -= row.sequences
+        if most < 0:
+            break
+        least = row.least
+    return least
 
 
 def _word_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -244,30 +242,58 @@ def _word_stats(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [n_words, word_chars, totals(_SYMBOL[data], offsets), n_dup, n_repeat]
 
 
-def _measure(spark: SparkSession, model: KneserNey, with_words: bool):
-    """Arrow UDF: statistics and mean negative log-probability of each text."""
-    shared = spark.sparkContext.broadcast(model)
+def _measure(spark: SparkSession, frequent: HashArray):
+    """Arrow UDF: statistics of each text, the surprise of its frequent sequences, and the codes of the rest."""
+    shared = spark.sparkContext.broadcast(frequent)
 
     def measure(texts: pa.Array) -> pa.Array:
-        columns = [[] for _ in range(len(STATS) + 3)]
+        columns, rest, n_rest = [[] for _ in range(len(STATS) + 3)], [], [np.zeros(1, np.int64)]
         for _, data, offsets in blocks(texts):
-            stats = _word_stats(data, offsets) if with_words else [np.zeros(len(offsets) - 1, np.int64)] * len(STATS)
             codes, scored = sequence_codes(data, offsets)
-            surprise = totals(-shared.value.log_probabilities(codes), np.concatenate([[0], np.cumsum(scored)]))
-            letters = totals(_LETTER[data], offsets)
-            mean = surprise / np.maximum(letters, 1)
-            for into, values in zip(columns, [*stats, mean, letters, np.diff(offsets)], strict=True):
-                into.append(values)
+            bounds = np.concatenate([[0], np.cumsum(scored)])
+            found = shared.value.find(codes)
+            missing = np.isnan(found)
+            rest.append(codes[missing].astype(np.int64))
+            n_rest.append(totals(missing, bounds))
+            surprise = np.diff(np.concatenate([[0], np.cumsum(np.nan_to_num(found), dtype=np.float64)])[bounds])
+            values = [*_word_stats(data, offsets), surprise, totals(_LETTER[data], offsets), np.diff(offsets)]
+            for into, value in zip(columns, values, strict=True):
+                into.append(value)
         joined = [np.concatenate(c) if c else np.zeros(0) for c in columns]
         kinds = [pa.int64()] * len(STATS) + [pa.float64(), pa.int64(), pa.int64()]
-        names = [*STATS, "log_perplexity", "n_letters", "n_bytes"]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(joined, kinds, strict=True)], names)
+        names = [*STATS, "surprise", "n_letters", "n_bytes", "rest"]
+        ends = np.cumsum(np.concatenate(n_rest)).astype(np.int32)
+        codes = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rest])))
+        return pa.StructArray.from_arrays([*[pa.array(c, k) for c, k in zip(joined, kinds, strict=True)], codes], names)
 
     # Not deterministic as far as the optimiser knows, so a filter on its result is never
     # pushed below it and evaluated twice.
     return F.arrow_udf(measure, _TYPE).asNondeterministic()
 
 
+def _digest(text: str) -> Column:
+    return F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
+def score_texts(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Statistics and ``log_perplexity`` of every row, with the digest of its text and its ``lang``."""
+    spark = docs.sparkSession
+    folder = f"{work_root(spark)}/sequence_counts/{uuid.uuid4().hex}"
+    surprises = store_surprises(docs, folder, text)
+    least = least_broadcast(surprises, MOST_BROADCAST)
+    frequent = surprises.where(F.col("n") >= least).select("code", "surprise").toArrow()
+    frequent = HashArray(frequent["code"].to_numpy().astype(np.uint64), frequent["surprise"].to_numpy())
+    (docs.select(_digest(text).alias("digest"), F.col(lang).cast("string").alias("lang"),
+                 _measure(spark, frequent)(F.col(text).cast("string")).alias("q"))
+     .select("digest", "lang", "q.*", F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+    rest = (texts.select("row", F.explode("rest").alias("code")).join(surprises.where(F.col("n") < least), "code")
+            .groupBy("row").agg(F.sum("surprise").alias("more")))
+    whole = F.col("surprise") + F.coalesce("more", F.lit(0.0))
+    return texts.join(rest, "row", "left").select(
+        "digest", "lang", *STATS, "n_letters", "n_bytes", (whole / F.greatest("n_letters", F.lit(1))).alias("log_perplexity"))
+
+
 def perplexity_bands(scored: DataFrame) -> DataFrame:
     """Per ``lang``: median log-perplexity, and its robust deviation times the root of the length.
 
@@ -287,19 +313,15 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
                         low: float = BAND_LOW, high: float = BAND_HIGH) -> DataFrame:
     """Add the statistics, ``log_perplexity``, ``base_failed`` and ``kept`` to every row.
 
-    The table is read three times (count the model, place the bands, judge). Only counts are
-    shuffled and only (language, perplexity, length) rows are checkpointed in the shared
-    folder, so no text moves between machines and a lost executor costs its own tasks.
+    The table is read three times: to count sequences, to score texts, and to join each row with
+    the score of its text. Columns that are not used afterwards take no part in that join.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    model = fit_model(docs, text)
-    score = _measure(spark, model, False)(F.col(text).cast("string"))
-    scored = (docs.select(F.col(lang).cast("string").alias("lang"), score.alias("q"))
-              .select("lang", "q.log_perplexity", "q.n_letters").where(F.col("n_letters") >= MIN_LETTERS).checkpoint())
-    band, quality = unused(docs.columns, "_band"), unused(docs.columns, "_quality")
-    bands = perplexity_bands(scored).select(F.struct("*").alias(band))
-    judged = docs.withColumn(quality, _measure(spark, model, True)(F.col(text).cast("string")))
+    scored = score_texts(docs, text, lang).checkpoint()
+    digest, quality, band = (unused(docs.columns, name) for name in ("_digest", "_quality", "_band"))
+    bands = perplexity_bands(scored.where(F.col("n_letters") >= MIN_LETTERS)).select(F.struct("*").alias(band))
+    scores = scored.dropDuplicates(["digest"]).select(
+        F.col("digest").alias(digest), F.struct(*STATS, "log_perplexity", "n_letters", "n_bytes").alias(quality))
+    judged = docs.withColumn(digest, _digest(text)).join(scores, digest, "left")
     judged = judged.join(F.broadcast(bands), F.col(lang).cast("string").eqNullSafe(F.col(f"{band}.lang")), "left")
     q = lambda name: F.col(f"{quality}.{name}")
     failed = (q("n_words") < MIN_WORDS) | (100 * q("n_repeat_words") > MAX_REPEATED_PERCENT * q("n_words"))
@@ -308,7 +330,7 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", lang: str = "lang",
     within = (q("n_bytes") < MIN_LETTERS) | F.coalesce(off.between(-low, high), F.lit(True))
     return judged.withColumns({
         **{name: q(name) for name in (*STATS, "log_perplexity")}, "base_failed": failed, "kept": ~failed & within,
-    }).drop(quality, band)
+    }).drop(digest, quality, band)
 
 
 def keep_good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:

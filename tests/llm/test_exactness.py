@@ -1,9 +1,10 @@
 """Each operator against a plain version of itself on small rows made up for the test."""
 
+import math
 import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import html as entities
 import numpy as np
@@ -37,48 +38,58 @@ def test_word_statistics():
         assert [int(c[k]) for c in got] == want
 
 
-def test_kneser_ney_equals_a_plain_version(spark):
-    # Few letters, so that contexts recur; the model leaves rare sequences to shorter ones.
+def test_kneser_ney_equals_a_plain_version(spark, tmp_path, monkeypatch):
+    # Few letters, so that contexts recur; every sequence counts, however few are broadcast.
     rows = texts(40, "aab c", 200)
-    docs = spark.createDataFrame([(t,) for t in rows], "text string").repartition(3)
+    docs = spark.createDataFrame([(t, "en") for t in rows], "text string, lang string").repartition(3)
     counted = {(r.context << 8) + e.symbol: e.n for r in perplexity.count_sequences(docs).collect() for e in r.next}
-    own = Counter(int.from_bytes(t[i:i + 6].encode()) for t in rows for i in range(len(t) - 5))
+    split = lambda t: [int.from_bytes(t[i:i + 6].encode()) for i in range(len(t) - 5)]
+    own = Counter(code for t in rows for code in split(t))
     assert counted == own
-    for least in (1, 12):
-        total = Counter()
-        for code, n in own.items():
-            total[code >> 8] += n
-        listed = {c: n for c, n in own.items() if n >= least}
-        levels = [listed]  # shorter sequences count the distinct bytes before them
-        for k in range(5, 0, -1):
-            levels.insert(0, Counter(c & ((1 << 8 * k) - 1) for c in levels[0]))
-
-        def discount(k, n):
-            of = [max(1, sum(m == i for m in (own if k == 5 else levels[k]).values())) for i in (1, 2, 3, 4)]
-            y = of[0] / (of[0] + 2 * of[1])
-            i = min(n, 3)
-            return min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), (0.95, 1.9, 2.8)[i - 1])
-
-        def chance(k, code):
-            if k < 0:
-                return 1 / 256
-            inner = chance(k - 1, code & ((1 << 8 * k) - 1))
-            same = {c: n for c, n in levels[k].items() if c >> 8 == code >> 8}
-            if not same:
-                return inner
-            whole = total[code >> 8] if k == 5 else sum(same.values())
-            taken = sum(n - discount(k, n) for n in same.values())
-            here = same.get(code, 0)
-            return (here - discount(k, here) if here else 0) / whole + (1 - taken / whole) * inner
-
-        keys = lambda d: np.array(list(d), np.uint64)
-        counts = lambda d: np.array(list(d.values()))
-        model = perplexity.KneserNey.fit(keys(listed), counts(listed), keys(total), counts(total),
-                                         [sum(n == i for n in own.values()) for i in (1, 2, 3, 4)])
-        asked = [*list(own)[:60], int.from_bytes(b"zzzzzz"), int.from_bytes(b"zaab a")]
-        assert np.allclose(np.exp(model.log_probabilities(keys(asked))), [chance(5, c) for c in asked], rtol=1e-4)
-        after = np.array([(list(own)[0] >> 8 << 8) + b for b in range(256)], np.uint64)
-        assert np.isclose(np.exp(model.log_probabilities(after)).sum(), 1, atol=1e-3)
+    levels = [own]  # shorter sequences count the distinct bytes before them
+    for k in range(5, 0, -1):
+        levels.insert(0, Counter(c & ((1 << 8 * k) - 1) for c in levels[0]))
+    of_counts = [[max(1, sum(m == i for m in level.values())) for i in (1, 2, 3, 4)] for level in levels]
+    after = [defaultdict(dict) for _ in levels]
+    for k, level in enumerate(levels):
+        for code, n in level.items():
+            after[k][code >> 8][code] = n
+
+    def discount(k, n):
+        of = of_counts[k]
+        y = of[0] / (of[0] + 2 * of[1])
+        i = min(n, 3)
+        return min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), (0.95, 1.9, 2.8)[i - 1])
+
+    def chance(k, code, without=False):
+        if k < 0:
+            return 1 / 256
+        same = dict(after[k][code >> 8])
+        last = without and same[code] == 1  # then the shorter sequence has one distinct byte less before it
+        if without:
+            same[code] -= 1
+        same = {c: n for c, n in same.items() if n}
+        inner = chance(k - 1, code & ((1 << 8 * k) - 1), last)
+        if not same:
+            return inner
+        whole = sum(same.values())
+        taken = sum(n - discount(k, n) for n in same.values())
+        here = same.get(code, 0)
+        return (here - discount(k, here) if here else 0) / whole + (1 - taken / whole) * inner
+
+    found = {r.code: r for r in perplexity.store_surprises(docs, str(tmp_path / "model")).collect()}
+    assert {c: r.n for c, r in found.items()} == own
+    assert np.allclose([found[c].chance for c in own], [chance(5, c) for c in own], rtol=1e-4)
+    surprise = {c: -math.log(chance(5, c, True)) for c in own}
+    assert np.allclose([found[c].surprise for c in own], list(surprise.values()), rtol=1e-4)
+    followers = [(list(own)[0] >> 8 << 8) + b for b in range(256)]
+    assert np.isclose(sum(found[c].chance if c in found else chance(5, c) for c in followers), 1, atol=1e-3)
+
+    for most in (1 << 20, 100):
+        monkeypatch.setattr(perplexity, "MOST_BROADCAST", most)
+        scored = perplexity.apply_quality_rules(docs).collect()
+        want = [sum(surprise[c] for c in split(r.text)) / max(1, sum(map(str.isalnum, r.text))) for r in scored]
+        assert len(scored) == len(rows) and np.allclose([r.log_perplexity for r in scored], want, rtol=1e-5)
 
 
 def test_xxh64_of_spans():
