@@ -89,7 +89,7 @@ def merge_sketches(state_df: DataFrame, by: Sequence[str], name: str, state: str
 
 def refresh_rollup(spark: SparkSession, build: Callable[[], DataFrame], root: str, name: str,
                    version, partition_by: Sequence[str] = (), definition: str | None = None,
-                   always: bool = False, seen: dict | None | bool = False) -> tuple[str, bool]:
+                   always: bool = False, seen: dict | None | bool = False, dealt: bool = False) -> tuple[str, bool]:
     """Rebuild and publish ``name`` if ``version`` or its ``definition`` fingerprint differs
     from the published one, or ``always``.
 
@@ -97,14 +97,14 @@ def refresh_rollup(spark: SparkSession, build: Callable[[], DataFrame], root: st
     full: expiring a dimension version relabels old snapshots, so appending only new
     snapshots would be wrong. The new version is recorded only after its rows are written.
     ``seen`` is the record published when ``version`` was read: a rival refresh that has
-    published newer data since then stays the published one.
+    published newer data since then stays the published one. ``dealt``: see ``write_table``.
     """
     current = latest_publication(spark, root, name)
     if (not always and current is not None and current["data_version"] == version
             and current["definition"] == definition):
         return current["location"], False
     location = publish(build(), root, name, version, partition_by=partition_by, definition=definition,
-                       seen=current if seen is False else seen)
+                       seen=current if seen is False else seen, dealt=dealt)
     return location, True
 
 

@@ -22,10 +22,10 @@ OUTCOME_MART_COLUMNS = [
     "take_home_pay", "flag_above_ump"]
 
 
-def _publish(spark, sf_dir, wh, name, df) -> DataFrame:
+def _publish(spark, sf_dir, wh, name, df, dealt=False) -> DataFrame:
     """Build the mart over the tables as they are now and publish it; return its rows."""
     location, _ = refresh_rollup(spark, lambda: df, store_root(spark, sf_dir), name, data_version(wh.snapshots),
-                                 partition_by=["tahun_snapshot"], definition=fingerprint(name, *df.columns), always=True)
+                                 partition_by=["tahun_snapshot"], definition=fingerprint(name, *df.columns), always=True, dealt=dealt)
     return spark.read.schema(df.schema).parquet(location).select(*df.columns)
 
 
@@ -68,14 +68,18 @@ LEFT JOIN dim_studi_lanjut t ON f.id_studi_lanjut = t.id_studi_lanjut
 
 
 def rating_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ratings with graduate, snapshot, current programme and indicator attributes attached."""
+    """Ratings with graduate, snapshot, current programme and indicator attributes attached.
+
+    Ratings are many, and wide once they have their labels. Dropping repeats has dealt them to
+    tasks of bounded size, which write them without another shuffle.
+    """
     wh = Warehouse.of(spark, sf_dir)
     df = with_snapshot(wh, with_graduate(wh, wh.ratings), ("tahun_snapshot", "minggu_snapshot"))
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "kategori_pertanyaan", "jenis_skala", "grup_gap"))
     cols = ["id_range_evaluasi", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot",
             "minggu_snapshot", "jenjang", "jurusan", "nama_prodi", "kode_field", "kategori_pertanyaan",
             "jenis_skala", "grup_gap", "skor"]
-    return _publish(spark, sf_dir, wh, "rating_mart", df.select(*cols))
+    return _publish(spark, sf_dir, wh, "rating_mart", df.select(*cols), dealt=True)
 
 
 RATING_MART_SQL = f"""
@@ -96,7 +100,7 @@ def choice_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
     df = with_indicator(wh, with_programme(wh, df), ("kode_field", "label_pertanyaan"))
     cols = ["id_multi_select", "id_alumni", "id_indikator_evaluasi", "tahun_lulus", "tahun_snapshot", "jenjang",
             "jurusan", "nama_prodi", "kode_field", "label_pertanyaan"]
-    return _publish(spark, sf_dir, wh, "choice_mart", df.select(*cols))
+    return _publish(spark, sf_dir, wh, "choice_mart", df.select(*cols), dealt=True)
 
 
 CHOICE_MART_SQL = f"""

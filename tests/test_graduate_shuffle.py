@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from alumstar.plans import graduates, questionnaire, rollups
+from alumstar.plans import graduates, marts, questionnaire, rollups
 from alumstar.plans.model import with_graduate
 from alumstar.sources import tables
 from alumstar.sources.schemas import KEYS, LOAD_SCHEMAS, SCHEMAS
@@ -63,6 +63,14 @@ def test_graduates_join_ratings_where_repeats_were_dropped(warehouse, capsys):
     assert found.count("Exchange hashpartitioning(") == 3 and joined.count() == 600
 
 
+def test_the_rating_mart_is_written_without_another_shuffle(spark, warehouse):
+    table = marts.rating_mart(spark, warehouse)
+    files = (table.select("id_alumni", F.input_file_name().alias("file")).groupBy("id_alumni")
+             .agg(F.count_distinct("file").alias("files"), F.count("*").alias("ratings")).collect())
+    assert len(files) == 50 and {(r.files, r.ratings) for r in files} == {(1, 12)}
+    assert len(table.inputFiles()) > 1
+
+
 @pytest.mark.parametrize("name", ["rollup_ratings", "rollup_choices"])
 def test_rollups_shuffle_no_fact_by_its_row_key(warehouse, capsys, name):
     spec = rollups.ROLLUPS[name]
