@@ -83,3 +83,12 @@ def test_held_out_languages_and_clean_documents(spark):
     judged = perplexity.document_quality(spark, folder).join(labels, "doc_id").where("not base_failed")
     kept = {r.quality: r.kept for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.98 and kept[0] < 0.4
+
+
+def test_rare_sequences_count_when_documents_are_kept(spark, monkeypatch):
+    docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
+    kept = []
+    for most in (1 << 20, 1000):
+        monkeypatch.setattr(perplexity, "MOST_BROADCAST", most)
+        kept.append(sorted(r.doc_id for r in perplexity.keep_good_documents(docs).select("doc_id").collect()))
+    assert kept[0] == kept[1] and kept[0]
