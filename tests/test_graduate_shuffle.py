@@ -14,11 +14,12 @@ from alumstar.sources.tables import BROADCAST_ROWS_CONF, Warehouse
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
-    """Fifty graduates with twelve ratings each, some of them loaded twice, and no dimension rows."""
+    """Fifty graduates with twelve ratings each, some of them loaded twice, and no rows in other dimensions."""
     folder = tmp_path_factory.mktemp("ratings")
     ratings = [(k, 1, k % 50, 1, k // 50, 3) for k in [*range(600), *range(20)]]
     for name, schema in {**SCHEMAS, **LOAD_SCHEMAS}.items():
-        rows = ratings if name == "fact_range_evaluasi" else []
+        alumni = [{"id_alumni": k} for k in range(50)] if name == "dim_alumni" else []
+        rows = ratings if name == "fact_range_evaluasi" else alumni
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -64,7 +65,8 @@ def test_graduates_join_ratings_where_repeats_were_dropped(warehouse, capsys):
 
 
 def test_the_rating_mart_is_written_without_another_shuffle(spark, warehouse):
-    table = marts.rating_mart(spark, warehouse)
+    # Graduates are too many to broadcast; the empty dimensions are not, so no join with them deals the ratings anew.
+    table = marts.rating_mart(spark, Warehouse(spark, warehouse.root, broadcast_rows=10))
     files = (table.select("id_alumni", F.input_file_name().alias("file")).groupBy("id_alumni")
              .agg(F.count_distinct("file").alias("files"), F.count("*").alias("ratings")).collect())
     assert len(files) == 50 and {(r.files, r.ratings) for r in files} == {(1, 12)}
