@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alumstar.llm.text_arrays import blocks, mix, span_hashes
+from alumstar.llm.text_arrays import blocks, mix, span_hashes, word_hashes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Larger blocks share more pieces; 4 MB keep a worker below 300 MB.
@@ -222,7 +222,7 @@ class ByteBpe:
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))
-        distinct, example, piece = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        distinct, example, piece = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         begins, lengths = starts[example], (ends - starts)[example]
         known, known_ids = self._known
         at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)

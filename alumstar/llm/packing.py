@@ -17,8 +17,9 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from alumstar.llm.byte_bpe import BLOCK_BYTES, RANK_FILE, ByteBpe
 from alumstar.llm.text_arrays import blocks
@@ -31,24 +32,32 @@ BATCH_TOKENS = 1 << 18
 SHARD_TOKENS = 1 << 24
 
 
-def token_sequences(docs: DataFrame, tokenizer: ByteBpe, text: str = "text", max_tokens: int = MAX_TOKENS) -> Column:
-    """Token ids of a text and its end mark, cut into sequences (array<array<int>>)."""
-    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), len(tokenizer.tokens)
+def token_sequences(docs: DataFrame, tokenizer: ByteBpe, doc_id: str = "doc_id", text: str = "text", max_tokens: int = MAX_TOKENS) -> DataFrame:
+    """Token ids of each text and its end mark, cut into sequences: (doc_id, n_tokens, first_token, length, token_ids).
 
-    def cut(texts: pa.Array) -> pa.Array:
-        parts = []
-        for _, data, offsets in blocks(texts, BLOCK_BYTES):
-            ids, bounds = shared.value.encode(data, offsets)
-            ids, bounds = np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
-            pieces = -(-np.diff(bounds) // max_tokens)
-            first = np.concatenate([[0], np.cumsum(pieces)])
-            begins = np.repeat(bounds[:-1] - first[:-1] * max_tokens, pieces) + np.arange(first[-1]) * max_tokens
-            sequences = pa.ListArray.from_arrays(pa.array(np.append(begins, bounds[-1]), pa.int32()), pa.array(ids, pa.int32()))
-            parts.append(pa.ListArray.from_arrays(pa.array(first, pa.int32()), sequences))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.list_(pa.int32())))
+    A task hands over the sequences of one block of texts at a time, so its memory doesn't follow the number of rows.
+    """
+    shared, end = docs.sparkSession.sparkContext.broadcast(tokenizer), len(tokenizer.tokens)
 
-    # Not deterministic as far as the optimiser knows, so no filter on its result encodes the texts twice.
-    return F.arrow_udf(cut, "array<array<int>>").asNondeterministic()(F.col(text).cast("string"))
+    def cut(batches):
+        for batch in batches:
+            for row, data, offsets in blocks(batch.column(1), BLOCK_BYTES):
+                ids, bounds = shared.value.encode(data, offsets)
+                ids, bounds = np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
+                n_tokens = np.diff(bounds)
+                pieces = -(-n_tokens // max_tokens)
+                owner = np.repeat(np.arange(len(pieces)), pieces)
+                first = (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]) * max_tokens
+                begins = np.append(bounds[owner] + first, bounds[-1])
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(row + owner)), pa.array(n_tokens[owner]), pa.array(first), pa.array(np.diff(begins), pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(ids, pa.int32()))],
+                    ["doc_id", "n_tokens", "first_token", "length", "token_ids"])
+
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    schema = StructType([texts.schema["doc_id"], StructField("n_tokens", LongType()), StructField("first_token", LongType()),
+                         StructField("length", IntegerType()), StructField("token_ids", ArrayType(IntegerType()))])
+    return texts.mapInArrow(cut, schema)
 
 
 def optimal_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int = BUCKETS, multiple: int = MULTIPLE) -> list[int]:
@@ -91,11 +100,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     tokenizer = tokenizer or ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
     folder = f"{work_root(docs.sparkSession)}/sequences/{uuid.uuid4().hex}"
-    cut = docs.select(F.col(doc_id).alias("doc_id"), token_sequences(docs, tokenizer, text, max_tokens).alias("cut"))
-    n_tokens = (F.size("cut") - 1).cast("bigint") * max_tokens + F.size(F.element_at("cut", -1))
-    (cut.select("doc_id", n_tokens.alias("n_tokens"), F.posexplode("cut").alias("piece", "token_ids"))
-     .select("doc_id", "n_tokens", (F.col("piece").cast("bigint") * max_tokens).alias("first_token"),
-             F.size("token_ids").alias("length"), "token_ids").write.parquet(folder))
+    token_sequences(docs, tokenizer, doc_id, text, max_tokens).write.parquet(folder)
     pieces = docs.sparkSession.read.parquet(folder)
     # At most max_tokens rows, however many sequences there are.
     histogram = pieces.groupBy("length").count().toArrow()

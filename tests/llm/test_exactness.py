@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import html as entities
@@ -14,7 +15,7 @@ import tiktoken
 import xxhash
 
 from alumstar.llm import (byte_bpe, chat_format, language_id, license_rules, license_scan, main_text, packing, perplexity, personal_data,
-                          simhash, sketches)
+                          simhash, sketches, text_arrays)
 from alumstar.llm.text_arrays import blocks
 from alumstar.operators.components import connected_components
 
@@ -133,6 +134,20 @@ def test_tokens_equal_tiktoken():
             assert ids[bounds[k]:bounds[k + 1]].tolist() == plain.encode_ordinary(rows[row + k])
 
 
+def test_encoding_a_large_block_keeps_little_memory(monkeypatch):
+    bpe = byte_bpe.ByteBpe.from_file(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    data = np.frombuffer(" ".join(f"w{k * k % 20011}" for k in range(500_000)).encode(), np.uint8)
+    bpe.encode(data[:100], np.array([0, 100]))  # builds the encoder's own tables
+    monkeypatch.setattr(text_arrays, "_powers", [np.ones(1, np.uint64), np.ones(1, np.uint64)])
+    tracemalloc.start()
+    try:
+        bpe.encode(data, np.array([0, len(data)]))
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept < 4 * len(data)
+
+
 def test_personal_data_equals_the_patterns():
     def plain(text):
         digits = lambda m: re.sub(r"[^0-9]", "", m[0])
